@@ -1 +1,5 @@
-"""Column expressions: pure, row by row, and evaluated inside the JVM."""
+"""Column expressions: pure, row by row, and evaluated inside the JVM.
+
+They take their inputs as column names or SQL expressions. Each is sent to Spark as one piece of SQL, since
+every operator applied to a Python ``Column`` costs some twenty calls into the JVM.
+"""

@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"(?:[^"\\]++|\\.)*+"|(?!")[^,]*+)'
 _WHOLE_LINE = rf"(?s)\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_AND_COMMA = rf"(?s)({_FIELD}),"
+_ESCAPE = r'\\(["\\])'
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> Column:
     """The fields of ``line``, still quoted, or null if the line is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WHOLE_LINE), quoted_fields)
+    return F.expr(f"""
+        CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+             WHEN {line} RLIKE r'{_WHOLE_LINE}' THEN regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}')
+        END""")
 
 
-def field_value(field: Column) -> Column:
+def field_value(field: str) -> Column:
     """One element of `split_fields` without its quotes and escapes; null if it is empty."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    value = F.when(field.startswith('"'), F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(field)
-    return F.nullif(value, F.lit(""))
+    unquoted = f"regexp_replace(substr({field}, 2, length({field}) - 2), r'{_ESCAPE}', '$1')"
+    return F.expr(f"""
+        CASE WHEN {field} IN ('', '""') THEN NULL
+             WHEN startswith({field}, '"') THEN {unquoted}
+             ELSE {field}
+        END""")

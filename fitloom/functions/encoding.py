@@ -4,16 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def contains_flag(text: Column, needle: str) -> Column:
+def contains_flag(text: str, needle: str) -> Column:
     """1.0 if ``needle`` occurs anywhere in ``text``, else 0.0."""
-    return text.contains(needle).cast("double")
+    return F.expr(text).contains(needle).cast("double")
 
 
-def binary_code(text: Column, first: str) -> Column:
+def binary_code(text: str, first: str) -> Column:
     """1.0 for exactly ``first`` and 2.0 for every other value; case and blanks matter."""
-    return F.when(text == first, 1.0).when(text.isNotNull(), 2.0)
+    return F.when(F.isnotnull(F.expr(text)), F.when(F.expr(text) == first, 1.0).otherwise(2.0))
 
 
-def predicted_label(probability: Column, cutoff: float = 0.5) -> Column:
+def predicted_label(probability: str, cutoff: float = 0.5) -> Column:
     """1.0 if ``probability`` exceeds ``cutoff``, else 0.0."""
-    return (probability > cutoff).cast("double")
+    return F.expr(f"double({probability} > {cutoff}D)")

@@ -1,7 +1,5 @@
 """Numbers that arrive as text."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,15 +9,17 @@ NUMBER_PATTERN = (
 )
 
 
-def is_number(text: Column) -> Column:
-    """Whether ``text`` is a finite decimal number: ``' 12 '``, ``'1e3'`` and ``'1d'`` are; never null.
+def _is_number(text: str) -> str:
+    # The pattern comes first: a cast alone also takes hexadecimal, and throws on every value it refuses.
+    is_finite = f"abs(try_cast({text} AS double)) < double('inf')"
+    return f"{text} IS NOT NULL AND {text} RLIKE r'{NUMBER_PATTERN}' AND {is_finite}"
+
 
-    The pattern is tested first, because a cast alone also takes hexadecimal, ``NaN`` and ``Infinity``,
-    and pays for an exception on every value that it refuses.
-    """
-    return text.isNotNull() & text.rlike(NUMBER_PATTERN) & (F.abs(text.try_cast("double")) < math.inf)
+def is_number(text: str) -> Column:
+    """Whether ``text`` is a finite decimal number, as ``' 12 '``, ``'1e3'`` and ``'1d'`` are; never null."""
+    return F.expr(_is_number(text))
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: str) -> Column:
     """The value of ``text`` as a double, or null if it is not a number."""
-    return F.when(is_number(text), text.try_cast("double"))
+    return F.expr(f"CASE WHEN {_is_number(text)} THEN try_cast({text} AS double) END")

@@ -11,17 +11,16 @@ TRAIN = "train"
 TEST = "test"
 
 
-def key_percentile(key: str) -> Column:
+def _key_percentile(key: str) -> str:
     """A stable number from 0 to 99: the first eight hex digits of the key's MD5, modulo 100."""
-    digest = F.md5(F.col(key).cast("string"))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
+    return f"int(bigint(conv(substr(md5(string({key})), 1, 8), 16, 10)) % 100)"
 
 
 def split_name(key: str, train_percent: int) -> Column:
     """``'train'`` for ``train_percent`` of all keys and ``'test'`` for the others."""
-    return F.when(key_percentile(key) < train_percent, TRAIN).otherwise(TEST)
+    return F.expr(f"if({_key_percentile(key)} < {train_percent}, '{TRAIN}', '{TEST}')")
 
 
 def fold_number(key: str, n_folds: int) -> Column:
     """The key's validation fold, from 0 to ``n_folds - 1``."""
-    return key_percentile(key) % n_folds
+    return F.expr(f"{_key_percentile(key)} % {n_folds}")

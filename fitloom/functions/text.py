@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 ASCII_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-def tokenize(text: Column) -> Column:
+def tokenize(text: str) -> Column:
     """Lower-case ``text`` and cut it at every ASCII white-space character.
 
     As in MLlib's ``Tokenizer``, leading and inner empty tokens stay and trailing ones go; empty text is
     one empty token and blank text has none. Unlike it, null gives null instead of failing the job.
     """
-    trimmed = F.rtrim(text, F.lit(ASCII_WHITE_SPACE))
-    is_blank = (trimmed == "") & (text != "")
-    return F.when(is_blank, F.array().cast("array<string>")).otherwise(F.split(F.lower(trimmed), r"\s"))
+    trimmed = f"trim(TRAILING '{ASCII_WHITE_SPACE}' FROM {text})"
+    return F.expr(rf"if({trimmed} = '' AND {text} != '', array(), split(lower({trimmed}), r'\s'))")
 
 
-def non_empty(words: Column) -> Column:
+def non_empty(words: str | Column) -> Column:
     """``words`` without the empty tokens that doubled or leading blanks leave."""
     return F.array_remove(words, "")
 

@@ -24,9 +24,7 @@ def squared_distance(left: str, right: str, width: int) -> Column:
     return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
 
 
-def is_complete(vector: Column, width: int) -> Column:
+def is_complete(vector: str, width: int) -> Column:
     """Whether ``vector`` has exactly ``width`` elements, all of them present and finite."""
-    has_no_gaps = F.size(F.array_compact(vector)) == width
-    # Spark orders NaN above infinity, so the upper bound excludes it as well.
-    is_finite = (F.array_min(vector) > float("-inf")) & (F.array_max(vector) < float("inf"))
-    return (F.size(vector) == width) & is_finite & has_no_gaps
+    # Spark orders NaN above infinity, so the bound excludes it as well.
+    return F.expr(f"size({vector}) = {width} AND forall({vector}, x -> abs(x) < double('inf'))")

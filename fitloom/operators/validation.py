@@ -1,10 +1,13 @@
 """Holding raw rows to their dataset's required fields: type the usable ones, explain the others."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.operators.profiling import row_count
 from fitloom.sources.datasets import Dataset
 
 
@@ -14,16 +17,13 @@ class InvalidInputError(ValueError):
 
 def is_usable(dataset: Dataset) -> Column:
     """Whether a raw row fills all required fields; never null."""
-    usable = F.lit(True)
-    for field in dataset.fields:
-        usable &= field.is_usable()
-    return usable
+    return reduce(and_, [field.is_usable() for field in dataset.fields])
 
 
 def clean(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """The usable rows: their key, their typed fields and the raw columns in ``keep``."""
-    typed = [field.value().alias(field.name) for field in dataset.fields]
-    return raw.where(is_usable(dataset)).select(dataset.key, *typed, *keep)
+    typed = {field.name: field.value() for field in dataset.fields}
+    return raw.where(is_usable(dataset)).withColumns(typed).select(dataset.key, *typed, *keep)
 
 
 def with_faults(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -31,18 +31,19 @@ def with_faults(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
     The reason is ``'null'`` or ``'malformed'``, and null for a usable row.
     """
-    names = F.array(*[F.lit(field.column) for field in dataset.fields])
-    values = F.array(*[field.column for field in dataset.fields])
-    first = (F.array_position("_usable", False) - 1).cast("int")
-    raw_value = F.get(values, first)
+    columns = [field.column for field in dataset.fields]
+    first = F.expr("int(array_position(_usable, false) - 1)")
     faults = {
-        "n_faults": F.size(F.array_remove("_usable", True)),
-        "column_name": F.get(names, first),
-        "reason": F.when(first >= 0, F.when(raw_value.isNull(), "null").otherwise("malformed")),
-        "raw_value": raw_value,
+        "n_faults": F.expr("size(array_remove(_usable, true))"),
+        "column_name": F.get(F.lit(columns), first),
+        "raw_value": F.get(F.array(*columns), first),
     }
-    checked = raw.withColumn("_usable", F.array(*[field.is_usable() for field in dataset.fields]))
-    return checked.withColumns(faults).drop("_usable")
+    return (
+        raw.withColumn("_usable", F.array(*[field.is_usable() for field in dataset.fields]))
+        .withColumns(faults)
+        .withColumn("reason", F.expr("CASE WHEN n_faults > 0 THEN nvl2(raw_value, 'malformed', 'null') END"))
+        .drop("_usable")
+    )
 
 
 def rejected_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -64,17 +65,25 @@ def column_report(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """One row per required column with its counts of null, unknown and malformed values, from one scan."""
     counts = [
         F.struct(
-            F.lit(dataset.name).alias("source_table"),
-            F.lit(field.column).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(field.column)).alias("n_null"),
-            F.count_if(field.is_unknown()).alias("n_sentinel"),
-            F.count_if(F.isnotnull(field.column) & ~field.is_usable()).alias("n_malformed"),
+            F.lit(field.column),
+            F.array(F.count(field.column), F.count_if(field.is_unknown()), F.count_if(field.is_usable())),
         )
         for field in dataset.fields
     ]
-    report = raw.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-    return report.withColumn("passed", (F.col("n_null") == 0) & (F.col("n_malformed") == 0))
+    return (
+        raw.agg(F.count("*").alias("n_rows"), F.array(*counts).alias("columns"))
+        .selectExpr("n_rows", "inline(columns) AS (column_name, counts)")
+        .selectExpr("*", "counts[0] AS n_filled", "counts[1] AS n_sentinel", "counts[2] AS n_usable")
+        .selectExpr(
+            f"'{dataset.name}' AS source_table",
+            "column_name",
+            "n_rows",
+            "n_rows - n_filled AS n_null",
+            "n_sentinel",
+            "n_filled - n_usable AS n_malformed",
+            "n_usable = n_rows AS passed",
+        )
+    )
 
 
 def encoding_report(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -92,5 +101,5 @@ def encoding_report(raw: DataFrame, dataset: Dataset) -> DataFrame:
         raw.select(F.inline(F.array(*values)))
         .groupBy("column_name", "raw_value", "encoded")
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("row_share", F.col("n_rows") / raw.agg(F.count("*")).scalar())
+        .withColumn("row_share", F.col("n_rows") / row_count(raw))
     )

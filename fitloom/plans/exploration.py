@@ -60,7 +60,7 @@ def mpg_correlations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def specs_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two listing columns, over the rows that have both, to find redundant ones."""
     features = {field.name: field.value() for field in AUTO_SPECS.fields if field.encode}
-    features |= {measure: to_number(F.col(measure)) for measure in LISTING_MEASURES}
+    features |= {measure: to_number(measure) for measure in LISTING_MEASURES}
     typed = read_table(spark, data_dir, AUTO_SPECS).withColumns(features)
     return correlations(typed, list(combinations(features, 2)))
 

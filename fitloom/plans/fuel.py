@@ -95,8 +95,8 @@ def ridge_fill_missing_mpg(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_fuel_model(total_moments(fuel_tests(spark, data_dir), MODEL_COLUMNS))
     unmeasured = (
         read_table(spark, data_dir, AUTO_MPG)
-        .where(~is_number(F.col(FUEL_LABEL)))
-        .withColumns({name: to_number(F.col(name)) for name in FUEL_FEATURES})
+        .where(~is_number(FUEL_LABEL))
+        .withColumns({name: to_number(name) for name in FUEL_FEATURES})
         .dropna(subset=list(FUEL_FEATURES))
     )
     return _with_prediction(unmeasured, model).select("car_id", "prediction")

@@ -27,7 +27,7 @@ FUEL_LABEL = "mpg"
 
 def with_words(messages: DataFrame) -> DataFrame:
     """Add the tokens of ``tweet`` to a scan of messages, as ``words``."""
-    return spread(messages).withColumn("words", tokenize(F.col("tweet")))
+    return spread(messages).withColumn("words", tokenize("tweet"))
 
 
 def with_split(rows: DataFrame, key: str, train_percent: int) -> DataFrame:
@@ -61,15 +61,15 @@ def wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete embeddings, widened to doubles, as ``features``."""
     return (
         read_table(spark, data_dir, EMBEDDINGS)
-        .where(is_complete(F.col("embedding"), EMBEDDING_WIDTH))
+        .where(is_complete("embedding", EMBEDDING_WIDTH))
         .select("vec_id", F.col("embedding").cast("array<double>").alias("features"))
     )
 
 
 def with_verdicts(score_log: DataFrame) -> DataFrame:
     """The logged scores that are probabilities and have a verdict, with ``label`` and ``prediction``."""
-    usable = score_log.where(F.col("true_label").isin(0.0, 1.0) & F.col("score").between(0.0, 1.0))
-    outcome = {"label": F.abs("true_label"), "prediction": predicted_label(F.col("score"))}
+    usable = score_log.where("true_label IN (0, 1) AND score >= 0 AND score <= 1")
+    outcome = {"label": F.abs("true_label"), "prediction": predicted_label("score")}
     return usable.withColumns(outcome).drop("true_label")
 
 

@@ -56,7 +56,7 @@ def term_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's three most characteristic terms, by summed TF-IDF."""
     documents = labelled_documents(spark, data_dir, keep=["author_id"])
-    documents = documents.withColumn("words", non_empty(F.col("words")))
+    documents = documents.withColumn("words", non_empty("words"))
     return terms.top_terms(documents, "author_id", TERMS_PER_AUTHOR)
 
 

@@ -37,19 +37,19 @@ class Field:
 
     def is_unknown(self) -> Column:
         """Whether the raw value is the mark that ``fill`` stands in for."""
-        return F.lit(False) if self.fill is None else F.col(self.column).eqNullSafe(UNKNOWN)
+        return F.lit(False) if self.fill is None else F.equal_null(self.column, F.lit(UNKNOWN))
 
     def is_usable(self) -> Column:
         """Whether the raw value can be typed; never null."""
-        raw = F.col(self.column)
-        return self.is_unknown() | is_number(raw) if self.numeric else raw.isNotNull()
+        if not self.numeric:
+            return F.isnotnull(self.column)
+        return is_number(self.column) if self.fill is None else is_number(self.column) | self.is_unknown()
 
     def value(self) -> Column:
         """The typed value of a usable raw value."""
-        raw = F.col(self.column)
         if not self.numeric:
-            return self.encode(raw) if self.encode else raw
-        number = raw.try_cast("double")
+            return self.encode(self.column) if self.encode else F.col(self.column)
+        number = F.expr(f"try_cast({self.column} AS double)")
         return number if self.fill is None else F.when(self.is_unknown(), self.fill).otherwise(number)
 
 

@@ -60,7 +60,7 @@ class HashedIdf(StreamJob):
         return first_sightings(messages, ["tweet_id", "digest"]).writeStream.foreachBatch(self._count)
 
     def _count(self, messages: DataFrame, batch_id: int) -> None:
-        hashed = hashing.hashed_counts(messages.select(tokenize(F.col("tweet")).alias("words")), self._width)
+        hashed = hashing.hashed_counts(messages.select(tokenize("tweet").alias("words")), self._width)
         self._buckets.upsert(hashing.bucket_frequencies(hashed), batch_id)
 
     def result(self) -> DataFrame:
@@ -90,7 +90,7 @@ class UnseenTerms(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # date_trunc would go through the session's time zone, and move the hours that it skips in spring.
         hour_start = F.timestamp_add("HOUR", F.hour("posted_at"), F.col("posted_at").cast("date").cast("timestamp_ntz"))
-        terms = F.posexplode_outer(non_empty(tokenize(F.col("tweet")))).alias("index", "term")
+        terms = F.posexplode_outer(non_empty(tokenize("tweet"))).alias("index", "term")
         tokens = stream.where(F.isnotnull("tweet")).withColumn("hour_start", hour_start).select("hour_start", terms)
         return tokens.writeStream.foreachBatch(self._count)
 

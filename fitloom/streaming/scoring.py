@@ -45,7 +45,7 @@ class FeedScoring(StreamJob):
         return messages.writeStream.foreachBatch(self._score)
 
     def _score(self, messages: DataFrame, batch_id: int) -> None:
-        documents = _latest_delivery(messages).withColumn("words", tokenize(F.col("tweet")))
+        documents = _latest_delivery(messages).withColumn("words", tokenize("tweet"))
         self._predictions.upsert(self.model.predict(documents), batch_id)
 
     def result(self) -> DataFrame:
