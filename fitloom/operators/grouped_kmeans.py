@@ -25,16 +25,17 @@ from fitloom.runtime import staged
 MAX_POINTS_PER_TASK = 250_000
 
 
-def fit_group_centres(
+def starting_centres(
     points: DataFrame,
     key: str,
-    width: int,
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
-    max_iterations: int = MAX_ITERATIONS,
     max_points_per_task: int = MAX_POINTS_PER_TASK,
 ) -> DataFrame:
-    """One staged row per value of ``key``, with its ``centres`` and its ``group_rows`` and ``group_points``."""
+    """One staged row per value of ``key``: its ``group_rows``, ``group_points`` and ``centres``.
+
+    ``is_final`` marks the groups whose centres were fitted on all of their points.
+    """
     sizes = staged(
         points.groupBy(key).agg(F.sum("n_rows").alias("group_rows"), F.count("*").alias("group_points"))
     )
@@ -44,13 +45,23 @@ def fit_group_centres(
 
     def fit_group(group: pa.Table) -> pa.Table:
         vectors, weights = to_matrix(group["scaled"]), group["n_rows"].to_numpy()
-        centres = weighted_kmeans(vectors, weights, k, seed, max_iterations, TOLERANCE)
+        centres = weighted_kmeans(vectors, weights, k, seed, MAX_ITERATIONS, TOLERANCE)
         return group.select(group_columns).slice(0, 1).append_column("centres", pa.array([centres.tolist()]))
 
     schema = f"{sizes.schema.toNullable().toDDL()}, centres array<array<double>>"
     fitted = sample.groupBy(key).applyInArrow(fit_group, schema)
-    groups = staged(fitted.withColumn("is_final", F.col("group_points") <= max_points_per_task))
+    return staged(fitted.withColumn("is_final", F.col("group_points") <= max_points_per_task))
 
+
+def refine_group_centres(
+    points: DataFrame,
+    groups: DataFrame,
+    key: str,
+    width: int,
+    k: int = DEFAULT_K,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
+    """Iterate on those of the `starting_centres` that are not final; a group drops out once it settles."""
     finished = groups.where("is_final")
     for _ in range(max_iterations):
         moving = groups.where("NOT is_final")

@@ -68,7 +68,8 @@ def kmeans_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
     cars = listings(spark, data_dir, keep=["make"])
     width = len(LISTING_FEATURES)
     points, scaler = kmeans.standardized_points(cars, LISTING_FEATURES, keys=["make"])
-    makes = grouped_kmeans.fit_group_centres(points, "make", width)
+    start = grouped_kmeans.starting_centres(points, "make")
+    makes = grouped_kmeans.refine_group_centres(points, start, "make", width)
     scaled = cars.select("spec_id", "make", scaler.scale(F.array(*LISTING_FEATURES)).alias("scaled"))
     return grouped_kmeans.assign_in_groups(scaled, makes, "make", width).select("spec_id", "make", "cluster")
 

@@ -45,3 +45,9 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the three sets of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def filled_dir(request) -> str:
+    """The two sets of tables that have rows."""
+    return request.getfixturevalue(request.param)
