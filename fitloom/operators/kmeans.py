@@ -49,7 +49,8 @@ def fit_centres(
     """``k`` centres from MLlib's k-means; fewer only if there are fewer distinct points."""
     if points.isEmpty():
         return []
-    learner = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE, weightCol="n_rows")
+    # The block solver, MLlib's default for dense vectors, fails when the start has fewer than k centres.
+    learner = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE, weightCol="n_rows", solver="row")
     model = learner.fit(points.select(array_to_vector("scaled").alias("features"), "n_rows"))
     centres = [centre.tolist() for centre in model.clusterCenters()]
 
