@@ -9,17 +9,18 @@ NUMBER_PATTERN = (
 )
 
 
-def _is_number(text: str) -> str:
-    # The pattern comes first: a cast alone also takes hexadecimal, and throws on every value it refuses.
-    is_finite = f"abs(try_cast({text} AS double)) < double('inf')"
-    return f"{text} IS NOT NULL AND {text} RLIKE r'{NUMBER_PATTERN}' AND {is_finite}"
-
+def to_number(text: str) -> Column:
+    """The value of a finite decimal number, such as ``' 12 '``, ``'1e3'`` or ``'1d'``; else null.
 
-def is_number(text: str) -> Column:
-    """Whether ``text`` is a finite decimal number, as ``' 12 '``, ``'1e3'`` and ``'1d'`` are; never null."""
-    return F.expr(_is_number(text))
+    A cast alone would also take hexadecimal, and pay for an exception on every placeholder like ``'?'``.
+    Neither starts with a digit from 1 to 9, so the many values that do are spared the pattern.
+    """
+    may_be_decimal = f"{text} >= '1' AND {text} < ':' OR {text} RLIKE r'{NUMBER_PATTERN}'"
+    value = f"CASE WHEN {may_be_decimal} THEN try_cast({text} AS double) END"
+    # Modulo infinity, a finite value stays and an overflow becomes NaN; a comparison would parse twice.
+    return F.expr(f"nanvl({value} % double('inf'), NULL)")
 
 
-def to_number(text: str) -> Column:
-    """The value of ``text`` as a double, or null if it is not a number."""
-    return F.expr(f"CASE WHEN {_is_number(text)} THEN try_cast({text} AS double) END")
+def is_number(text: str) -> Column:
+    """Whether `to_number` gives a value; never null."""
+    return F.isnotnull(to_number(text))

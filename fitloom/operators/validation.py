@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.profiling import row_count
+from fitloom.runtime import computed_once
 from fitloom.sources.datasets import Dataset
 
 
@@ -22,8 +23,11 @@ def is_usable(dataset: Dataset) -> Column:
 
 def clean(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """The usable rows: their key, their typed fields and the raw columns in ``keep``."""
-    typed = {field.name: field.value() for field in dataset.fields}
-    return raw.where(is_usable(dataset)).withColumns(typed).select(dataset.key, *typed, *keep)
+    rows = raw.where(" AND ".join(f"{field.column} IS NOT NULL" for field in dataset.fields))
+    if numbers := {field.name: field.value() for field in dataset.fields if field.numeric}:
+        rows = computed_once(rows, numbers).dropna(subset=list(numbers))
+    texts = {field.name: field.value() for field in dataset.fields if not field.numeric}
+    return rows.withColumns(texts).select(dataset.key, *[field.name for field in dataset.fields], *keep)
 
 
 def with_faults(raw: DataFrame, dataset: Dataset) -> DataFrame:

@@ -10,9 +10,9 @@ from fitloom.operators.forest_nodes import node_table
 from fitloom.operators.ridge import score_sparse_ridge
 from fitloom.operators.tuning import grid_search
 from fitloom.plans.inputs import N_FOLDS, labelled_documents, side, with_words
-from fitloom.runtime import new_folder, small_table
+from fitloom.runtime import new_folder, small_table, write_table
 from fitloom.sources.datasets import TWEET_FEED
-from fitloom.sources.tables import read_table, write_table
+from fitloom.sources.tables import read_table
 
 
 def sentiment_forest_untuned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,25 +27,41 @@ def shared_folder(spark: SparkSession) -> str:
     falls back to a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="fitloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="fitloom-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/fitloom/{purpose}-{uuid.uuid4().hex}"
+    """An unused path under the shared folder. Those of one application lie together, for easy expiry."""
+    return f"{shared_folder(spark)}/fitloom/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as a new Parquet table and return its content; fail if ``path`` exists."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot change them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot change them.
+
+    Unlike a checkpoint, a Parquet table is read column by column and tells the optimizer its true size.
+    """
+    return write_table(rows, new_folder(rows.sparkSession, "staged"))
+
+
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that are filtered on afterwards.
+
+    Catalyst would copy them into the filter and evaluate them twice. It copies nothing out of a generator.
+    """
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(values)))
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitloom.functions.encoding import binary_code, contains_flag
-from fitloom.functions.numbers import is_number
+from fitloom.functions.numbers import to_number
 
 # The mark that suppliers write for a value they do not know, and the horsepower assumed for it.
 UNKNOWN = "?"
@@ -28,7 +28,7 @@ class Field:
     column: str
     numeric: bool = False
     fill: float | None = None
-    encode: Callable[[Column], Column] | None = None
+    encode: Callable[[str], Column] | None = None
     alias: str | None = None
 
     @property
@@ -41,15 +41,13 @@ class Field:
 
     def is_usable(self) -> Column:
         """Whether the raw value can be typed; never null."""
-        if not self.numeric:
-            return F.isnotnull(self.column)
-        return is_number(self.column) if self.fill is None else is_number(self.column) | self.is_unknown()
+        return F.isnotnull(self.value() if self.numeric else self.column)
 
     def value(self) -> Column:
-        """The typed value of a usable raw value."""
+        """The typed value; null if the raw value is not usable."""
         if not self.numeric:
             return self.encode(self.column) if self.encode else F.col(self.column)
-        number = F.expr(f"try_cast({self.column} AS double)")
+        number = to_number(self.column)
         return number if self.fill is None else F.when(self.is_unknown(), self.fill).otherwise(number)
 
 

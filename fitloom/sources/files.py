@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, which is named as ``DataFrame.inputFiles`` names it."""
+    file_system, location = locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in ``folder``, greatest first; none if the folder does not exist."""
     file_system, pattern = locate(spark, f"{escape_glob(folder)}/*")

@@ -1,4 +1,4 @@
-"""Reading the declared inputs, in batch or as streams, and writing results."""
+"""Reading the declared inputs, in batch or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,8 @@ from fitloom.sources.datasets import Dataset
 # The most input that one micro-batch takes on; a larger backlog is worked off in several.
 MAX_BATCH_BYTES = 256 * 2**30
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """``<data_dir>/<name>.parquet``, or ``<data_dir>/<name>.csv`` where only that was delivered.
@@ -44,18 +46,16 @@ def read_stream(
     return reader.parquet(path)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as a new Parquet table and return its content; fail if ``path`` exists."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few small files out to all cores, ahead of heavy work per row.
 
-    An input large enough to occupy the cores by itself is returned as it is, without a shuffle.
+    A small Parquet file is often one row group, which only one task can read. Any larger input is
+    returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
-        return scan.repartition(cores)
-    return scan
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() > cores:
+        return scan
+    paths = scan.inputFiles()
+    is_small = len(paths) < cores and sum(files.size(spark, path) for path in paths) <= _ROW_GROUP_BYTES
+    return scan.repartition(cores) if is_small else scan
