@@ -6,7 +6,6 @@ fitting, scoring, cross-validation, feature selection and incremental refits nev
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -60,23 +59,22 @@ def grouped_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     A constant column gets its exact value as mean and exact zeros in the scatter matrix. Sums alone would
     leave rounding noise there, which standardising would then blow up.
     """
-    names = [f"`{column}`" for column in columns]
-    positions = range(len(names))
-    aggregates = [
-        "count(*) AS n_rows",
-        *(f"if(min({x}) < max({x}), avg({x}), min({x})) AS mean_{i}" for i, x in enumerate(names)),
-        *(
-            f"if(min({x}) < max({x}) AND min({y}) < max({y}), regr_sxy({x}, {y}), 0D) AS scatter_{i}_{j}"
-            for (i, x), (j, y) in combinations_with_replacement(enumerate(names), 2)
-        ),
-    ]
-    means = ", ".join(f"mean_{i}" for i in positions)
-    scatter = ", ".join(f"scatter_{min(i, j)}_{max(i, j)}" for i in positions for j in positions)
+    # Each row of the matrix is a group of its own. All in one aggregate would be too wide for Spark to compile.
+    matrix_rows = (
+        rows.select(*keys, *columns, F.posexplode(F.array(*columns)).alias("_position", "_value"))
+        .groupBy(*keys, "_position")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("min(_value) < max(_value) AS varies"),
+            F.expr("if(min(_value) < max(_value), avg(_value), min(_value)) AS mean"),
+            F.array(*[F.regr_sxy("_value", column) for column in columns]).alias("products"),
+        )
+    )
+    scatter = "transform(matrix, x -> zip_with(x.products, matrix, (xy, y) -> if(x.varies AND y.varies, xy, 0D)))"
     return (
-        rows.groupBy(*keys)
-        .agg(*map(F.expr, aggregates))
-        .where("n_rows > 0")
-        .selectExpr(*keys, "n_rows", f"array({means}) AS means", f"array({scatter}) AS scatter")
+        matrix_rows.groupBy(*keys, "n_rows")
+        .agg(F.expr("sort_array(collect_list(struct(_position, varies, mean, products))) AS matrix"))
+        .selectExpr(*keys, "n_rows", "matrix.mean AS means", f"flatten({scatter}) AS scatter")
     )
 
 

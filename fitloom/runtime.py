@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fitloom.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
@@ -46,12 +48,22 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_scratch(spark: SparkSession, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a new folder, which is removed again when the application exits; return its path."""
+    folder = new_folder(spark, "scratch")
+    write(folder)
+    file_system, location = files.locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot change them.
 
     Unlike a checkpoint, a Parquet table is read column by column and tells the optimizer its true size.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "staged"))
+    spark = rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(write_scratch(spark, rows.write.parquet))
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
