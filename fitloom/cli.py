@@ -1,51 +1,103 @@
-"""The command line of the three jobs. The master and all other Spark settings come from the launcher."""
+"""The command line. The master and all other Spark settings come from the launcher."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from fitloom import catalog
 from fitloom.jobs.classify import classify_messages
 from fitloom.jobs.cluster import cluster_listings
 from fitloom.jobs.regress import regress_fuel_tests
 from fitloom.jobs.run import JobRun
-from fitloom.operators import forest, kmeans, ridge
-from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, TWEETS
+from fitloom.operators import forest, kmeans, ridge, tuning
+from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, TWEETS, Dataset
 from fitloom.sources.tables import read_path
 
 
 def build_parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("input", help="a file or a folder of files")
-    common.add_argument("output", help="a new folder for predictions, rejected rows and the report")
-    common.add_argument("--format", choices=["csv", "parquet"], default="csv", help="default: %(default)s")
-    common.add_argument("--strict", action="store_true", help="fail on a bad row instead of setting it aside")
+    job = argparse.ArgumentParser(add_help=False)
+    job.add_argument("input", help="a file or a folder of files")
+    job.add_argument("output", help="a new folder for predictions, rejected rows and the report")
+    job.add_argument("--format", choices=["csv", "parquet"], default="csv", help="default: %(default)s")
+    job.add_argument("--strict", action="store_true", help="fail on a bad row instead of setting it aside")
 
-    parser = argparse.ArgumentParser(prog="fitloom", description="Train and evaluate one of three models.")
-    jobs = parser.add_subparsers(required=True, metavar="job")
+    parser = argparse.ArgumentParser(prog="fitloom", description="Prepare data, and train and evaluate models.")
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    classify = jobs.add_parser("classify", parents=[common], help="tune a sentiment forest on messages")
+    classify = commands.add_parser("classify", parents=[job], help="tune a sentiment forest on messages")
+    for name, values in tuning.CANDIDATES.items():
+        option = f"--{name.replace('_', '-')}"
+        classify.add_argument(option, type=int, nargs="+", default=values, metavar="N", help="default: %(default)s")
     classify.add_argument("--seed", type=int, default=forest.DEFAULT_SEED)
-    classify.set_defaults(job=classify_messages, dataset=TWEETS)
+    classify.set_defaults(command=_classify)
 
-    cluster = jobs.add_parser("cluster", parents=[common], help="divide car listings into segments")
+    cluster = commands.add_parser("cluster", parents=[job], help="divide car listings into segments")
     cluster.add_argument("--k", type=int, default=kmeans.DEFAULT_K, help="the number of segments")
     cluster.add_argument("--seed", type=int, default=kmeans.DEFAULT_SEED)
-    cluster.set_defaults(job=cluster_listings, dataset=AUTO_SPECS)
+    cluster.set_defaults(command=_cluster)
 
-    regress = jobs.add_parser("regress", parents=[common], help="model miles per gallon from fuel tests")
+    regress = commands.add_parser("regress", parents=[job], help="model miles per gallon from fuel tests")
     regress.add_argument("--reg-param", type=float, default=ridge.DEFAULT_REG_PARAM, help="the ridge penalty")
-    regress.set_defaults(job=regress_fuel_tests, dataset=AUTO_MPG)
+    regress.set_defaults(command=_regress)
+
+    commands.add_parser("list", help="name and describe every query").set_defaults(command=_list)
+
+    query = commands.add_parser("query", help="run one query, or let a stream catch up")
+    query.add_argument("name", choices=catalog.QUERIES, metavar="name", help="as given by 'fitloom list'")
+    query.add_argument("data_dir", help="the folder that holds the input tables")
+    query.add_argument("--output", help="a new Parquet table for the result; without it, the first rows are shown")
+    query.add_argument("--folder", help="where the query keeps its tables and models; a stream resumes from it")
+    query.set_defaults(command=_query)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+    options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s\n")
     logging.getLogger("fitloom").setLevel(logging.INFO)
+    options.command(options)
+
+
+def _classify(options: argparse.Namespace) -> None:
+    grid = tuning.setting_grid(options.num_features, options.num_trees, options.max_depth)
+    classify_messages(*_start_job(options, TWEETS), grid, options.seed)
+
+
+def _cluster(options: argparse.Namespace) -> None:
+    cluster_listings(*_start_job(options, AUTO_SPECS), options.k, options.seed)
+
+
+def _regress(options: argparse.Namespace) -> None:
+    regress_fuel_tests(*_start_job(options, AUTO_MPG), options.reg_param)
+
+
+def _list(_: argparse.Namespace) -> None:
+    width = max(map(len, catalog.QUERIES))
+    for topic, queries in catalog.TOPICS.items():
+        print(topic)
+        for query in queries:
+            print(f"  {query.__name__:{width}}  {catalog.purpose(query)}")
+
+
+def _query(options: argparse.Namespace) -> None:
+    query = catalog.QUERIES[options.name]
+    folder_parameter = catalog.folder_parameter(query)
+    if options.folder and folder_parameter is None:
+        raise SystemExit(f"{options.name} keeps nothing, so it takes no --folder; use --output to store its result.")
+    folder = {folder_parameter: options.folder} if options.folder else {}
+    result = query(_session(options.name), options.data_dir, **folder)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
+
+
+def _start_job(options: argparse.Namespace, dataset: Dataset) -> tuple[JobRun, DataFrame]:
+    spark = _session(dataset.name)
+    return JobRun(spark, options.output, options.strict), read_path(spark, options.input, dataset, options.format)
+
 
-    job = options.pop("job")
-    spark = SparkSession.builder.appName(f"fitloom {job.__name__}").getOrCreate()
-    raw = read_path(spark, options.pop("input"), options.pop("dataset"), options.pop("format"))
-    job(JobRun(spark, options.pop("output"), options.pop("strict")), raw, **options)
+def _session(name: str) -> SparkSession:
+    return SparkSession.builder.appName(f"fitloom {name}").getOrCreate()

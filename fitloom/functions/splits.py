@@ -21,6 +21,11 @@ def split_name(key: str, train_percent: int) -> Column:
     return F.expr(f"if({_key_percentile(key)} < {train_percent}, '{TRAIN}', '{TEST}')")
 
 
+def key_band(key: str, band_percent: int) -> Column:
+    """The lowest multiple of ``band_percent`` that, as a ``train_percent``, would make the key train."""
+    return F.expr(f"int({_key_percentile(key)} DIV {band_percent} + 1) * {band_percent}")
+
+
 def fold_number(key: str, n_folds: int) -> Column:
     """The key's validation fold, from 0 to ``n_folds - 1``."""
     return F.expr(f"{_key_percentile(key)} % {n_folds}")

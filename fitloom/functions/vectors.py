@@ -16,6 +16,12 @@ def array_literal(values: Sequence, element_type: str = "double") -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
+def array_sql(values: Sequence[float]) -> str:
+    """A short constant ``array<double>`` as SQL text."""
+    elements = ", ".join(f"double('{value!r}')" for value in map(float, values))
+    return f"array({elements})"
+
+
 def squared_distance(left: str, right: str, width: int) -> Column:
     """The squared Euclidean distance of two arrays of ``width`` doubles, given as SQL expressions."""
     if width <= _MAX_UNROLLED_WIDTH:

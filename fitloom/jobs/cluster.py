@@ -41,6 +41,6 @@ def cluster_listings(
 
 
 def auto_cluster_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run `cluster_listings` on the ``auto_specs`` table or CSV files in ``data_dir``."""
+    """From raw car listings to four market segments; returns each listing with its segment."""
     run = JobRun(spark, output_dir or new_folder(spark, "cluster"))
     return cluster_listings(run, read_table(spark, data_dir, AUTO_SPECS))

@@ -1,12 +1,10 @@
 """The regression job: from raw fuel tests to a ridge model of miles per gallon and its test results."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.functions.splits import TRAIN
 from fitloom.jobs.run import JobRun
-from fitloom.operators.moments import Moments, moments_by_part
+from fitloom.operators.moments import merged, moments_by_part
 from fitloom.operators.ridge import DEFAULT_REG_PARAM
 from fitloom.plans import fuel
 from fitloom.plans.inputs import FUEL_FEATURES, FUEL_LABEL, FUEL_MEASURES, FUEL_TRAIN_PERCENT, with_split
@@ -22,7 +20,7 @@ def regress_fuel_tests(run: JobRun, raw: DataFrame, reg_param: float = DEFAULT_R
     """
     tests = with_split(run.admit(raw, AUTO_MPG), AUTO_MPG.key, FUEL_TRAIN_PERCENT)
     sides = moments_by_part(tests, "split_name", FUEL_MEASURES)
-    overall = reduce(Moments.merge, sides.values()) if sides else None
+    overall = merged(sides.values())
     correlations = [
         {"feature": measure, "correlation": overall.correlation(FUEL_LABEL, measure) if overall else None}
         for measure in FUEL_MEASURES
@@ -40,6 +38,6 @@ def regress_fuel_tests(run: JobRun, raw: DataFrame, reg_param: float = DEFAULT_R
 
 
 def mpg_regression_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run `regress_fuel_tests` on the ``auto_mpg`` table or CSV files in ``data_dir``."""
+    """From raw fuel tests to a ridge model of miles per gallon; returns its predictions for the test side."""
     run = JobRun(spark, output_dir or new_folder(spark, "regress"))
     return regress_fuel_tests(run, read_table(spark, data_dir, AUTO_MPG))

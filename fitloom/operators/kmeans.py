@@ -9,10 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import array_literal, squared_distance
+from fitloom.functions.vectors import array_literal, array_sql, squared_distance
 from fitloom.operators.scaling import Scaler, fit_scaler
 from fitloom.runtime import cached, staged
 
@@ -116,6 +116,47 @@ def cluster_costs(points: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
+def silhouette(points: DataFrame, centres: Centres) -> float | None:
+    """From -1 to 1, how much nearer rows lie to their own cluster than to the next; None without two clusters.
+
+    No pairs are formed: a row's mean squared distance to a cluster's rows is its squared distance to their
+    mean, plus their variance.
+    """
+    if len(centres) < 2:
+        return None
+    width = len(centres[0])
+    members = assign(points, centres)
+    clusters = members.groupBy("cluster").agg(F.sum("n_rows"), mean_vector(width), F.expr("sum(n_rows * sq_distance)"))
+    to_own, to_others = [], []
+    for cluster, n_rows, mean, cost in clusters.collect():
+        variance = max(cost / n_rows - math.dist(mean, centres[cluster]) ** 2, 0.0)
+        distance = squared_distance("scaled", array_sql(mean), width) + variance
+        is_member = F.col("cluster") == cluster
+        # A row is not its own neighbour; alone in its cluster, it has no distance to it and scores 0.
+        to_own.append(F.when(is_member, F.try_divide(distance * n_rows, F.lit(n_rows - 1))))
+        to_others.append(F.when(~is_member, distance))
+    if len(to_own) < 2:
+        return None
+    distances = members.select("n_rows", F.coalesce(*to_own).alias("own"), F.least(*to_others).alias("next"))
+    score = "ifnull(try_divide(next - own, greatest(own, next)), 0)"
+    return distances.selectExpr(f"sum(n_rows * {score}) / sum(n_rows)").first()[0]
+
+
+def category_mix(members: DataFrame, sizes: Sequence[int], groupings: Sequence[str]) -> DataFrame:
+    """Per ``cluster`` of ``members``, whose ``sizes`` are given, the rows with each value of each grouping.
+
+    ``segment_share`` is their share of the cluster, and ``lift`` that share over the value's share of all rows.
+    """
+    counts = (
+        members.unpivot("cluster", list(groupings), "grouped_by", "group_value")
+        .groupBy("cluster", "grouped_by", "group_value")
+        .agg(F.count("*").alias("n_rows"))
+    )
+    segment_share = F.col("n_rows") / F.get(array_literal(sizes, "bigint"), F.col("cluster"))
+    overall_share = F.sum("n_rows").over(Window.partitionBy("grouped_by", "group_value")) / sum(sizes)
+    return counts.withColumns({"segment_share": segment_share, "lift": segment_share / overall_share})
+
+
 def grouping_costs(rows: DataFrame, features: Sequence[str], groupings: Sequence[str]) -> DataFrame:
     """The clustering cost of ready-made groups: one row per column in ``groupings`` and value of it.
 

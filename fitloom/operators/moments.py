@@ -4,8 +4,9 @@ They are gathered in one scan with map-side aggregation, and those of two sets o
 fitting, scoring, cross-validation, feature selection and incremental refits never go back to the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -53,6 +54,11 @@ class Moments:
         return float(xy / np.sqrt(xx * yy)) if xx > 0 and yy > 0 else None
 
 
+def merged(parts: Collection[Moments]) -> Moments | None:
+    """The moments of all ``parts`` together; None if there are none."""
+    return reduce(Moments.merge, parts) if parts else None
+
+
 def grouped_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per non-empty group: its ``keys`` and the `MOMENTS_SCHEMA` of non-null double ``columns``.
 

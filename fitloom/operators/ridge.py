@@ -9,7 +9,6 @@ models are solved from `Moments`, so that any number of them costs one scan of t
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.kernels import from_matrix, residual_scatter, solve_ridge, to_matrix
-from fitloom.operators.moments import Moments, grouped_moments
+from fitloom.operators.moments import Moments, grouped_moments, merged
 from fitloom.runtime import cached
 
 DEFAULT_REG_PARAM = 1.0
@@ -95,7 +94,7 @@ def held_out_errors(
     """Each fold's RMSE under the model that is scaled and fitted on the other folds."""
     errors = []
     for held_out in folds:
-        others = reduce(Moments.merge, [fold for fold in folds if fold is not held_out])
+        others = merged([fold for fold in folds if fold is not held_out])
         errors.append(fit_ridge(others, features, label, reg_param).rmse(held_out))
     return errors
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.vectors import array_sql
 from fitloom.operators.terms import occurrences
 
 # The summaries of a million input partitions are merged by this many tasks first, and only then by one.
@@ -30,10 +31,6 @@ def _summarize(rows: DataFrame, keys: Sequence[str], summaries: Mapping[str, Sum
     return built.groupBy(*keys).agg(*[merge(name).alias(name) for name, (_, merge) in summaries.items()])
 
 
-def _ranks(fractions: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{fraction}D' for fraction in fractions)})")
-
-
 def quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """An ``estimate`` of each percentile ``pct`` of each ``feature``: one of its values, near that rank."""
     summaries = {
@@ -41,7 +38,7 @@ def quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int])
         for column in columns
     }
     sketches = _summarize(rows, [], {"n_rows": (F.count("*"), F.sum), **summaries}).where("n_rows > 0")
-    estimates = F.kll_sketch_get_quantile_double("sketch", _ranks([percent / 100 for percent in percents]))
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.expr(array_sql([percent / 100 for percent in percents])))
     return (
         sketches.unpivot("n_rows", list(columns), "feature", "sketch")
         .select("feature", "n_rows", F.posexplode(estimates).alias("index", "estimate"))
@@ -62,7 +59,7 @@ def roc_area(rows: DataFrame, keys: Sequence[str] = (), n_bins: int = 1000) -> D
         sketch = F.kll_sketch_agg_double(F.when(in_class, F.col("score")), _KLL_SIZE_SCORES)
         summaries |= {f"n_{name}": (F.count_if(in_class), F.sum), name: (sketch, F.kll_merge_agg_double)}
 
-    middles = _ranks([(i + 0.5) / per_class for i in range(per_class)])
+    middles = F.expr(array_sql([(i + 0.5) / per_class for i in range(per_class)]))
     has_both = (F.col("n_positive") > 0) & (F.col("n_negative") > 0)
     bins = {
         name: F.when(has_both, F.kll_sketch_get_quantile_double(name, middles))

@@ -1,5 +1,6 @@
 """Getting to know the inputs before modelling: previews, class balance, correlations and quantiles."""
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import to_number
 from fitloom.operators import sketches
-from fitloom.operators.profiling import correlations, preview, row_count
+from fitloom.operators.profiling import column_profile, correlations, preview, row_count
 from fitloom.operators.validation import clean, encoding_report
 from fitloom.plans import inputs
 from fitloom.plans.inputs import FUEL_LABEL, FUEL_MEASURES
-from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, TWEETS
+from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, TRAINING_INPUTS, TWEETS
 from fitloom.sources.tables import read_table
 
 LISTING_MEASURES = ("hp", "rpm", "mpg_city", "mpg_hwy", "price")
@@ -23,6 +24,15 @@ def mpg_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(read_table(spark, data_dir, AUTO_MPG), AUTO_MPG.key)
 
 
+def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schema of each training input, with every column's nulls, empty texts, numbers and longest text."""
+    profiles = [
+        column_profile(read_table(spark, data_dir, dataset)).select(F.lit(dataset.name).alias("source_table"), "*")
+        for dataset in TRAINING_INPUTS
+    ]
+    return reduce(DataFrame.union, profiles)
+
+
 def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values behind each binary code, showing the misspellings that a code silently absorbs."""
     sentiments = encoding_report(read_table(spark, data_dir, TWEETS), TWEETS)

@@ -5,6 +5,27 @@ from itertools import combinations
 from fitloom.plans.exploration import LISTING_MEASURES
 from fitloom.plans.inputs import FUEL_MEASURES
 from fitloom.plans.inputs_sql import FUEL_TESTS, MESSAGES, code, correlation, number, union_all
+from fitloom.sources.datasets import TRAINING_INPUTS
+
+
+def _column_profile(table: str, position: int, column: str, data_type: str) -> str:
+    contents = "NULL::BIGINT AS n_empty, NULL::BIGINT AS n_numbers, NULL::INT AS max_length"
+    if data_type == "string":
+        contents = f"""count(*) FILTER ({column} = '') AS n_empty, count({number(column)}) AS n_numbers,
+                       max(length({column}))::INT AS max_length"""
+    return f"""
+        SELECT '{table}' AS source_table, {position} AS position, '{column}' AS column_name,
+               '{data_type}' AS data_type, count(*) - count({column}) AS n_null, {contents}, count(*) AS n_rows
+        FROM {table}"""
+
+
+COLUMN_PROFILES = union_all(
+    [
+        _column_profile(dataset.name, position, *column)
+        for dataset in TRAINING_INPUTS
+        for position, column in enumerate(dataset.columns.items(), start=1)
+    ]
+)
 
 FUEL_TEST_PREVIEW = "SELECT *, count(*) OVER () AS n_rows FROM auto_mpg ORDER BY car_id LIMIT 5"
 

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import is_number, to_number
-from fitloom.functions.splits import TEST, TRAIN
+from fitloom.functions.splits import TEST, TRAIN, key_band
 from fitloom.operators import ridge
 from fitloom.operators.metrics import regression_errors
-from fitloom.operators.moments import Moments, moments_by_part, total_moments
+from fitloom.operators.moments import Moments, merged, moments_by_part, total_moments
 from fitloom.operators.ridge import RidgeModel
-from fitloom.plans.inputs import FUEL_FEATURES, FUEL_LABEL, FUEL_MEASURES, N_FOLDS, fuel_tests, side
+from fitloom.plans.inputs import FUEL_FEATURES, FUEL_LABEL, FUEL_MEASURES, FUEL_TRAIN_PERCENT, N_FOLDS, fuel_tests, side
 from fitloom.runtime import small_table
 from fitloom.sources.datasets import AUTO_MPG
 from fitloom.sources.tables import read_table
 
 MODEL_COLUMNS = (*FUEL_FEATURES, FUEL_LABEL)
 CANDIDATE_REG_PARAMS = (0.01, 0.1, 1.0, 10.0, 100.0)
+LEARNING_STEP_PERCENT = 10
+N_LARGEST_ERRORS = 20
 
 
 def fit_fuel_model(data: Moments | None, reg_param: float = ridge.DEFAULT_REG_PARAM) -> RidgeModel | None:
@@ -60,6 +62,28 @@ def ridge_errors_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression_errors(predict_test_rows(tests, model), ["modelyear"])
 
 
+def ridge_largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty tests that the model misses most, where entry errors and mixed-up units come to light."""
+    tests = fuel_tests(spark, data_dir)
+    model = fit_fuel_model(total_moments(tests, MODEL_COLUMNS))
+    error = (F.col(FUEL_LABEL) - F.col("prediction")).alias("error")
+    errors = _with_prediction(tests, model).select("car_id", "car_name", *MODEL_COLUMNS, "prediction", error)
+    return errors.orderBy(F.abs("error").desc(), "car_id").limit(N_LARGEST_ERRORS)
+
+
+def ridge_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test RMSE as the training side grows from 10 to 80 percent: whether more tests would help."""
+    tests = fuel_tests(spark, data_dir).withColumn("band", key_band(AUTO_MPG.key, LEARNING_STEP_PERCENT))
+    bands = moments_by_part(tests, "band", MODEL_COLUMNS)
+    test = merged([data for band, data in bands.items() if band > FUEL_TRAIN_PERCENT])
+    rows = []
+    for percent in range(LEARNING_STEP_PERCENT, FUEL_TRAIN_PERCENT + 1, LEARNING_STEP_PERCENT):
+        if training := merged([data for band, data in bands.items() if band <= percent]):
+            model = fit_fuel_model(training)
+            rows.append((percent, training.n_rows, model.rmse(training), model.rmse(test) if test else None))
+    return small_table(spark, rows, "train_percent int, n_train bigint, train_rmse double, test_rmse double")
+
+
 def ridge_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regularisation strength's RMSE on both training folds, from one scan; none if a fold is empty."""
     by_fold = moments_by_part(side(fuel_tests(spark, data_dir), TRAIN), "fold", MODEL_COLUMNS)

@@ -65,6 +65,23 @@ FROM fuel_tests JOIN models ON part = 0
 WHERE split_name = 'test'
 GROUP BY modelyear"""
 
+LARGEST_ERRORS = f"""
+WITH {FUEL_TESTS}, {ridge_models("fuel_tests")}
+SELECT car_id, car_name, {_D}, {_W}, {_A}, mpg, {PREDICTION} AS prediction, {_ERROR} AS error
+FROM fuel_tests JOIN models ON part = 0
+ORDER BY abs({_ERROR}) DESC, car_id
+LIMIT 20"""
+
+LEARNING_CURVE = f"""
+WITH {FUEL_TESTS},
+steps AS (SELECT *, unnest(generate_series(10, 80, 10))::INT AS train_percent FROM fuel_tests),
+{ridge_models("steps WHERE percentile < train_percent", "train_percent")}
+SELECT train_percent, n_rows AS n_train,
+       sqrt(avg({_ERROR} ** 2) FILTER (percentile < train_percent)) AS train_rmse,
+       sqrt(avg({_ERROR} ** 2) FILTER (split_name = 'test')) AS test_rmse
+FROM steps JOIN models ON part = train_percent
+GROUP BY ALL"""
+
 FOLD_ERRORS = f"""
 WITH {FUEL_TESTS}, {ridge_models(TRAINING, "fold", "[0.01, 0.1, 1, 10, 100]")}, errors AS (
     SELECT reg_param,

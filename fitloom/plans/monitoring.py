@@ -31,3 +31,13 @@ def score_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's whole ROC curve, with the accuracy at every threshold, to choose a cut-off by."""
     return metrics.roc_curve(served_scores(spark, data_dir), MODEL)
+
+
+def score_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cut-off at which each classifier would have been right most often."""
+    return metrics.best_threshold(served_scores(spark, data_dir), MODEL)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often label 1 was true in each tenth of the score range: whether scores can be read as probabilities."""
+    return metrics.calibration(served_scores(spark, data_dir), MODEL)

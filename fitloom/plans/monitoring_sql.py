@@ -41,3 +41,15 @@ SELECT model_name, threshold, true_positives, false_positives,
        true_positives / nullif(positives, 0) AS tpr, false_positives / nullif(negatives, 0) AS fpr,
        (true_positives + negatives - false_positives) / (positives + negatives) AS accuracy
 FROM counts"""
+
+BEST_THRESHOLDS = f"""
+SELECT DISTINCT ON (model_name) model_name, threshold, accuracy, tpr, fpr
+FROM ({ROC_CURVE})
+ORDER BY accuracy DESC, threshold DESC"""
+
+CALIBRATION = f"""
+WITH {SCORES}
+SELECT model_name, least(floor(score * 10), 9)::INT AS band, count(*) AS n_rows,
+       avg(score) AS mean_score, avg(label) AS positive_share
+FROM scores
+GROUP BY ALL"""

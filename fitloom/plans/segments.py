@@ -9,7 +9,7 @@ from fitloom.operators import grouped_kmeans, kmeans
 from fitloom.operators.ordering import top_per_group
 from fitloom.plans.inputs import LISTING_FEATURES, listings
 from fitloom.plans.preparation import wide_vectors_standardize
-from fitloom.runtime import cached, concurrently
+from fitloom.runtime import cached, concurrently, small_table
 
 CATEGORIES = ("make", "fueltype", "aspire", "drive")
 CANDIDATE_KS = range(2, 9)
@@ -50,6 +50,28 @@ def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
         return reduce(DataFrame.union, concurrently(spark, segments_for, CANDIDATE_KS))
 
 
+def kmeans_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well separated the segments are for every k from 2 to 8. Cost always falls with k; this has a best."""
+    points, _ = kmeans.standardized_points(listings(spark, data_dir), LISTING_FEATURES)
+    with cached(points):
+        scores = concurrently(spark, lambda k: kmeans.silhouette(points, kmeans.fit_centres(points, k)), CANDIDATE_KS)
+    by_k = {k: score for k, score in zip(CANDIDATE_KS, scores) if score is not None}
+    best = max(by_k, key=by_k.get, default=None)
+    rows = [(k, score, k == best) for k, score in by_k.items()]
+    return small_table(spark, rows, "k int, silhouette double, is_best boolean")
+
+
+def kmeans_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The makes, fuels, engines and drives that each segment is made of, to give the segments names by."""
+    cars = listings(spark, data_dir, keep=CATEGORIES)
+    points, scaler = kmeans.standardized_points(cars, LISTING_FEATURES)
+    centres = kmeans.fit_centres(points)
+    sizes = [cluster.n_rows for cluster in sorted(kmeans.cluster_costs(points, centres).collect())]
+    members = kmeans.assign(cars.withColumn("scaled", scaler.scale(F.array(*LISTING_FEATURES))), centres)
+    mix = kmeans.category_mix(members, sizes, CATEGORIES)
+    return mix.withColumn("centre", kmeans.centre_of(F.col("cluster"), centres))
+
+
 def kmeans_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cars farthest from each segment's centre: entry errors, and cars that fit nowhere."""
     cars = listings(spark, data_dir)

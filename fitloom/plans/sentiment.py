@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.splits import TEST, TRAIN
 from fitloom.operators import hashing, metrics, terms
-from fitloom.operators.forest import DEFAULT_SETTING, TextForest, train_forest
+from fitloom.operators.forest import DEFAULT_SETTING, ForestSetting, TextForest, train_forest
 from fitloom.operators.forest_nodes import node_table
 from fitloom.operators.ridge import score_sparse_ridge
-from fitloom.operators.tuning import grid_search
+from fitloom.operators.tuning import grid_search, score_within_forest, setting_grid
 from fitloom.plans.inputs import N_FOLDS, labelled_documents, side, with_words
-from fitloom.runtime import new_folder, small_table, write_table
+from fitloom.runtime import new_folder, small_table, staged, write_table
 from fitloom.sources.datasets import TWEET_FEED
 from fitloom.sources.tables import read_table
 
+FOREST_SIZES = setting_grid([DEFAULT_SETTING.num_features], (5, 10, 20, 30, 50), (2, 4, 6, 8, 10))
+
 
 def sentiment_forest_untuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one forest with the default setting, and show how it divides each label's test rows."""
@@ -36,6 +38,14 @@ def sentiment_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_search(side(labelled_documents(spark, data_dir), TRAIN), N_FOLDS).to_table(spark)
 
 
+def sentiment_forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test ROC area of 25 sizes of forest, read off one fit, to find the smallest that is worth serving."""
+    documents = labelled_documents(spark, data_dir)
+    model = train_forest(side(documents, TRAIN), max(FOREST_SIZES))
+    scores = score_within_forest(model, side(documents, TEST).select("label", "words"), FOREST_SIZES)
+    return metrics.roc_area(staged(scores), ForestSetting._fields)
+
+
 def sentiment_best_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned forest as a table of nodes, complete enough to audit it or to score texts elsewhere."""
     training = side(labelled_documents(spark, data_dir), TRAIN)

@@ -7,10 +7,10 @@ from fitloom.functions.splits import TRAIN
 from fitloom.functions.text import non_empty
 from fitloom.operators import hashing, sketches, terms
 from fitloom.operators.forest import DEFAULT_SETTING
-from fitloom.operators.tuning import DEFAULT_GRID
+from fitloom.operators.tuning import CANDIDATES
 from fitloom.plans.inputs import labelled_documents, side
 
-CANDIDATE_WIDTHS = tuple(sorted({setting.num_features for setting in DEFAULT_GRID} | {hashing.DEFAULT_WIDTH}))
+CANDIDATE_WIDTHS = (*CANDIDATES["num_features"], hashing.DEFAULT_WIDTH)
 TERMS_PER_AUTHOR = 3
 FREQUENT_TERM_SHARE = 0.001
 

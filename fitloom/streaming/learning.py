@@ -162,3 +162,9 @@ def stream_kmeans(spark: SparkSession, data_dir: str, job_dir: str | None = None
     job = SegmentUpdates(spark, job_dir or new_folder(spark, "segment-updates"), baseline=cars)
     job.catch_up(read_stream(spark, data_dir, AUTO_SPECS))
     return job.costs(cars)
+
+
+def stream_forest_retrain(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """How each sentiment forest did on the messages that came after it, once a new one has learned from them."""
+    job = ForestRetraining(spark, job_dir or new_folder(spark, "forest-retraining"))
+    return job.catch_up(read_stream(spark, data_dir, TWEETS))

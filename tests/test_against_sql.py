@@ -39,6 +39,7 @@ SQL_OF_QUERY = {
     preparation.mpg_scale_train_test: preparation_sql.SCALED_FUEL_TESTS,
     preparation.wide_vectors_standardize: preparation_sql.SCALED_WIDE_VECTORS,
     exploration.mpg_preview: exploration_sql.FUEL_TEST_PREVIEW,
+    exploration.input_profile: exploration_sql.COLUMN_PROFILES,
     exploration.encoding_audit: exploration_sql.ENCODED_VALUES,
     exploration.author_label_counts: exploration_sql.AUTHOR_COUNTS,
     exploration.mpg_correlations: exploration_sql.MPG_CORRELATIONS,
@@ -53,10 +54,14 @@ SQL_OF_QUERY = {
     monitoring.score_accuracy: monitoring_sql.ACCURACY,
     monitoring.score_auc_exact: monitoring_sql.ROC_AREA,
     monitoring.score_roc_curve: monitoring_sql.ROC_CURVE,
+    monitoring.score_best_threshold: monitoring_sql.BEST_THRESHOLDS,
+    monitoring.score_calibration: monitoring_sql.CALIBRATION,
     segments.grouping_wssse: segments_sql.CATEGORY_COSTS,
     fuel.ridge_coefficients: fuel_sql.COEFFICIENTS,
     fuel.ridge_test_metrics: fuel_sql.FIT_QUALITY,
     fuel.ridge_errors_by_year: fuel_sql.YEARLY_ERRORS,
+    fuel.ridge_largest_errors: fuel_sql.LARGEST_ERRORS,
+    fuel.ridge_learning_curve: fuel_sql.LEARNING_CURVE,
     fuel.ridge_cross_validate: fuel_sql.FOLD_ERRORS,
     fuel.ridge_per_make: fuel_sql.MODELS_PER_MAKE,
     fuel.ridge_fill_missing_mpg: fuel_sql.FILLED_MPG,

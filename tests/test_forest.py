@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from fitloom.operators.forest import ForestSetting, TextForest, train_forest
+from fitloom.operators.forest import ForestSetting, TextForest, train_forest, training_tasks
 from fitloom.operators.forest_nodes import node_table
 from fitloom.operators.tuning import grid_search, score_within_forest
 from fitloom.plans import sentiment
@@ -66,6 +66,20 @@ def test_a_smaller_forest_is_the_first_trees(spark, model, unseen):
     assert score_by_hand(node_table(spark, model).collect(), texts, SMALL.num_features, 3) == pytest.approx(scores)
 
 
+def test_the_order_in_which_rows_arrive_does_not_change_the_model(documents, unseen):
+    def predictions(order):
+        return train_forest(documents.sortWithinPartitions(order), SMALL).predict(unseen).collect()
+
+    assert_rows(predictions(F.asc("tweet")), predictions(F.desc("tweet_id")), tolerance=0)
+
+
+def test_training_tasks_follow_the_expanded_size_of_the_rows():
+    wide, narrow = ForestSetting(num_features=1000), ForestSetting(num_features=10)
+    assert [training_tasks(n_rows, wide, cores=8) for n_rows in (0, 100, 100_000)] == [1, 1, 8]
+    assert 10**9 / training_tasks(10**9, wide, cores=8) < 125_000
+    assert training_tasks(10**9, narrow, cores=8) < training_tasks(10**9, wide, cores=8) / 9
+
+
 def test_a_stored_model_predicts_the_same(model, unseen, tmp_path):
     model.save(str(tmp_path / "model"))
     assert_rows(TextForest.load(str(tmp_path / "model")).predict(unseen), model.predict(unseen).collect())
@@ -104,6 +118,13 @@ def test_grid_search_ranks_all_twelve_settings(spark, sample_dir):
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.mean_auc)]
 
 
+def test_larger_forests_rank_held_out_texts_better(spark, sample_dir):
+    rows = sorted(sentiment.sentiment_forest_size_curve(spark, sample_dir).collect())
+    labels = Counter(label for key, label, _ in brute_force.messages(sample_dir) if brute_force.percentile(key) >= 70)
+    assert [row[:5] for row in rows] == [(*size, labels[1], labels[0]) for size in sentiment.FOREST_SIZES]
+    assert 0.5 < rows[0].auc < 0.8 <= rows[-1].auc
+
+
 def test_exported_best_forest_scores_held_out_texts_well(spark, sample_dir):
     nodes = sentiment.sentiment_best_model_trees(spark, sample_dir).collect()
     held_out = [(label, text) for key, label, text in brute_force.messages(sample_dir) if brute_force.percentile(key) >= 70]
@@ -158,6 +179,7 @@ def test_backlog_scores_follow_the_training_labels(spark, sample_dir, tmp_path):
 
 def test_forest_queries_without_messages(spark, empty_dir):
     assert sentiment.sentiment_forest_untuned(spark, empty_dir).isEmpty()
+    assert sentiment.sentiment_forest_size_curve(spark, empty_dir).isEmpty()
     assert_rows(sentiment.sentiment_forest_importance(spark, empty_dir), [(i, None, 0.0) for i in range(1000)])
     search = sentiment.sentiment_grid_search(spark, empty_dir).select("n_train", "mean_auc", "is_best")
     assert_rows(search, [(0, None, True)] + [(0, None, False)] * 11)

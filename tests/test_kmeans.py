@@ -1,11 +1,15 @@
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 
 from fitloom.operators import grouped_kmeans, kmeans
-from fitloom.plans import preparation_sql, segments
+from fitloom.plans import inputs_sql, preparation_sql, segments
 from fitloom.plans.inputs import LISTING_FEATURES, listings
 from fitloom.runtime import small_table
-from tests import brute_force
+from tests import awkward_tables, brute_force
 from tests.support import assert_rows, run_sql
 
 POINTS = "scaled array<double>, n_rows bigint"
@@ -34,6 +38,8 @@ def test_without_listings_given_centres_stay_and_none_are_learned(spark, empty_d
     for query in (
         segments.kmeans_cluster_summary,
         segments.kmeans_choose_k,
+        segments.kmeans_silhouette,
+        segments.kmeans_category_mix,
         segments.kmeans_outliers,
         segments.kmeans_per_make,
         segments.wide_vectors_kmeans,
@@ -72,6 +78,42 @@ def test_every_k_is_fitted_well(spark, sample_dir):
         assert sum(row.wssse for row in clusters) <= max_share * (points**2).sum()
 
 
+def test_silhouette_of_counted_points_equals_that_of_mllib_on_their_rows(spark):
+    counted = [([0.0, 1.0], 40), ([1.0, 1.5], 2), ([2.5, 0.0], 1), ([4.0, 0.5], 7), ([5.0, 1.0], 3), ([40.0, 9.0], 1)]
+    centres = [[0.0, 0.0], [4.0, 0.0], [-50.0, 0.0], [30.0, 0.0]]
+    rows = small_table(spark, [(vector, 1) for vector, n_rows in counted for _ in range(n_rows)], POINTS)
+    members = kmeans.assign(rows, centres).withColumn("features", array_to_vector("scaled"))
+    expected = ClusteringEvaluator(predictionCol="cluster").evaluate(members)
+    points = small_table(spark, counted, POINTS)
+    assert kmeans.silhouette(points, centres) == pytest.approx(expected)
+    assert kmeans.silhouette(points, [[0.0, 0.0], [-50.0, 0.0]]) is None
+
+
+def test_silhouette_finds_the_number_of_separate_groups(spark, tmp_path):
+    sizes = [(hp + i % 5, rpm + i % 7) for hp, rpm in ((60, 4000), (130, 6000), (200, 4000)) for i in range(35)]
+    cars = [
+        (key, "make", "gas", "std", "two", "sedan", "fwd", "four", str(hp), str(rpm), "20", None, None)
+        for key, (hp, rpm) in enumerate(sizes)
+    ]
+    rows = segments.kmeans_silhouette(spark, awkward_tables.write(tmp_path, {"auto_specs": cars})).collect()
+    assert_rows([(row.k, row.is_best) for row in rows], [(k, k == 3) for k in range(2, 9)])
+
+
+def test_category_mix_counts_each_listing_once_per_category(spark, filled_dir):
+    rows = segments.kmeans_category_mix(spark, filled_dir).collect()
+    centres = [centre for _, centre in sorted({row.cluster: row.centre for row in rows}.items())]
+    clusters = brute_force.nearest(brute_force.listings(filled_dir)[2], centres)[0].tolist()
+    expected = []
+    for category in segments.CATEGORIES:
+        sql = f"WITH {inputs_sql.LISTINGS} SELECT {category} FROM listings ORDER BY spec_id"
+        values = [value for (value,) in run_sql(filled_dir, sql).fetchall()]
+        for (cluster, value), n_rows in Counter(zip(clusters, values)).items():
+            share = n_rows / clusters.count(cluster)
+            lift = share * len(values) / values.count(value)
+            expected.append((cluster, category, value, n_rows, share, lift, centres[cluster]))
+    assert_rows(rows, expected)
+
+
 def test_outliers_are_the_farthest_members(spark, filled_dir):
     keys, _, points = brute_force.listings(filled_dir)
     rows = segments.kmeans_outliers(spark, filled_dir).collect()
