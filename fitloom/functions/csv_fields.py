@@ -17,18 +17,15 @@ _ESCAPE = r'\\(["\\])'
 
 
 def split_fields(line: str) -> Column:
-    """The fields of ``line``, still quoted, or null if the line is broken."""
+    """The fields of ``line`` without their quotes and escapes, or null if the line is broken."""
+    fields = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}')"
+    unquoted = f"regexp_replace(substr(f, 2, length(f) - 2), r'{_ESCAPE}', '$1')"
     return F.expr(f"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-             WHEN {line} RLIKE r'{_WHOLE_LINE}' THEN regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}')
+             WHEN {line} RLIKE r'{_WHOLE_LINE}' THEN transform({fields}, f -> if(startswith(f, '"'), {unquoted}, f))
         END""")
 
 
 def field_value(field: str) -> Column:
-    """One element of `split_fields` without its quotes and escapes; null if it is empty."""
-    unquoted = f"regexp_replace(substr({field}, 2, length({field}) - 2), r'{_ESCAPE}', '$1')"
-    return F.expr(f"""
-        CASE WHEN {field} IN ('', '""') THEN NULL
-             WHEN startswith({field}, '"') THEN {unquoted}
-             ELSE {field}
-        END""")
+    """One element of `split_fields`; null if it is empty, whether it was quoted or not."""
+    return F.expr(f"if({field} = '', NULL, {field})")

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to this width a distance is written out term by term and compiled with the rest of its stage.
-# Wider ones would outgrow what the JVM compiles to machine code, and use a loop.
+# Up to this width, arithmetic is written out element by element and compiled with the rest of its stage.
+# Wider vectors would outgrow what the JVM compiles to machine code, and use a loop, which Spark interprets.
 _MAX_UNROLLED_WIDTH = 16
 
 
@@ -30,6 +30,15 @@ def squared_distance(left: str, right: str, width: int) -> Column:
     return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
 
 
+def standardized(vector: Column, means: Sequence[float | None], stds: Sequence[float | None]) -> Column:
+    """Each element of ``vector`` minus its mean, over its deviation; 0 where the deviation is 0."""
+    if len(means) <= _MAX_UNROLLED_WIDTH:
+        scalings = enumerate(zip(means, stds, strict=True))
+        return F.array(*[F.lit(0.0) if std == 0 else (F.get(vector, i) - mean) / std for i, (mean, std) in scalings])
+    mean, std = array_literal(means), array_literal(stds)
+    return F.transform(vector, lambda value, i: F.when(std[i] == 0, 0.0).otherwise((value - mean[i]) / std[i]))
+
+
 def is_complete(vector: str, width: int) -> Column:
     """Whether ``vector`` has exactly ``width`` elements, all of them present and finite."""
     # Spark orders NaN above infinity, so the bound excludes it as well.

@@ -31,8 +31,10 @@ def solve_ridge(n_rows: np.ndarray, scatter: np.ndarray, reg_param: float) -> tu
     """The ridge coefficients of a stack of data sets, for standardised and for unscaled features.
 
     ``scatter[i]`` holds the summed products of deviations over the ``n_rows[i]`` rows of one data set,
-    with the label in the last row and column.
+    with the label in the last row and column. A data set whose sums overflowed gets NaN, and harms no other.
     """
+    is_finite = np.isfinite(scatter).all(axis=(1, 2))
+    scatter = np.where(is_finite[:, None, None], scatter, 0.0)
     covariance = scatter / np.maximum(n_rows - 1, 1)[:, None, None]
     inverse_std = ratio(1.0, np.sqrt(np.diagonal(covariance, axis1=1, axis2=2)[:, :-1]))
     penalty = ratio(reg_param, np.sqrt(scatter[:, -1, -1] / n_rows))
@@ -41,6 +43,7 @@ def solve_ridge(n_rows: np.ndarray, scatter: np.ndarray, reg_param: float) -> tu
     target = covariance[:, :-1, -1] * inverse_std
     solution = np.einsum("gij,gj->gi", np.linalg.pinv(system, hermitian=True), target)
     coefficients = np.where(inverse_std > 0, solution, 0.0)
+    coefficients[~is_finite] = np.nan
     return coefficients, coefficients * inverse_std
 
 

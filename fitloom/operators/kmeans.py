@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import array_literal, array_sql, squared_distance
+from fitloom.operators.ordering import top_per_group
 from fitloom.operators.scaling import Scaler, fit_scaler
-from fitloom.runtime import cached, staged
+from fitloom.runtime import cached, computed_once, staged
 
 DEFAULT_K = 4
 DEFAULT_SEED = 1
@@ -68,10 +69,13 @@ def refine_centres(points: DataFrame, centres: Centres, max_iterations: int = MA
     Each iteration is one aggregation that returns a mean per cluster; a centre without points stays. They
     end early once no centre moves by more than `TOLERANCE`.
     """
-    mean = mean_vector(len(centres[0]))
+    k, width = len(centres), len(centres[0])
+    mean = mean_vector(width)
     with cached(points.select("scaled", "n_rows")) as held:
         for _ in range(max_iterations):
-            means = dict(assign(held, centres).groupBy("cluster").agg(mean).collect())
+            # With the centres as data instead of constants, all iterations share one piece of compiled code.
+            located = computed_once(held, {"centres": array_literal(centres, "array<double>")})
+            means = dict(nearest_centre(located, k, width).groupBy("cluster").agg(mean).collect())
             previous, centres = centres, [means.get(i, centre) for i, centre in enumerate(centres)]
             if max(map(math.dist, previous, centres)) <= TOLERANCE:
                 break
@@ -86,12 +90,15 @@ def assign(rows: DataFrame, centres: Centres) -> DataFrame:
 
 def nearest_centre(rows: DataFrame, k: int, width: int) -> DataFrame:
     """Like `assign`, for rows that carry their own ``centres``, at most ``k``. Ties go to the lower cluster."""
-    distances = F.array(*[squared_distance("scaled", f"get(centres, {i})", width) for i in range(k)])
     nearest = {
         "cluster": F.expr("int(array_position(distances, array_min(distances)) - 1)"),
         "sq_distance": F.array_min("distances"),
     }
-    return rows.withColumn("distances", distances).withColumns(nearest).drop("centres", "distances")
+    return rows.withColumn("distances", _distances(k, width)).withColumns(nearest).drop("centres", "distances")
+
+
+def _distances(k: int, width: int) -> Column:
+    return F.array(*[squared_distance("scaled", f"get(centres, {i})", width) for i in range(k)])
 
 
 def mean_vector(width: int) -> Column:
@@ -116,6 +123,19 @@ def cluster_costs(points: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
+def farthest_members(rows: DataFrame, points: DataFrame, centres: Centres, key: str, n: int) -> DataFrame:
+    """The ``n`` of ``rows`` farthest from each centre, with their ``place``; ties go to the lower ``key``.
+
+    They lie at least as far out as the cluster's ``n`` farthest ``points``, so no other rows need sorting.
+    """
+    outermost = top_per_group(assign(points, centres), ["cluster"], [F.desc("sq_distance")], n).collect()
+    limits = [min((p.sq_distance for p in outermost if p.cluster == i), default=0) for i in range(len(centres))]
+    members = assign(rows, centres).select(key, "cluster", "sq_distance")
+    is_far = F.col("sq_distance") >= F.get(array_literal(limits), F.col("cluster"))
+    candidates = computed_once(members, {"is_far": is_far}).where("is_far").drop("is_far")
+    return top_per_group(candidates, ["cluster"], [F.desc("sq_distance"), F.asc(key)], n)
+
+
 def silhouette(points: DataFrame, centres: Centres) -> float | None:
     """From -1 to 1, how much nearer rows lie to their own cluster than to the next; None without two clusters.
 
@@ -126,18 +146,25 @@ def silhouette(points: DataFrame, centres: Centres) -> float | None:
         return None
     width = len(centres[0])
     members = assign(points, centres)
-    clusters = members.groupBy("cluster").agg(F.sum("n_rows"), mean_vector(width), F.expr("sum(n_rows * sq_distance)"))
-    to_own, to_others = [], []
-    for cluster, n_rows, mean, cost in clusters.collect():
-        variance = max(cost / n_rows - math.dist(mean, centres[cluster]) ** 2, 0.0)
-        distance = squared_distance("scaled", array_sql(mean), width) + variance
-        is_member = F.col("cluster") == cluster
-        # A row is not its own neighbour; alone in its cluster, it has no distance to it and scores 0.
-        to_own.append(F.when(is_member, F.try_divide(distance * n_rows, F.lit(n_rows - 1))))
-        to_others.append(F.when(~is_member, distance))
-    if len(to_own) < 2:
+    summary = [F.sum("n_rows").alias("n_rows"), mean_vector(width), F.expr("sum(n_rows * sq_distance) AS cost")]
+    clusters = members.groupBy("cluster").agg(*summary).collect()
+    if len(clusters) < 2:
         return None
-    distances = members.select("n_rows", F.coalesce(*to_own).alias("own"), F.least(*to_others).alias("next"))
+
+    means = array_literal([each.mean for each in clusters], "array<double>")
+    variances = [each.cost / each.n_rows - math.dist(each.mean, centres[each.cluster]) ** 2 for each in clusters]
+    own = F.array_position(F.lit([each.cluster for each in clusters]), F.col("cluster")).cast("int") - 1
+    n_own = F.get(array_literal([each.n_rows for each in clusters], "bigint"), own)
+    distances = (
+        members.withColumn("centres", means)
+        .withColumn("to", F.zip_with(_distances(len(clusters), width), array_literal(variances), lambda a, b: a + b))
+        .select(
+            "n_rows",
+            # A row is not its own neighbour; alone in its cluster, it has no distance to it and scores 0.
+            F.try_divide(F.get("to", own) * n_own, n_own - 1).alias("own"),
+            F.array_min(F.filter("to", lambda _, i: i != own)).alias("next"),
+        )
+    )
     score = "ifnull(try_divide(next - own, greatest(own, next)), 0)"
     return distances.selectExpr(f"sum(n_rows * {score}) / sum(n_rows)").first()[0]
 

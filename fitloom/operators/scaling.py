@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import array_literal
+from fitloom.functions.vectors import standardized
 
 
 @dataclass(frozen=True)
@@ -22,10 +22,7 @@ class Scaler:
 
     def scale(self, vector: Column) -> Column:
         """``vector`` in standard units. A position that was constant gives 0, whatever its value now."""
-        means, stds = array_literal(self.means), array_literal(self.stds)
-        return F.transform(
-            vector, lambda value, i: F.when(stds[i] == 0, 0.0).otherwise((value - means[i]) / stds[i])
-        )
+        return standardized(vector, self.means, self.stds)
 
     def restore(self, scaled: Sequence[float]) -> list[float]:
         """One standardised vector back in the features' own units."""

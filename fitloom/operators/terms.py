@@ -2,6 +2,9 @@
 
 *Documents* are rows with a ``words`` array. The vocabulary grows with them and a few terms occur in most
 of them, so it is counted with map-side aggregation and joined back through `lookup_join`.
+
+Every document is also counted as holding the *null term*. That row of the counts carries the number of
+documents, which would otherwise cost a second scan of all texts.
 """
 
 from collections.abc import Sequence
@@ -12,9 +15,10 @@ from pyspark.sql import functions as F
 from fitloom.functions.text import inverse_document_frequency
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ordering import top_per_group
-from fitloom.operators.profiling import row_count
 from fitloom.runtime import staged
 
+_HELD_TERMS = "array_append(array_distinct(words), NULL)"
+
 
 def occurrences(documents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per token, as ``term``, with its document's ``keys``."""
@@ -27,25 +31,12 @@ def term_counts(documents: DataFrame) -> DataFrame:
     return occurrences(documents).groupBy("term").agg(F.count("*").alias("term_count"))
 
 
-def term_statistics(documents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``term``: its ``term_count``, and ``doc_freq``, the documents that hold it.
-
-    A document lists its tokens and then its distinct tokens, so that one aggregation yields both counts
-    and no pair of document and term is shuffled.
-    """
-    listed = documents.withColumn("n_tokens", F.size("words")).select(
-        *keys, "n_tokens", F.posexplode(F.concat("words", F.array_distinct("words"))).alias("index", "term")
-    )
-    is_token = F.col("index") < F.col("n_tokens")
-    return listed.groupBy(*keys, "term").agg(
-        F.count_if(is_token).alias("term_count"), F.count_if(~is_token).alias("doc_freq")
-    )
-
-
 def vocabulary(documents: DataFrame) -> DataFrame:
-    """Every ``term`` with its ``term_count``, ``doc_freq`` and ``idf``."""
-    idf = inverse_document_frequency(row_count(documents), F.col("doc_freq"))
-    return term_statistics(documents).withColumn("idf", idf)
+    """Every ``term`` with its ``term_count``, its ``doc_freq`` (the documents that hold it) and its ``idf``."""
+    counts = staged(_term_statistics(documents))
+    (n_docs,) = _of_null_term(counts, "doc_freq")
+    idf = inverse_document_frequency(F.lit(n_docs), F.col("doc_freq"))
+    return counts.where(F.isnotnull("term")).withColumn("idf", idf)
 
 
 def term_frequencies(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,15 +56,17 @@ def term_frequencies(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def tfidf(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`term_frequencies` with the unnormalised weight ``tfidf``."""
-    weights = staged(vocabulary(documents).drop("term_count"))
+    weights = vocabulary(documents).drop("term_count")
     weighted = lookup_join(term_frequencies(documents, keys), weights, "term", uses="doc_freq")
     return weighted.select(*keys, "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
 def top_terms(documents: DataFrame, key: str, n: int) -> DataFrame:
     """Each group's ``n`` terms of highest summed TF-IDF; ties go to the term first in code point order."""
-    in_groups = staged(term_statistics(documents, [key]))
-    idf = inverse_document_frequency(F.lit(documents.count()), F.sum("doc_freq"))
+    counts = staged(_term_statistics(documents, [key]))
+    (n_docs,) = _of_null_term(counts, "doc_freq")
+    in_groups = counts.where(F.isnotnull("term"))
+    idf = inverse_document_frequency(F.lit(n_docs), F.sum("doc_freq"))
     weights = staged(in_groups.groupBy("term").agg(idf.alias("idf"), F.count("*").alias("n_groups")))
     weighted = lookup_join(in_groups, weights, "term", uses="n_groups").select(
         key, "term", "term_count", (F.col("term_count") * F.col("idf")).alias("tfidf")
@@ -87,14 +80,32 @@ def label_correlations(documents: DataFrame) -> DataFrame:
 
     Between two binary columns the coefficient follows from four counts, so absent terms are never listed.
     """
-    is_positive = F.col("label") == 1
-    n_docs, n_positive = map(float, documents.agg(F.count("*"), F.count_if(is_positive)).first())
-    counts = (
-        documents.select("label", F.explode(F.array_distinct("words")).alias("term"))
+    counts = staged(
+        documents.selectExpr("label", f"explode_outer({_HELD_TERMS}) AS term")
         .groupBy("term")
-        .agg(F.count("*").alias("doc_freq"), F.count_if(is_positive).alias("n_positive"))
+        .agg(F.count("*").alias("doc_freq"), F.count_if(F.col("label") == 1).alias("n_positive"))
     )
+    n_docs, n_positive = map(float, _of_null_term(counts, "doc_freq", "n_positive"))
     doc_freq = F.col("doc_freq")
     covariation = F.col("n_positive") * n_docs - doc_freq * n_positive
     variation = doc_freq * (n_docs - doc_freq) * (n_positive * (n_docs - n_positive))
-    return counts.withColumn("correlation", F.try_divide(covariation, F.sqrt(variation)))
+    return counts.where(F.isnotnull("term")).withColumn("correlation", F.try_divide(covariation, F.sqrt(variation)))
+
+
+def _term_statistics(documents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``term_count`` and ``doc_freq`` of each group and ``term``, the null term included.
+
+    A document lists its tokens and then the terms it holds, so that one aggregation yields both counts
+    and no pair of document and term is shuffled.
+    """
+    listed = documents.withColumn("n_tokens", F.size("words")).selectExpr(
+        *keys, "n_tokens", f"posexplode(words || {_HELD_TERMS}) AS (index, term)"
+    )
+    is_token = F.col("index") < F.col("n_tokens")
+    return listed.groupBy(*keys, "term").agg(
+        F.count_if(is_token).alias("term_count"), F.count_if(~is_token).alias("doc_freq")
+    )
+
+
+def _of_null_term(counts: DataFrame, *columns: str) -> list[int]:
+    return [total or 0 for total in counts.where(F.isnull("term")).agg(*map(F.sum, columns)).first()]

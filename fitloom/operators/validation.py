@@ -1,10 +1,8 @@
 """Holding raw rows to their dataset's required fields: type the usable ones, explain the others."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.profiling import row_count
@@ -16,11 +14,6 @@ class InvalidInputError(ValueError):
     """A required value is null or malformed, and the caller asked for strict checking."""
 
 
-def is_usable(dataset: Dataset) -> Column:
-    """Whether a raw row fills all required fields; never null."""
-    return reduce(and_, [field.is_usable() for field in dataset.fields])
-
-
 def clean(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """The usable rows: their key, their typed fields and the raw columns in ``keep``."""
     rows = raw.where(" AND ".join(f"{field.column} IS NOT NULL" for field in dataset.fields))
@@ -30,29 +23,44 @@ def clean(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFra
     return rows.withColumns(texts).select(dataset.key, *[field.name for field in dataset.fields], *keep)
 
 
-def with_faults(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Add ``n_faults`` and the first fault's ``column_name``, ``reason`` and ``raw_value`` to each row.
+def with_typed_fields(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Add the struct ``typed``, which holds the value of each required field, or null for a faulty one."""
+    return computed_once(raw, {"typed": F.struct(*[field.value().alias(field.name) for field in dataset.fields])})
+
+
+def with_faults(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Add ``n_faults`` and the first fault's ``column_name``, ``reason`` and ``raw_value`` to `with_typed_fields`.
 
     The reason is ``'null'`` or ``'malformed'``, and null for a usable row.
     """
     columns = [field.column for field in dataset.fields]
-    first = F.expr("int(array_position(_usable, false) - 1)")
+    first = F.expr("int(array_position(_faulty, true) - 1)")
     faults = {
-        "n_faults": F.expr("size(array_remove(_usable, true))"),
+        "n_faults": F.expr("size(array_remove(_faulty, false))"),
         "column_name": F.get(F.lit(columns), first),
         "raw_value": F.get(F.array(*columns), first),
     }
     return (
-        raw.withColumn("_usable", F.array(*[field.is_usable() for field in dataset.fields]))
+        rows.withColumn("_faulty", F.expr(f"array({', '.join(_fault_tests(dataset))})"))
         .withColumns(faults)
         .withColumn("reason", F.expr("CASE WHEN n_faults > 0 THEN nvl2(raw_value, 'malformed', 'null') END"))
-        .drop("_usable")
+        .drop("_faulty")
     )
 
 
+def checked_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """All raw rows, with the columns that `with_faults` adds."""
+    return with_faults(with_typed_fields(raw, dataset), dataset).drop("typed")
+
+
 def rejected_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The rows that `clean` leaves out, whole, with the columns of `with_faults`."""
-    return with_faults(raw.where(~is_usable(dataset)), dataset)
+    """Those of the `checked_rows` that `clean` leaves out."""
+    faulty = with_typed_fields(raw, dataset).where(" OR ".join(_fault_tests(dataset)))
+    return with_faults(faulty, dataset).drop("typed")
+
+
+def _fault_tests(dataset: Dataset) -> list[str]:
+    return [f"typed.{field.name} IS NULL" for field in dataset.fields]
 
 
 def require_usable(raw: DataFrame, dataset: Dataset) -> None:

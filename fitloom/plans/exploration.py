@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import to_number
 from fitloom.operators import sketches
-from fitloom.operators.profiling import column_profile, correlations, preview, row_count
+from fitloom.operators.profiling import column_profile, correlations, preview
 from fitloom.operators.validation import clean, encoding_report
 from fitloom.plans import inputs
 from fitloom.plans.inputs import FUEL_LABEL, FUEL_MEASURES
+from fitloom.runtime import staged
 from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, TRAINING_INPUTS, TWEETS
 from fitloom.sources.tables import read_table
 
@@ -45,12 +46,14 @@ def author_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Counting distinct ids makes Spark aggregate by account and id first, which spreads a huge account.
     """
     messages = clean(read_table(spark, data_dir, TWEETS), TWEETS, keep=["author_id"])
-    counts = messages.groupBy("author_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("label") == 1).alias("n_positive"),
-        F.count_distinct("tweet_id").alias("n_messages"),
+    counts = staged(
+        messages.groupBy("author_id").agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("label") == 1).alias("n_positive"),
+            F.count_distinct("tweet_id").alias("n_messages"),
+        )
     )
-    return counts.withColumn("row_share", F.col("n_rows") / row_count(messages))
+    return counts.withColumn("row_share", F.col("n_rows") / counts.agg(F.sum("n_rows")).scalar())
 
 
 def mpg_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def input_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_dir or new_folder(spark, "quarantine")
 
     def divide(dataset: Dataset) -> DataFrame:
-        checked = validation.with_faults(read_table(spark, data_dir, dataset), dataset)
+        checked = validation.checked_rows(read_table(spark, data_dir, dataset), dataset)
         table = OutcomeTable(spark, f"{folder}/{dataset.name}", checked.schema)
         table.create(checked)
         return table.rejected().select(

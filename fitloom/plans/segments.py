@@ -78,9 +78,7 @@ def kmeans_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     points, scaler = kmeans.standardized_points(cars, LISTING_FEATURES)
     centres = kmeans.fit_centres(points)
     scaled = cars.select("spec_id", scaler.scale(F.array(*LISTING_FEATURES)).alias("scaled"))
-    members = kmeans.assign(scaled, centres).drop("scaled")
-    farthest_first = [F.desc("sq_distance"), F.asc("spec_id")]
-    outliers = top_per_group(members, ["cluster"], farthest_first, OUTLIERS_PER_CLUSTER)
+    outliers = kmeans.farthest_members(scaled, points, centres, "spec_id", OUTLIERS_PER_CLUSTER)
     centre = kmeans.centre_of(F.col("cluster"), centres)
     return outliers.select("cluster", "place", "spec_id", "sq_distance", centre.alias("centre"))
 

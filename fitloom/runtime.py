@@ -67,9 +67,10 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that are filtered on afterwards.
+    """Like ``withColumns``, for expressions that must not be copied to where they are used.
 
-    Catalyst would copy them into the filter and evaluate them twice. It copies nothing out of a generator.
+    Catalyst would, for one, copy them into a later filter and evaluate them twice. It copies nothing out of
+    a generator.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     others = [name for name in rows.columns if name not in columns]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fitloom.operators.joins import lookup_join
 from fitloom.runtime import staged
 from fitloom.sources.datasets import Dataset
 
@@ -46,9 +47,9 @@ def read_csv_lines(spark: SparkSession, path: str, dataset: Dataset) -> DataFram
 def _in_file_order(records: DataFrame, name: str, per_file: bool) -> DataFrame:
     """Number the records of a file scan from 1, however Spark cuts the files into blocks.
 
-    Each block is numbered where it is read. Only the blocks' sizes, one row per block, meet in a window.
+    Each block is numbered where it is read. Only the blocks' sizes, one row per block, meet in a window,
+    and each record then looks up how far its block is shifted.
     """
-    block = ["_file", "_block_start"]
     located = staged(
         records.select(
             "*",
@@ -57,8 +58,10 @@ def _in_file_order(records: DataFrame, name: str, per_file: bool) -> DataFrame:
             F.monotonically_increasing_id().alias("_position"),
         )
     )
-    sizes = located.groupBy(block).agg(F.count("*").alias("n_records"), F.min("_position").alias("first"))
-    in_order = (Window.partitionBy("_file") if per_file else Window).orderBy(block)
-    n_earlier = F.sum("n_records").over(in_order) - F.col("n_records")
-    shifts = sizes.select(*block, (n_earlier + 1 - F.col("first")).alias("_shift"))
-    return located.join(shifts, block).withColumn(name, F.col("_position") + F.col("_shift"))
+    sizes = located.groupBy("_file", "_block_start").agg(F.count("*").alias("_size"), F.min("_position").alias("first"))
+    in_order = (Window.partitionBy("_file") if per_file else Window).orderBy("_file", "_block_start")
+    n_earlier = F.sum("_size").over(in_order) - F.col("_size")
+    block = F.concat_ws(" ", "_block_start", "_file").alias("_block")
+    shifts = staged(sizes.select(block, "_size", (n_earlier + 1 - F.col("first")).alias("_shift")))
+    shifted = lookup_join(located.select("*", block), shifts, "_block", uses="_size")
+    return shifted.withColumn(name, F.col("_position") + F.col("_shift"))

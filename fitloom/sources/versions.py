@@ -22,12 +22,13 @@ class Versions:
 
     A version is written to a path of its own and then announced by an empty marker file. Nothing is
     renamed or overwritten, so this holds on object stores too. Publishing a number again, as a repeated
-    micro-batch does, supersedes the earlier attempt.
+    micro-batch does, supersedes the earlier attempt. With ``keep``, all but that many versions `retire`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
         self._spark = spark
         self._folder = folder
+        self._keep = keep
         self._markers = f"{folder}/published"
         self._published_here: list[tuple[int, str]] = []
 
@@ -37,6 +38,9 @@ class Versions:
         write(f"{self._folder}/{name}")
         files.write_text(self._spark, f"{self._markers}/{name}", "")
         self._published_here.append((number, name))
+        if self._keep:
+            numbers = sorted({number for number, _ in self._published_here})
+            self.retire(before=numbers[-self._keep :][0])
         return f"{self._folder}/{name}"
 
     def newest_first(self, before: float = math.inf) -> Iterator[Version]:
@@ -67,8 +71,8 @@ class Versions:
 class TableVersions(Versions):
     """Versions that are Parquet tables of one ``schema``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keep: int | None = None):
+        super().__init__(spark, folder, keep)
         self._schema = schema
 
     def store(self, number: int, rows: DataFrame | list[tuple]) -> DataFrame:

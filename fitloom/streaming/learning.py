@@ -23,6 +23,17 @@ from fitloom.sources.tables import read_stream
 from fitloom.sources.versions import TableVersions, Version, Versions
 from fitloom.streaming.job import StreamJob
 
+# A job that runs for months removes all but this many of the models that it has stored.
+MODELS_KEPT = 100
+
+_CENTRES_SCHEMA = "cluster int, centre array<double>, n_rows bigint"
+_SCALER_SCHEMA = "n_rows bigint, means array<double>, stds array<double>"
+_MESSAGES_SCHEMA = "tweet_id bigint, label double, tweet string"
+_RESULTS_SCHEMA = (
+    "batch_id bigint, model_batch_id bigint, n_train bigint, n_test bigint, "
+    "accuracy double, majority_share double, auc double"
+)
+
 
 class RidgeRefit(StreamJob):
     """The fuel model of all tests so far. Their moments are stored with it, so no test is read twice."""
@@ -30,7 +41,7 @@ class RidgeRefit(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         terms = "terms array<struct<term string, coefficient double, mean_value double, std_value double>>"
-        self._models = TableVersions(spark, f"{folder}/models", f"{MOMENTS_SCHEMA}, {terms}")
+        self._models = TableVersions(spark, f"{folder}/models", f"{MOMENTS_SCHEMA}, {terms}", MODELS_KEPT)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return clean(stream, AUTO_MPG).select(*MODEL_COLUMNS).writeStream.foreachBatch(self._refit)
@@ -61,8 +72,8 @@ class SegmentUpdates(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, baseline: DataFrame, k: int = kmeans.DEFAULT_K):
         super().__init__(spark, folder)
         self._k = k
-        self._centres = TableVersions(spark, f"{folder}/centres", "cluster int, centre array<double>, n_rows bigint")
-        scaling = TableVersions(spark, f"{folder}/scaling", "n_rows bigint, means array<double>, stds array<double>")
+        self._centres = TableVersions(spark, f"{folder}/centres", _CENTRES_SCHEMA, MODELS_KEPT)
+        scaling = TableVersions(spark, f"{folder}/scaling", _SCALER_SCHEMA)
         if stored := scaling.read_newest().first():
             self._scaler = Scaler(*stored)
         else:
@@ -109,14 +120,9 @@ class ForestRetraining(StreamJob):
         super().__init__(spark, folder)
         self._setting = setting
         self._window = window
-        self._messages = TableVersions(spark, f"{folder}/messages", "tweet_id bigint, label double, tweet string")
-        self._models = Versions(spark, f"{folder}/models")
-        self._results = TableVersions(
-            spark,
-            f"{folder}/results",
-            "batch_id bigint, model_batch_id bigint, n_train bigint, n_test bigint, accuracy double, "
-            "majority_share double, auc double",
-        )
+        self._messages = TableVersions(spark, f"{folder}/messages", _MESSAGES_SCHEMA, keep=window)
+        self._models = Versions(spark, f"{folder}/models", MODELS_KEPT)
+        self._results = TableVersions(spark, f"{folder}/results", _RESULTS_SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return clean(stream, TWEETS).writeStream.foreachBatch(self._test_then_train)
@@ -127,19 +133,16 @@ class ForestRetraining(StreamJob):
         arrived = self._messages.store(batch_id, messages)
         if current := self._models.latest(before=batch_id):
             self._results.store(batch_id, [(batch_id, *self._test(current, arrived))])
-        recent = with_words(self._training_rows(batch_id))
+        recent = with_words(self._messages.read_newest(self._window, before=batch_id + 1))
         self._models.publish(batch_id, train_forest(recent, self._setting).save)
 
-    def _training_rows(self, batch_id: int) -> DataFrame:
-        return self._messages.read_newest(self._window, before=batch_id + 1)
-
-    def _test(self, model: Version, messages: DataFrame) -> tuple:
-        scored = TextForest.load(model.path).predict(with_words(messages))
+    def _test(self, version: Version, messages: DataFrame) -> tuple:
+        model = TextForest.load(version.path)
+        scored = model.predict(with_words(messages))
         with cached(scored.select("label", "prediction", F.col("probability").alias("score"))) as outcomes:
             hits = metrics.accuracy(outcomes).first()
             auc = metrics.roc_area(outcomes).first().auc
-        n_train = self._training_rows(model.number).count()
-        return model.number, n_train, hits.n_rows, hits.accuracy, hits.majority_share, auc
+        return version.number, model.idf.numDocs, hits.n_rows, hits.accuracy, hits.majority_share, auc
 
     def current_model(self) -> TextForest | None:
         latest = self._models.latest()

@@ -1,5 +1,7 @@
 """Every query with an exact result gives what DuckDB gives for its SQL."""
 
+import re
+
 import pytest
 
 from fitloom.jobs import regress, regress_sql
@@ -20,7 +22,7 @@ from fitloom.plans import (
     text_features_sql,
 )
 from fitloom.streaming import ingest, learning, monitors, results_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 SQL_OF_QUERY = {
     intake.csv_read_tweets: intake_sql.MESSAGE_LINES,
@@ -75,4 +77,6 @@ SQL_OF_QUERY = {
 
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, SQL_OF_QUERY[query])
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, SQL_OF_QUERY[query])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))

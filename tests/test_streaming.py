@@ -178,3 +178,11 @@ def test_versions_of_other_runs_are_never_removed(spark, tmp_path):
     versions.retire(before=2)
     assert [Path(path).exists() for path in (earlier, *own)] == [True, False, True]
     assert [version.number for version in versions.newest_first()] == [2, 0]
+
+
+def test_only_the_newest_versions_are_kept_and_a_repeat_is_not_a_new_one(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path), keep=2)
+    for number in (0, 1, 5, 9, 9):
+        versions.publish(number, lambda path: Path(path).mkdir())
+    assert [version.number for version in versions.newest_first()] == [9, 5]
+    assert {int(path.name[:12]) for path in tmp_path.glob("0*")} == {5, 9}
