@@ -1,7 +1,7 @@
 """All queries by name. A query is a public function that needs nothing but ``(spark, data_dir)``."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -51,6 +51,6 @@ def purpose(query: Query) -> str:
     return inspect.getdoc(query).splitlines()[0]
 
 
-def folder_parameter(query: Query) -> str | None:
-    """The parameter that names where the query keeps its tables, models or checkpoint, if it keeps any."""
-    return next((name for name in inspect.signature(query).parameters if name in ("output_dir", "job_dir")), None)
+def first_parameter(query: Query, names: Sequence[str]) -> str | None:
+    """The first of ``names`` that the query takes as a parameter, if any."""
+    return next((name for name in names if name in inspect.signature(query).parameters), None)

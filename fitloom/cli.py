@@ -15,6 +15,9 @@ from fitloom.operators import forest, kmeans, ridge, tuning
 from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, TWEETS, Dataset
 from fitloom.sources.tables import read_path
 
+# The options of the query command that only some queries take, and the parameters that they fill.
+_QUERY_PARAMETERS = {"folder": ("output_dir", "job_dir"), "strict": ("strict",)}
+
 
 def build_parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False)
@@ -49,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="the folder that holds the input tables")
     query.add_argument("--output", help="a new Parquet table for the result; without it, the first rows are shown")
     query.add_argument("--folder", help="where the query keeps its tables and models; a stream resumes from it")
+    query.add_argument("--strict", action="store_true", help="make input_validate fail on the first fault")
     query.set_defaults(command=_query)
     return parser
 
@@ -83,11 +87,14 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     query = catalog.QUERIES[options.name]
-    folder_parameter = catalog.folder_parameter(query)
-    if options.folder and folder_parameter is None:
-        raise SystemExit(f"{options.name} keeps nothing, so it takes no --folder; use --output to store its result.")
-    folder = {folder_parameter: options.folder} if options.folder else {}
-    result = query(_session(options.name), options.data_dir, **folder)
+    arguments = {}
+    for option, names in _QUERY_PARAMETERS.items():
+        if value := getattr(options, option):
+            parameter = catalog.first_parameter(query, names)
+            if parameter is None:
+                raise SystemExit(f"{options.name} takes no --{option}.")
+            arguments[parameter] = value
+    result = query(_session(options.name), options.data_dir, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import array_literal, array_sql, squared_distance
+from fitloom.functions.vectors import array_literal, squared_distance
 from fitloom.operators.ordering import top_per_group
 from fitloom.operators.scaling import Scaler, fit_scaler
 from fitloom.runtime import cached, computed_once, staged
@@ -22,6 +22,8 @@ DEFAULT_SEED = 1
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 
+_ROWS_TO_START_FROM = 200_000
+
 Centres = list[list[float]]
 
 
@@ -47,13 +49,22 @@ def standardized_points(
 def fit_centres(
     points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED, max_iterations: int = MAX_ITERATIONS
 ) -> Centres:
-    """``k`` centres from MLlib's k-means; fewer only if there are fewer distinct points."""
-    if points.isEmpty():
+    """``k`` centres from MLlib's k-means; fewer only if there are fewer distinct points.
+
+    MLlib's start ignores weights. Where most rows are copies, it would spend centres on rare strays. There
+    it works on a draw of rows instead, and the later half of the iterations visits all points.
+    """
+    n_points, n_rows = points.agg(F.count("*"), F.sum("n_rows")).first()
+    if n_points == 0:
         return []
-    # The block solver, MLlib's default for dense vectors, fails when the start has fewer than k centres.
-    learner = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE, weightCol="n_rows", solver="row")
-    model = learner.fit(points.select(array_to_vector("scaled").alias("features"), "n_rows"))
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    if n_rows <= 2 * n_points:
+        centres = _mllib_centres(points, k, seed, max_iterations)
+    elif n_rows <= _ROWS_TO_START_FROM:
+        centres = _mllib_centres(_drawn_rows(points, 1.0, seed), k, seed, max_iterations)
+    else:
+        n_early = max_iterations // 2
+        start = _mllib_centres(_drawn_rows(points, _ROWS_TO_START_FROM / n_rows, seed), k, seed, n_early)
+        centres = refine_centres(points, start, max_iterations - n_early)
 
     # Among very few points, the random start can pick fewer than k although there are enough.
     n_possible = k if len(centres) == k else points.select("scaled").distinct().limit(k).count()
@@ -63,6 +74,20 @@ def fit_centres(
     return centres
 
 
+def _mllib_centres(points: DataFrame, k: int, seed: int, max_iterations: int) -> Centres:
+    # The block solver, MLlib's default for dense vectors, fails when the start has fewer than k centres.
+    learner = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE, weightCol="n_rows", solver="row")
+    model = learner.fit(points.select(array_to_vector("scaled").alias("features"), "n_rows"))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _drawn_rows(points: DataFrame, share: float, seed: int) -> DataFrame:
+    """About ``share`` of the rows that ``points`` stand for, each as a point of its own."""
+    chance = F.pmod(F.xxhash64("scaled", F.lit(seed)), F.lit(2**32)) / 2**32
+    n_drawn = F.floor(F.col("n_rows") * share + chance).cast("int")
+    return points.select("scaled", F.explode(F.array_repeat(F.lit(1), n_drawn)).alias("n_rows"))
+
+
 def refine_centres(points: DataFrame, centres: Centres, max_iterations: int = MAX_ITERATIONS) -> Centres:
     """Lloyd's iterations from given centres, which MLlib's DataFrame API cannot start from.
 
@@ -71,10 +96,10 @@ def refine_centres(points: DataFrame, centres: Centres, max_iterations: int = MA
     """
     k, width = len(centres), len(centres[0])
     mean = mean_vector(width)
-    with cached(points.select("scaled", "n_rows")) as held:
+    with cached(points):
         for _ in range(max_iterations):
             # With the centres as data instead of constants, all iterations share one piece of compiled code.
-            located = computed_once(held, {"centres": array_literal(centres, "array<double>")})
+            located = computed_once(points, {"centres": array_literal(centres, "array<double>")})
             means = dict(nearest_centre(located, k, width).groupBy("cluster").agg(mean).collect())
             previous, centres = centres, [means.get(i, centre) for i, centre in enumerate(centres)]
             if max(map(math.dist, previous, centres)) <= TOLERANCE:

@@ -8,12 +8,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import array_literal
+from fitloom.functions.vectors import array_literal, array_sql
+from fitloom.operators.summaries import Summary, quantile_summary, summarize
 from fitloom.runtime import staged
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 _SLICES_PER_PARTITION = 4
+# The largest quantile sketch cannot tell finer slices apart.
+_MAX_SLICES = 20_000
 
 
 def with_row_ids(rows: DataFrame, order_by: Sequence[str] = (), name: str = "row_id") -> DataFrame:
@@ -78,7 +81,10 @@ def descending_sums(rows: DataFrame, keys: Sequence[str], value: str, amounts: S
 
 
 def _slicer(rows: DataFrame, value: str) -> Bucketizer:
-    n_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.approxQuantile(value, [i / n_slices for i in range(1, n_slices)], 0.5 / n_slices)
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol=value, outputCol="_slice")
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = min(_SLICES_PER_PARTITION * n_partitions, _MAX_SLICES)
+    summaries = {"n_values": Summary(F.count(value), F.sum), "sketch": quantile_summary(value, max(3 * n_slices, 200))}
+    ranks = F.expr(array_sql([i / n_slices for i in range(1, n_slices)]))
+    quantiles = F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", ranks))
+    (cuts,) = summarize(rows, [], summaries).select(quantiles).first()
+    return Bucketizer(splits=[-math.inf, *sorted(set(cuts or [0.0])), math.inf], inputCol=value, outputCol="_slice")

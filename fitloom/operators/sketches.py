@@ -1,43 +1,26 @@
 """Estimates from mergeable summaries of fixed size: one scan, and only the summaries are shuffled."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import array_sql
+from fitloom.operators.summaries import Summary, quantile_summary, summarize
 from fitloom.operators.terms import occurrences
 
-# The summaries of a million input partitions are merged by this many tasks first, and only then by one.
-_MERGE_TASKS = 512
-
 # 2**14 registers give a standard error of 0.8 % on distinct counts.
 _HLL_PRECISION = 14
 # These sizes keep rank errors below 0.0002 and 0.0007, with 99 % confidence.
 _KLL_SIZE_QUANTILES = 16_384
 _KLL_SIZE_SCORES = 4_096
 
-Summary = tuple[Column, Callable[[str], Column]]
-
-
-def _summarize(rows: DataFrame, keys: Sequence[str], summaries: Mapping[str, Summary]) -> DataFrame:
-    """Aggregate in two levels. Each summary is given by the aggregates that build and that merge it."""
-    built = (
-        rows.withColumn("_shard", F.spark_partition_id() % _MERGE_TASKS)
-        .groupBy(*keys, "_shard")
-        .agg(*[build.alias(name) for name, (build, _) in summaries.items()])
-    )
-    return built.groupBy(*keys).agg(*[merge(name).alias(name) for name, (_, merge) in summaries.items()])
-
 
 def quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """An ``estimate`` of each percentile ``pct`` of each ``feature``: one of its values, near that rank."""
-    summaries = {
-        column: (F.kll_sketch_agg_double(column, _KLL_SIZE_QUANTILES), F.kll_merge_agg_double)
-        for column in columns
-    }
-    sketches = _summarize(rows, [], {"n_rows": (F.count("*"), F.sum), **summaries}).where("n_rows > 0")
+    summaries = {column: quantile_summary(column, _KLL_SIZE_QUANTILES) for column in columns}
+    sketches = summarize(rows, [], {"n_rows": Summary(F.count("*"), F.sum), **summaries}).where("n_rows > 0")
     estimates = F.kll_sketch_get_quantile_double("sketch", F.expr(array_sql([percent / 100 for percent in percents])))
     return (
         sketches.unpivot("n_rows", list(columns), "feature", "sketch")
@@ -56,8 +39,8 @@ def roc_area(rows: DataFrame, keys: Sequence[str] = (), n_bins: int = 1000) -> D
     per_class = n_bins // 2
     summaries = {}
     for name, in_class in (("positive", F.col("label") == 1), ("negative", F.col("label") == 0)):
-        sketch = F.kll_sketch_agg_double(F.when(in_class, F.col("score")), _KLL_SIZE_SCORES)
-        summaries |= {f"n_{name}": (F.count_if(in_class), F.sum), name: (sketch, F.kll_merge_agg_double)}
+        summaries[f"n_{name}"] = Summary(F.count_if(in_class), F.sum)
+        summaries[name] = quantile_summary(F.when(in_class, F.col("score")), _KLL_SIZE_SCORES)
 
     middles = F.expr(array_sql([(i + 0.5) / per_class for i in range(per_class)]))
     has_both = (F.col("n_positive") > 0) & (F.col("n_negative") > 0)
@@ -66,7 +49,7 @@ def roc_area(rows: DataFrame, keys: Sequence[str] = (), n_bins: int = 1000) -> D
         for name in ("positive", "negative")
     }
     wins = (_bins_above("positive", "negative") + per_class**2 - _bins_above("negative", "positive")) / 2
-    binned = _summarize(rows, keys, summaries).withColumns(bins)
+    binned = summarize(rows, keys, summaries).withColumns(bins)
     return binned.select(*keys, "n_positive", "n_negative", (wins / per_class**2).alias("auc"))
 
 
@@ -84,14 +67,14 @@ def frequent_terms(documents: DataFrame, keys: Sequence[str], min_share: float)
     """
     n_candidates, n_tracked = math.ceil(2 / min_share), math.ceil(12 / min_share)
     summaries = {
-        "n_tokens": (F.count("*"), F.sum),
-        "sketch": (
+        "n_tokens": Summary(F.count("*"), F.sum),
+        "sketch": Summary(
             F.expr(f"approx_top_k_accumulate(term, {n_tracked})"),
             lambda sketch: F.expr(f"approx_top_k_combine({sketch}, {n_tracked})"),
         ),
     }
     return (
-        _summarize(occurrences(documents, keys), keys, summaries)
+        summarize(occurrences(documents, keys), keys, summaries)
         .selectExpr(*keys, f"inline(approx_top_k_estimate(sketch, {n_candidates}))", "n_tokens")
         .toDF(*keys, "term", "term_count", "n_tokens")
         .where(F.col("term_count") >= F.col("n_tokens") * (0.75 * min_share))
@@ -104,12 +87,12 @@ def vocabulary_growth(documents: DataFrame, date: str) -> DataFrame:
     # The sketch ignores empty strings, so it is given hashes: the empty token counts too.
     term_hash = F.when(F.isnotnull("term"), F.xxhash64("term"))
     summaries = {
-        "n_rows": (F.count_if(F.ifnull("index", F.lit(0)) == 0), F.sum),
-        "sketch": (F.hll_sketch_agg(term_hash, _HLL_PRECISION), F.hll_union_agg),
+        "n_rows": Summary(F.count_if(F.ifnull("index", F.lit(0)) == 0), F.sum),
+        "sketch": Summary(F.hll_sketch_agg(term_hash, _HLL_PRECISION), F.hll_union_agg),
     }
     # The window sees one sketch per calendar day, however many documents there are.
     so_far = Window.orderBy(F.asc_nulls_first(date)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _summarize(tokens, [date], summaries).select(
+    return summarize(tokens, [date], summaries).select(
         date,
         "n_rows",
         F.hll_sketch_estimate("sketch").alias("day_terms"),

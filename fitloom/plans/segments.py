@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators import grouped_kmeans, kmeans
-from fitloom.operators.ordering import top_per_group
 from fitloom.plans.inputs import LISTING_FEATURES, listings
 from fitloom.plans.preparation import wide_vectors_standardize
 from fitloom.runtime import cached, concurrently, small_table

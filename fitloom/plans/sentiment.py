@@ -8,7 +8,7 @@ from fitloom.operators import hashing, metrics, terms
 from fitloom.operators.forest import DEFAULT_SETTING, ForestSetting, TextForest, train_forest
 from fitloom.operators.forest_nodes import node_table
 from fitloom.operators.ridge import score_sparse_ridge
-from fitloom.operators.tuning import grid_search, score_within_forest, setting_grid
+from fitloom.operators.tuning import grid_search, score_within_forest, setting_grid, tuned_forest
 from fitloom.plans.inputs import N_FOLDS, labelled_documents, side, with_words
 from fitloom.runtime import new_folder, small_table, staged, write_table
 from fitloom.sources.datasets import TWEET_FEED
@@ -48,9 +48,8 @@ def sentiment_forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sentiment_best_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned forest as a table of nodes, complete enough to audit it or to score texts elsewhere."""
-    training = side(labelled_documents(spark, data_dir), TRAIN)
-    best = grid_search(training, N_FOLDS).best
-    return node_table(spark, train_forest(training, best)).select(*best.to_columns(), "*")
+    model, search = tuned_forest(side(labelled_documents(spark, data_dir), TRAIN), N_FOLDS)
+    return node_table(spark, model).select(*search.best.to_columns(), "*")
 
 
 def sentiment_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,9 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
 
 
 def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    for name, rows in tables.items():
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    """Fill ``folder`` with all inputs; those that are not given are empty."""
+    for name in DATASETS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -132,6 +132,11 @@ def messages(data_dir: str) -> list[tuple[int, float, str]]:
     return run_sql(data_dir, preparation_sql.CLEAN_MESSAGES).fetchall()
 
 
+def held_out_messages(data_dir: str) -> list[tuple[int, float, str]]:
+    """Those of the `messages` that are on the test side."""
+    return [message for message in messages(data_dir) if percentile(message[0]) >= 70]
+
+
 def listings(data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ascending ids of the usable listings, with their unscaled and their scaled vectors."""
     rows = sorted(run_sql(data_dir, preparation_sql.SCALED_LISTINGS).fetchall())

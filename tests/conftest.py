@@ -38,7 +38,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return awkward_tables.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables.DATASETS, []))
+    return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])

@@ -3,6 +3,7 @@
 import pytest
 
 from fitloom import catalog, cli
+from fitloom.operators.validation import InvalidInputError
 from fitloom.plans import monitoring_sql
 from fitloom.streaming import results_sql
 from tests.support import assert_matches_sql
@@ -32,3 +33,8 @@ def test_a_stream_resumes_from_its_folder(spark, awkward_dir, tmp_path):
 def test_a_folder_is_refused_by_a_query_that_keeps_nothing(tmp_path):
     with pytest.raises(SystemExit, match="takes no --folder"):
         cli.main(["query", "score_accuracy", str(tmp_path), "--folder", str(tmp_path)])
+
+
+def test_validation_can_be_strict(spark, awkward_dir):
+    with pytest.raises(InvalidInputError, match=r"tweets\.(sentiment|tweet) is null"):
+        cli.main(["query", "input_validate", awkward_dir, "--strict"])

@@ -114,28 +114,28 @@ def test_grid_search_ranks_all_twelve_settings(spark, sample_dir):
     for row in rows:
         assert row.n_train == n_train
         assert row.mean_auc == pytest.approx((row.auc_fold0 + row.auc_fold1) / 2)
-        assert (0.78 if row.num_features == 1000 else 0.52) <= row.mean_auc <= (0.78 if row.num_features == 10 else 0.97)
+        lowest, highest = {10: (0.52, 0.78), 100: (0.52, 0.97), 1000: (0.78, 0.97)}[row.num_features]
+        assert lowest <= row.mean_auc <= highest
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.mean_auc)]
 
 
 def test_larger_forests_rank_held_out_texts_better(spark, sample_dir):
     rows = sorted(sentiment.sentiment_forest_size_curve(spark, sample_dir).collect())
-    labels = Counter(label for key, label, _ in brute_force.messages(sample_dir) if brute_force.percentile(key) >= 70)
+    labels = Counter(label for _, label, _ in brute_force.held_out_messages(sample_dir))
     assert [row[:5] for row in rows] == [(*size, labels[1], labels[0]) for size in sentiment.FOREST_SIZES]
     assert 0.5 < rows[0].auc < 0.8 <= rows[-1].auc
 
 
 def test_exported_best_forest_scores_held_out_texts_well(spark, sample_dir):
     nodes = sentiment.sentiment_best_model_trees(spark, sample_dir).collect()
-    held_out = [(label, text) for key, label, text in brute_force.messages(sample_dir) if brute_force.percentile(key) >= 70]
-    labels, texts = zip(*held_out)
+    _, labels, texts = zip(*brute_force.held_out_messages(sample_dir))
     scores = score_by_hand(nodes, texts, nodes[0].num_features, nodes[0].num_trees)
     assert brute_force.roc_area(labels, scores) >= 0.8
 
 
 def test_untuned_forest_gets_most_of_each_label_right(spark, sample_dir):
     negative, positive = sorted(sentiment.sentiment_forest_untuned(spark, sample_dir).collect())
-    labels = Counter(label for key, label, _ in brute_force.messages(sample_dir) if brute_force.percentile(key) >= 70)
+    labels = Counter(label for _, label, _ in brute_force.held_out_messages(sample_dir))
     assert (negative.n_rows, positive.n_rows) == (labels[0], labels[1])
     assert negative.n_predicted_0 > negative.n_predicted_1
     assert positive.n_predicted_1 > positive.n_predicted_0

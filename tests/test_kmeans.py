@@ -59,6 +59,16 @@ def test_up_to_k_distinct_points_each_become_a_centre(spark, values):
         assert_rows(kmeans.fit_centres(points, k=4, seed=seed), [[value] for value in values])
 
 
+@pytest.mark.parametrize("copies", [4000, 10**9])
+def test_rare_strays_do_not_take_centres_from_common_vectors(spark, copies):
+    common = [([10.0 * group + i / 100], copies) for group in range(4) for i in range(10)]
+    strays = [([50 + i / 100], 1) for i in range(400)]
+    centres = kmeans.fit_centres(small_table(spark, common + strays, POINTS), k=4)
+    values, weights = map(np.array, zip(*common, *strays))
+    groups = np.minimum(values[:, 0] // 10, 3)
+    assert_rows(centres, [[np.average(values[groups == i, 0], weights=weights[groups == i])] for i in range(4)])
+
+
 def test_summary_describes_its_own_centres(spark, filled_dir):
     _, unscaled, points = brute_force.listings(filled_dir)
     rows = sorted(segments.kmeans_cluster_summary(spark, filled_dir).collect())
@@ -78,6 +88,14 @@ def test_every_k_is_fitted_well(spark, sample_dir):
         assert sum(row.wssse for row in clusters) <= max_share * (points**2).sum()
 
 
+def test_every_k_accounts_for_all_of_the_awkward_listings(spark, awkward_dir):
+    _, _, points = brute_force.listings(awkward_dir)
+    rows = sorted(segments.kmeans_choose_k(spark, awkward_dir).collect())
+    assert Counter(row.k for row in rows) == {k: k for k in MAX_COST_SHARES}
+    centres = {k: [row.centre for row in rows if row.k == k] for k in MAX_COST_SHARES}
+    assert_rows(rows, [(k, *cluster) for k in centres for cluster in brute_force.cluster_costs(points, centres[k])])
+
+
 def test_silhouette_of_counted_points_equals_that_of_mllib_on_their_rows(spark):
     counted = [([0.0, 1.0], 40), ([1.0, 1.5], 2), ([2.5, 0.0], 1), ([4.0, 0.5], 7), ([5.0, 1.0], 3), ([40.0, 9.0], 1)]
     centres = [[0.0, 0.0], [4.0, 0.0], [-50.0, 0.0], [30.0, 0.0]]
