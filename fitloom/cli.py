@@ -12,7 +12,7 @@ from fitloom.jobs.cluster import cluster_listings
 from fitloom.jobs.regress import regress_fuel_tests
 from fitloom.jobs.run import JobRun
 from fitloom.operators import forest, kmeans, ridge, tuning
-from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, TWEETS, Dataset
+from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, DEFAULT_HORSEPOWER, TWEETS, Dataset
 from fitloom.sources.tables import read_path
 
 # The options of the query command that only some queries take, and the parameters that they fill.
@@ -34,6 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
         option = f"--{name.replace('_', '-')}"
         classify.add_argument(option, type=int, nargs="+", default=values, metavar="N", help="default: %(default)s")
     classify.add_argument("--seed", type=int, default=forest.DEFAULT_SEED)
+    classify.add_argument("--positive-label", help="the one sentiment that is positive; default: all that contain 1")
     classify.set_defaults(command=_classify)
 
     cluster = commands.add_parser("cluster", parents=[job], help="divide car listings into segments")
@@ -43,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     regress = commands.add_parser("regress", parents=[job], help="model miles per gallon from fuel tests")
     regress.add_argument("--reg-param", type=float, default=ridge.DEFAULT_REG_PARAM, help="the ridge penalty")
+    regress.add_argument("--unknown-horsepower", type=float, default=DEFAULT_HORSEPOWER, help="the value of a '?'")
     regress.set_defaults(command=_regress)
 
     commands.add_parser("list", help="name and describe every query").set_defaults(command=_list)
@@ -66,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _classify(options: argparse.Namespace) -> None:
     grid = tuning.setting_grid(options.num_features, options.num_trees, options.max_depth)
-    classify_messages(*_start_job(options, TWEETS), grid, options.seed)
+    classify_messages(*_start_job(options, TWEETS), grid, options.seed, options.positive_label)
 
 
 def _cluster(options: argparse.Namespace) -> None:
@@ -74,7 +76,7 @@ def _cluster(options: argparse.Namespace) -> None:
 
 
 def _regress(options: argparse.Namespace) -> None:
-    regress_fuel_tests(*_start_job(options, AUTO_MPG), options.reg_param)
+    regress_fuel_tests(*_start_job(options, AUTO_MPG), options.reg_param, options.unknown_horsepower)
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -9,6 +9,11 @@ def contains_flag(text: str, needle: str) -> Column:
     return F.expr(text).contains(needle).cast("double")
 
 
+def equals_flag(text: str, value: str) -> Column:
+    """1.0 for exactly ``value``, else 0.0."""
+    return (F.expr(text) == value).cast("double")
+
+
 def binary_code(text: str, first: str) -> Column:
     """1.0 for exactly ``first`` and 2.0 for every other value; case and blanks matter."""
     return F.when(F.isnotnull(F.expr(text)), F.when(F.expr(text) == first, 1.0).otherwise(2.0))

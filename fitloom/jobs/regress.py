@@ -9,16 +9,19 @@ from fitloom.operators.ridge import DEFAULT_REG_PARAM
 from fitloom.plans import fuel
 from fitloom.plans.inputs import FUEL_FEATURES, FUEL_LABEL, FUEL_MEASURES, FUEL_TRAIN_PERCENT, with_split
 from fitloom.runtime import new_folder
-from fitloom.sources.datasets import AUTO_MPG
+from fitloom.sources.datasets import AUTO_MPG, DEFAULT_HORSEPOWER
 from fitloom.sources.tables import read_table
 
 
-def regress_fuel_tests(run: JobRun, raw: DataFrame, reg_param: float = DEFAULT_REG_PARAM) -> DataFrame:
+def regress_fuel_tests(
+    run: JobRun, raw: DataFrame, reg_param: float = DEFAULT_REG_PARAM, unknown_horsepower: float = DEFAULT_HORSEPOWER
+) -> DataFrame:
     """Fit the fuel model on the training side and return the test side's predictions.
 
     One scan gathers the moments of both sides. Correlations, scaling, fit and R2 all follow from them.
     """
-    tests = with_split(run.admit(raw, AUTO_MPG), AUTO_MPG.key, FUEL_TRAIN_PERCENT)
+    dataset = AUTO_MPG.with_field("horsepower", fill=unknown_horsepower)
+    tests = with_split(run.admit(raw, dataset), AUTO_MPG.key, FUEL_TRAIN_PERCENT)
     sides = moments_by_part(tests, "split_name", FUEL_MEASURES)
     overall = merged(sides.values())
     correlations = [

@@ -64,7 +64,7 @@ def mpg_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mpg_correlations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same correlations within each model year, showing whether they hold over time."""
+    """The correlations with miles per gallon within each model year, showing whether they hold over time."""
     pairs = [(FUEL_LABEL, measure) for measure in FUEL_MEASURES if measure not in (FUEL_LABEL, "modelyear")]
     table = correlations(inputs.fuel_tests(spark, data_dir), pairs, keys=["modelyear"])
     return table.drop("feature_a").withColumnRenamed("feature_b", "feature")

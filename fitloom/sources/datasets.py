@@ -1,7 +1,7 @@
 """The declared inputs: how each is stored, which of its columns are required, and how they are typed."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column
@@ -77,6 +77,12 @@ class Dataset:
             raise ValueError(f"{self.name} is not delivered as CSV")
         return list(self.csv_header.values())
 
+    def with_field(self, column: str, **changes: object) -> "Dataset":
+        """The same input with other rules for one required ``column``, such as another ``fill`` or ``encode``."""
+        fields = {field.column: field for field in self.fields}
+        fields[column] = replace(fields[column], **changes)
+        return replace(self, fields=tuple(fields.values()))
+
 
 # The headers of the three CSV deliveries, in the order of their fields.
 _TWEETS_HEADER = {"TWEET_ID": "raw_id", "SENTIMENT": "sentiment", "TWEET": "tweet"}

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from fitloom.functions.text import inverse_document_frequency, non_empty, tokenize
 from fitloom.operators import hashing, metrics
 from fitloom.operators.forest import DEFAULT_SETTING
+from fitloom.operators.joins import lookup_join
 from fitloom.operators.terms import occurrences
 from fitloom.plans.inputs import labelled_documents, with_verdicts
-from fitloom.runtime import new_folder
+from fitloom.runtime import cached, new_folder
 from fitloom.sources.datasets import SCORE_LOG, TWEET_FEED
 from fitloom.sources.tables import read_stream
 from fitloom.sources.versions import Versions
@@ -99,9 +100,12 @@ class UnseenTerms(StreamJob):
         counted = tokens.groupBy("hour_start", "term").agg(
             F.count_if(F.ifnull("index", F.lit(0)) == 0).alias("n_rows"), F.count("term").alias("n_tokens")
         )
-        marked = counted.join(self._vocabulary.withColumn("is_known", F.lit(True)), "term", "left")
-        n_unseen = F.when(F.col("is_known"), 0).otherwise(F.col("n_tokens"))
-        self._hours.upsert(marked.select("hour_start", "n_rows", "n_tokens", n_unseen.alias("n_unseen")), batch_id)
+        with cached(counted):
+            # The batch's terms go to the vocabulary, which is far larger and is then only read, not shuffled.
+            arrived = counted.select("term", F.lit(1).alias("matches")).distinct()
+            known = lookup_join(self._vocabulary, arrived, "term", uses="matches")
+            marked = counted.join(known, "term", "left").withColumn("n_unseen", F.expr("nvl2(matches, 0, n_tokens)"))
+            self._hours.upsert(marked.select("hour_start", "n_rows", "n_tokens", "n_unseen"), batch_id)
 
     def result(self) -> DataFrame:
         return self._hours.read().withColumn("unseen_share", F.try_divide("n_unseen", "n_tokens"))

@@ -5,7 +5,7 @@ from pyspark.ml.feature import Tokenizer
 from pyspark.sql import functions as F
 
 from fitloom.functions.csv_fields import field_value, split_fields
-from fitloom.functions.encoding import binary_code, contains_flag, predicted_label
+from fitloom.functions.encoding import binary_code, contains_flag, equals_flag, predicted_label
 from fitloom.functions.numbers import is_number, to_number
 from fitloom.functions.splits import fold_number, split_name
 from fitloom.functions.text import tokenize
@@ -36,6 +36,11 @@ def test_flag_looks_for_a_substring(spark):
     assert evaluate(spark, contains_flag("x", "1"), flags) == list(flags.values())
 
 
+def test_flag_can_ask_for_the_whole_text(spark):
+    flags = {"1": 1, "10": 0, "-1": 0, " 1": 0, "": 0, None: None}
+    assert evaluate(spark, equals_flag("x", "1"), flags) == list(flags.values())
+
+
 def test_binary_code_needs_an_exact_match(spark):
     codes = {"two": 1, "four": 2, "Two": 2, "two ": 2, "?": 2, "": 2, None: None}
     assert evaluate(spark, binary_code("x", "two"), codes) == list(codes.values())

@@ -14,7 +14,7 @@ from fitloom.jobs.regress import mpg_regression_job
 from fitloom.operators.validation import InvalidInputError
 from fitloom.plans import exploration_sql, fuel_sql
 from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, TWEETS
-from tests import brute_force
+from tests import awkward_tables, brute_force
 from tests.support import assert_rows, run_sql
 
 
@@ -117,6 +117,22 @@ def test_command_line_runs_on_csv_files(spark, awkward_dir, tmp_path, arguments,
     assert not spark.read.parquet(str(tmp_path / "out" / "predictions")).isEmpty()
 
 
+def test_grid_and_positive_label_can_be_chosen(spark, awkward_dir, tmp_path):
+    options = "--format parquet --num-features 20 --num-trees 3 5 --max-depth 2 --positive-label 1".split()
+    cli.main(["classify", f"{awkward_dir}/tweets.parquet", str(tmp_path), *options])
+    assert [setting[:3] for setting in values(read_report(tmp_path)["grid_search"])] == [(20, 3, 2), (20, 5, 2)]
+    sql = "SELECT tweet_id, (sentiment = '1')::DOUBLE FROM tweets WHERE sentiment IS NOT NULL AND tweet IS NOT NULL"
+    held_out = [row for row in run_sql(awkward_dir, sql).fetchall() if brute_force.percentile(row[0]) >= 70]
+    assert_rows(spark.read.parquet(str(tmp_path / "predictions")).select("tweet_id", "label"), held_out)
+
+
+def test_unknown_horsepower_can_be_chosen(spark, tmp_path):
+    data_dir = awkward_tables.write(tmp_path, {"auto_mpg": [(1, "20", "4", "100", "?", "2000", "15", "70", "car")]})
+    options = "--format parquet --unknown-horsepower 0".split()
+    cli.main(["regress", f"{data_dir}/auto_mpg.parquet", str(tmp_path / "out"), *options])
+    assert [row["hp"] for row in read_report(tmp_path / "out")["clean_preview"]] == [0]
+
+
 def test_a_strict_run_stops_before_writing(spark, awkward_dir, tmp_path):
     with pytest.raises(InvalidInputError):
         cli.main(["regress", "--strict", "--format", "parquet", f"{awkward_dir}/auto_mpg.parquet", str(tmp_path)])
