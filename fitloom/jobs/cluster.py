@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.jobs.run import JobRun
-from fitloom.operators import kmeans
+from fitloom.operators import cluster_reports, kmeans
 from fitloom.operators.ordering import with_row_ids
 from fitloom.plans.inputs import LISTING_FEATURES
 from fitloom.runtime import new_folder
@@ -28,7 +28,7 @@ def cluster_listings(
     run.preview("scaled_preview", scaled)
 
     centres = kmeans.fit_centres(points, k, seed)
-    clusters = [row.asDict() for row in sorted(kmeans.cluster_costs(points, centres).collect())]
+    clusters = [row.asDict() for row in sorted(cluster_reports.cluster_costs(points, centres).collect())]
     run.report("clusters", clusters)
     run.report("cost", [{"wssse": sum(cluster["wssse"] for cluster in clusters)}])
 

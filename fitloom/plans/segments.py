@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators import grouped_kmeans, kmeans
+from fitloom.operators import cluster_reports, grouped_kmeans, kmeans
 from fitloom.plans.inputs import LISTING_FEATURES, listings
 from fitloom.plans.preparation import wide_vectors_standardize
 from fitloom.runtime import cached, concurrently, small_table
@@ -20,7 +20,7 @@ DIAGONAL_START = [[coordinate] * len(LISTING_FEATURES) for coordinate in (-1.5,
 
 def grouping_wssse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering cost of the existing categories, as a yardstick for learned segments."""
-    return kmeans.grouping_costs(listings(spark, data_dir, keep=CATEGORIES), LISTING_FEATURES, CATEGORIES)
+    return cluster_reports.grouping_costs(listings(spark, data_dir, keep=CATEGORIES), LISTING_FEATURES, CATEGORIES)
 
 
 def kmeans_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +29,13 @@ def kmeans_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     centres = kmeans.fit_centres(points)
     unscaled = kmeans.centre_of(F.col("cluster"), [scaler.restore(centre) for centre in centres])
     coordinates = [unscaled[i].alias(name) for i, name in enumerate(LISTING_FEATURES)]
-    return kmeans.cluster_costs(points, centres).select("cluster", "n_rows", "wssse", *coordinates)
+    return cluster_reports.cluster_costs(points, centres).select("cluster", "n_rows", "wssse", *coordinates)
 
 
 def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments refined from fixed centres, which come out the same on any cluster layout."""
     points, _ = kmeans.standardized_points(listings(spark, data_dir), LISTING_FEATURES)
-    return kmeans.cluster_costs(points, kmeans.refine_centres(points, DIAGONAL_START))
+    return cluster_reports.cluster_costs(points, kmeans.refine_centres(points, DIAGONAL_START))
 
 
 def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     points, _ = kmeans.standardized_points(listings(spark, data_dir), LISTING_FEATURES)
 
     def segments_for(k: int) -> DataFrame:
-        return kmeans.cluster_costs(points, kmeans.fit_centres(points, k)).select(F.lit(k).alias("k"), "*")
+        return cluster_reports.cluster_costs(points, kmeans.fit_centres(points, k)).select(F.lit(k).alias("k"), "*")
 
     with cached(points):
         return reduce(DataFrame.union, concurrently(spark, segments_for, CANDIDATE_KS))
@@ -52,8 +52,12 @@ def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well separated the segments are for every k from 2 to 8. Cost always falls with k; this has a best."""
     points, _ = kmeans.standardized_points(listings(spark, data_dir), LISTING_FEATURES)
+
+    def silhouette_for(k: int) -> float | None:
+        return cluster_reports.silhouette(points, kmeans.fit_centres(points, k))
+
     with cached(points):
-        scores = concurrently(spark, lambda k: kmeans.silhouette(points, kmeans.fit_centres(points, k)), CANDIDATE_KS)
+        scores = concurrently(spark, silhouette_for, CANDIDATE_KS)
     by_k = {k: score for k, score in zip(CANDIDATE_KS, scores) if score is not None}
     best = max(by_k, key=by_k.get, default=None)
     rows = [(k, score, k == best) for k, score in by_k.items()]
@@ -65,9 +69,9 @@ def kmeans_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     cars = listings(spark, data_dir, keep=CATEGORIES)
     points, scaler = kmeans.standardized_points(cars, LISTING_FEATURES)
     centres = kmeans.fit_centres(points)
-    sizes = [cluster.n_rows for cluster in sorted(kmeans.cluster_costs(points, centres).collect())]
+    sizes = [cluster.n_rows for cluster in sorted(cluster_reports.cluster_costs(points, centres).collect())]
     members = kmeans.assign(cars.withColumn("scaled", scaler.scale(F.array(*LISTING_FEATURES))), centres)
-    mix = kmeans.category_mix(members, sizes, CATEGORIES)
+    mix = cluster_reports.category_mix(members, sizes, CATEGORIES)
     return mix.withColumn("centre", kmeans.centre_of(F.col("cluster"), centres))
 
 
@@ -77,7 +81,7 @@ def kmeans_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     points, scaler = kmeans.standardized_points(cars, LISTING_FEATURES)
     centres = kmeans.fit_centres(points)
     scaled = cars.select("spec_id", scaler.scale(F.array(*LISTING_FEATURES)).alias("scaled"))
-    outliers = kmeans.farthest_members(scaled, points, centres, "spec_id", OUTLIERS_PER_CLUSTER)
+    outliers = cluster_reports.farthest_members(scaled, points, centres, "spec_id", OUTLIERS_PER_CLUSTER)
     centre = kmeans.centre_of(F.col("cluster"), centres)
     return outliers.select("cluster", "place", "spec_id", "sq_distance", centre.alias("centre"))
 

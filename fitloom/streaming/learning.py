@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fitloom.operators import kmeans, metrics
+from fitloom.operators import cluster_reports, kmeans, metrics
 from fitloom.operators.forest import DEFAULT_SETTING, ForestSetting, TextForest, train_forest
 from fitloom.operators.moments import MOMENTS_SCHEMA, Moments, total_moments
 from fitloom.operators.scaling import Scaler, fit_scaler
@@ -93,7 +93,7 @@ class SegmentUpdates(StreamJob):
                 centres = kmeans.refine_centres(points, [row.centre for row in earlier])
             else:
                 centres = kmeans.fit_centres(points, self._k)
-            self._centres.store(batch_id, kmeans.cluster_costs(points, centres).drop("wssse"))
+            self._centres.store(batch_id, cluster_reports.cluster_costs(points, centres).drop("wssse"))
 
     def _points(self, cars: DataFrame) -> DataFrame:
         vectors = kmeans.distinct_vectors(cars, LISTING_FEATURES)
@@ -106,7 +106,7 @@ class SegmentUpdates(StreamJob):
     def costs(self, cars: DataFrame) -> DataFrame:
         """The current centres, each with the number and the cost of the clean ``cars`` nearest to it."""
         centres = [row.centre for row in sorted(self.result().collect())]
-        return kmeans.cluster_costs(self._points(cars), centres)
+        return cluster_reports.cluster_costs(self._points(cars), centres)
 
 
 class ForestRetraining(StreamJob):

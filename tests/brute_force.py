@@ -65,6 +65,12 @@ def percentile(key: int) -> int:
     return int(hashlib.md5(str(key).encode()).hexdigest()[:8], 16) % 100
 
 
+def number(text: str) -> float | None:
+    trimmed = text.strip("".join(map(chr, range(0x21))))
+    match = re.fullmatch(r"([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[dDfF]?", trimmed)
+    return float(match[1]) if match and math.isfinite(float(match[1])) else None
+
+
 def csv_fields(line: str) -> list[str | None] | None:
     """The fields of a line, read character by character; None if it is broken."""
     fields, rest = [], line + ","

@@ -31,6 +31,11 @@ def test_other_texts_are_no_numbers(spark):
     assert evaluate(spark, to_number("x"), texts) == [None] * len(texts)
 
 
+def test_every_short_text_is_parsed_as_the_definition_says(spark):
+    texts = ["".join(text) for length in range(5) for text in itertools.product("09.e+-dx \x7f", repeat=length)]
+    assert evaluate(spark, to_number("x"), texts) == [brute_force.number(text) for text in texts]
+
+
 def test_flag_looks_for_a_substring(spark):
     flags = {"1": 1, "10": 1, "-1": 1, " 1": 1, "0": 0, "2": 0, "": 0, "１": 0, None: None}
     assert evaluate(spark, contains_flag("x", "1"), flags) == list(flags.values())

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 
-from fitloom.operators import grouped_kmeans, kmeans
+from fitloom.operators import cluster_reports, grouped_kmeans, kmeans
 from fitloom.plans import inputs_sql, preparation_sql, segments
 from fitloom.plans.inputs import LISTING_FEATURES, listings
 from fitloom.runtime import small_table
@@ -103,8 +103,8 @@ def test_silhouette_of_counted_points_equals_that_of_mllib_on_their_rows(spark):
     members = kmeans.assign(rows, centres).withColumn("features", array_to_vector("scaled"))
     expected = ClusteringEvaluator(predictionCol="cluster").evaluate(members)
     points = small_table(spark, counted, POINTS)
-    assert kmeans.silhouette(points, centres) == pytest.approx(expected)
-    assert kmeans.silhouette(points, [[0.0, 0.0], [-50.0, 0.0]]) is None
+    assert cluster_reports.silhouette(points, centres) == pytest.approx(expected)
+    assert cluster_reports.silhouette(points, [[0.0, 0.0], [-50.0, 0.0]]) is None
 
 
 def test_silhouette_finds_the_number_of_separate_groups(spark, tmp_path):
