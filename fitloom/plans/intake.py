@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitloom.operators import deliveries, validation
 from fitloom.runtime import concurrently, new_folder
 from fitloom.sources import files
-from fitloom.sources.csv_files import read_csv_lines
+from fitloom.sources.csv_files import read_csv_headers, read_csv_lines
 from fitloom.sources.datasets import AUTO_MPG, CSV_LINES, TRAINING_INPUTS, TWEETS, Dataset
 from fitloom.sources.outcome_table import OutcomeTable
 from fitloom.sources.tables import read_table
@@ -21,11 +21,24 @@ def delivered_lines(
 
     Where there is no such table, the files are looked for in ``<data_dir>/<dataset>.csv``.
     """
-    if csv_path is None and files.exists(spark, f"{data_dir}/{CSV_LINES.name}.parquet"):
+    if csv_path is None and _has_lines_table(spark, data_dir):
         return read_table(spark, data_dir, CSV_LINES)
     return read_csv_lines(spark, csv_path or f"{data_dir}/{dataset.name}.csv", dataset)
 
 
+def _delivered_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``csv_lines`` table or, where there is none, the first lines of the training inputs' CSV files."""
+    paths = [(f"{data_dir}/{dataset.name}.csv", dataset) for dataset in TRAINING_INPUTS]
+    delivered = [(path, dataset) for path, dataset in paths if files.exists(spark, path)]
+    if _has_lines_table(spark, data_dir) or not delivered:
+        return read_table(spark, data_dir, CSV_LINES)
+    return reduce(DataFrame.union, [read_csv_headers(spark, path, dataset) for path, dataset in delivered])
+
+
+def _has_lines_table(spark: SparkSession, data_dir: str) -> bool:
+    return files.exists(spark, f"{data_dir}/{CSV_LINES.name}.parquet")
+
+
 def load_lines(lines: DataFrame, dataset: Dataset, folder: str) -> OutcomeTable:
     """Add the dataset's lines to the typed table in ``folder``, or to its rejected lines.
 
@@ -53,7 +66,7 @@ def csv_load_mpg(
 
 def csv_header_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered header against the expected one. Fields are read by position, so a swap goes unseen."""
-    return deliveries.compare_headers(read_table(spark, data_dir, CSV_LINES), TRAINING_INPUTS)
+    return deliveries.compare_headers(_delivered_headers(spark, data_dir), TRAINING_INPUTS)
 
 
 def input_validate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -44,6 +44,16 @@ def read_csv_lines(spark: SparkSession, path: str, dataset: Dataset) -> DataFram
     )
 
 
+def read_csv_headers(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """Line 1 of each file, as `read_csv_lines` gives it. Only a file's first block is looked at."""
+    first_blocks = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    lines = first_blocks.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"), "value", F.monotonically_increasing_id().alias("position")
+    )
+    headers = lines.groupBy("file_id").agg(F.min_by("value", "position").alias("line_text"))
+    return headers.selectExpr("file_id", "1L AS line_no", f"'{dataset.name}' AS dataset", "line_text")
+
+
 def _in_file_order(records: DataFrame, name: str, per_file: bool) -> DataFrame:
     """Number the records of a file scan from 1, however Spark cuts the files into blocks.
 

@@ -65,26 +65,31 @@ class SegmentUpdates(StreamJob):
     """Segment centres of all listings so far, learned in a single pass.
 
     Earlier listings live on as their centres, each weighing as many rows as it has absorbed, and a batch
-    is clustered together with those. The scaling is learned from the clean listings in ``baseline`` when
-    the job is first created, and then stays, so that centres keep their meaning.
+    is clustered together with those. The scaling is learned from the clean listings in ``baseline`` or,
+    if there are none, from the first that arrive. It then stays, so that centres keep their meaning.
     """
 
     def __init__(self, spark: SparkSession, folder: str, baseline: DataFrame, k: int = kmeans.DEFAULT_K):
         super().__init__(spark, folder)
         self._k = k
         self._centres = TableVersions(spark, f"{folder}/centres", _CENTRES_SCHEMA, MODELS_KEPT)
-        scaling = TableVersions(spark, f"{folder}/scaling", _SCALER_SCHEMA)
-        if stored := scaling.read_newest().first():
-            self._scaler = Scaler(*stored)
-        else:
-            self._scaler = fit_scaler(baseline, F.array(*LISTING_FEATURES), len(LISTING_FEATURES))
-            if self._scaler.n_rows:
-                scaling.store(0, [astuple(self._scaler)])
+        self._scaling = TableVersions(spark, f"{folder}/scaling", _SCALER_SCHEMA)
+        self._scaler = self._load_or_learn_scaler(baseline)
+
+    def _load_or_learn_scaler(self, cars: DataFrame) -> Scaler:
+        if stored := self._scaling.read_newest().first():
+            return Scaler(*stored)
+        scaler = fit_scaler(cars, F.array(*LISTING_FEATURES), len(LISTING_FEATURES))
+        if scaler.n_rows:
+            self._scaling.store(0, [astuple(scaler)])
+        return scaler
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return clean(stream, AUTO_SPECS).select(*LISTING_FEATURES).writeStream.foreachBatch(self._update)
 
     def _update(self, cars: DataFrame, batch_id: int) -> None:
+        if not self._scaler.n_rows:
+            self._scaler = self._load_or_learn_scaler(cars)
         earlier = sorted(self._centres.read_newest(before=batch_id).collect())
         absorbed = [(row.centre, row.n_rows) for row in earlier if row.n_rows]
         arrived = self._points(cars)

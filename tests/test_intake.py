@@ -60,6 +60,20 @@ def test_queries_accept_a_folder_of_csv_files_in_place_of_a_table(spark, tmp_pat
     assert (1, 1.0, "Fine") in preparation.tweets_clean(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("block_bytes", [100, 2**27])
+def test_swapped_columns_are_found_in_csv_files(spark, tmp_path, block_bytes):
+    headers = {"a.csv": "\ufeffTWEET_ID,SENTIMENT,TWEET", "b.csv": "TWEET_ID,TWEET,SENTIMENT"}
+    write_files(tmp_path / "tweets.csv", {name: [header] + ["1,0,fine"] * 50 for name, header in headers.items()})
+    write_files(tmp_path / "auto_mpg.csv", {"a.csv": [FUEL_HEADER]})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        rows = intake.csv_header_report(spark, str(tmp_path)).collect()
+    assert len(rows) == 3 + 3 + 8
+    swapped = [(2, "tweets", "SENTIMENT", "TWEET", "differs"), (3, "tweets", "TWEET", "SENTIMENT", "differs")]
+    assert_rows([row[1:] for row in rows if row.verdict != "match"], swapped)
+    file_ids = {row.file_id for row in intake.csv_read_tweets(spark, str(tmp_path)).collect()}
+    assert {row.file_id for row in rows if row.dataset == "tweets"} == file_ids
+
+
 def test_rejected_lines_are_stored_with_their_reason(spark, tmp_path):
     texts = ["20,4,100,?,2000,15,70,kept", "20,4,100,??,2000,15,,x", "20,4", '20,"4', " "]
     table = intake.load_lines(fuel_lines(spark, 1, texts), AUTO_MPG, str(tmp_path / "table"))

@@ -131,6 +131,14 @@ def test_streamed_segments_are_measured_on_the_whole_table(spark, filled_dir):
     assert_rows(rows, brute_force.cluster_costs(brute_force.listings(filled_dir)[2], [row.centre for row in rows]))
 
 
+def test_segments_can_be_started_before_any_listing_exists(spark, awkward_dir, empty_dir, tmp_path):
+    job = SegmentUpdates(spark, str(tmp_path), baseline=listings(spark, empty_dir))
+    rows = sorted(job.catch_up(read_stream(spark, awkward_dir, AUTO_SPECS)).collect())
+    expected = brute_force.cluster_costs(brute_force.listings(awkward_dir)[2], [row.centre for row in rows])
+    assert len(rows) == 4
+    assert_rows(rows, [cluster[:3] for cluster in expected])
+
+
 def test_streamed_segments_without_listings(spark, empty_dir):
     assert stream_kmeans(spark, empty_dir).isEmpty()
 
