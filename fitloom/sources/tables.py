@@ -10,6 +10,8 @@ from fitloom.sources.datasets import Dataset
 MAX_BATCH_BYTES = 256 * 2**30
 
 _ROW_GROUP_BYTES = 128 * 2**20
+# Less input than this is not worth a task of its own.
+_MIN_BYTES_PER_TASK = 128 * 2**10
 
 
 def read_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -47,7 +49,7 @@ def read_stream(
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files out to all cores, ahead of heavy work per row.
+    """Deal a scan of a few small files out to more cores, ahead of heavy work per row.
 
     A small Parquet file is often one row group, which only one task can read. Any larger input is
     returned as it is, without a shuffle.
@@ -57,5 +59,8 @@ def spread(scan: DataFrame) -> DataFrame:
     if scan.rdd.getNumPartitions() > cores:
         return scan
     paths = scan.inputFiles()
-    is_small = len(paths) < cores and sum(files.size(spark, path) for path in paths) <= _ROW_GROUP_BYTES
-    return scan.repartition(cores) if is_small else scan
+    if len(paths) >= cores:
+        return scan
+    n_bytes = sum(files.size(spark, path) for path in paths)
+    n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK)
+    return scan.repartition(n_tasks) if len(paths) < n_tasks and n_bytes <= _ROW_GROUP_BYTES else scan

@@ -9,8 +9,8 @@ from fitloom.operators.moments import grouped_moments
 from fitloom.plans import exploration, intake, monitoring, preparation, text_features
 from fitloom.plans.inputs import FUEL_MEASURES, fuel_tests
 from fitloom.sources.csv_files import read_csv
-from fitloom.sources.datasets import AUTO_MPG, CSV_LINES
-from fitloom.sources.tables import read_table
+from fitloom.sources.datasets import AUTO_MPG, CSV_LINES, TWEETS
+from fitloom.sources.tables import read_table, spread
 from tests.support import physical_plan, session_settings
 
 # The JVM only interprets a method that has more bytes of code than this.
@@ -78,6 +78,12 @@ def test_many_statistics_share_one_scan(spark, sample_dir, query):
     assert physical_plan(query(spark, sample_dir)).count("FileScan") == 1
 
 
+def test_only_a_file_with_enough_work_in_it_is_spread(spark, sample_dir, awkward_dir):
+    tiny, small = (read_table(spark, folder, TWEETS) for folder in (awkward_dir, sample_dir))
+    assert spread(tiny) is tiny
+    assert ("RoundRobin" in physical_plan(spread(small))) == (spark.sparkContext.defaultParallelism > 1)
+
+
 def test_numbering_csv_records_shuffles_none_of_them(spark, tmp_path):
     (tmp_path / "tests.csv").write_text("header\n" + "20,4,100,90,2000,15,70,made-up car\n" * 200, encoding="utf-8")
     with session_settings(spark, LIKE_A_LARGE_INPUT):
