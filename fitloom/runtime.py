@@ -57,13 +57,14 @@ def write_scratch(spark: SparkSession, write: Callable[[str], object]) -> str:
     return folder
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot change them.
 
     Unlike a checkpoint, a Parquet table is read column by column and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    return spark.read.schema(rows.schema).parquet(write_scratch(spark, rows.write.parquet))
+    folder = write_scratch(spark, lambda path: rows.write.parquet(path, compression=compression))
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
