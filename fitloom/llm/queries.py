@@ -4,12 +4,29 @@ The operators return texts, spans and ids. These queries report them per documen
 bulky values, so that a run can be audited or compared with another.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.llm import packing, sharding, tables, token_files, top_k
+from fitloom.llm import (
+    domains,
+    fertility,
+    line_quality,
+    mixing,
+    near_duplicates,
+    packing,
+    personal_data,
+    repeated_spans,
+    sanitising,
+    sharding,
+    tables,
+    token_files,
+    top_k,
+)
 from fitloom.runtime import new_folder
 
+# The shares of the training tokens that each language is to have.
+LANGUAGE_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
+
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
@@ -18,6 +35,68 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every:
     return top_k.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of sentences that occurred before, and how much of it was removed."""
+    return repeated_spans.remove_repeated_spans(tables.read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document is to appear, for a corpus of the same size with the wanted shares of languages."""
+    docs = tables.read_documents(spark, data_dir)
+    classifier = language_classifier(docs)
+    profiles = classifier.with_membership(docs).select("doc_id", "lang", "source", "n_tokens", "membership")
+    rated = mixing.with_rates(profiles, list(LANGUAGE_WEIGHTS.values()))
+    by_name = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)), "membership")
+    return rated.withColumns({"membership": by_name, "n_copies": mixing.n_copies()})
+
+
+def language_classifier(docs: DataFrame) -> domains.DomainClassifier:
+    """Learned from the documents that declare a language. It also places the undeclared and the mixed ones."""
+    return domains.fit_domains(docs.select("text", F.col("lang").alias("domain")), list(LANGUAGE_WEIGHTS))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's share of good text, by a line classifier that never saw the labels of a fifth of them."""
+    docs = tables.read_documents(spark, data_dir)
+    model = line_quality.fit_line_quality(docs, tables.read(spark, data_dir, "labels").where(~_is_held_out()))
+    return model.score(docs).select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's emails, IP addresses, card and phone numbers, the terms that reveal them, and its safe text."""
+    kinds = [detector.kind for detector in personal_data.DETECTORS]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitising.sanitise(tables.read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.col("text").alias("sanitised_text"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share three quarters of their five-word shingles."""
+    return near_duplicates.find_groups(tables.read_documents(spark, data_dir))
+
+
+def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word counts and token measures, and whether they are usual for its language."""
+    verdicts = fertility.apply_rules(tables.read_documents(spark, data_dir))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return verdicts.select(*first, *[name for name in verdicts.columns if name not in first])
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store all documents as Huffman-coded token ids, and report each one's place and checksum as read back."""
     folder = folder or new_folder(spark, "tokens")

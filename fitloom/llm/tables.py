@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import array_literal
 from fitloom.operators.joins import lookup_join
-from fitloom.runtime import staged
 from fitloom.sources.tables import spread
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -42,11 +41,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with one row per ``key``, whose column ``uses`` counts the rows with that key.
+    """Join ``rows`` to a staged table with one row per ``key``, whose ``uses`` counts the rows with that key.
 
-    The table is computed once and measured. Unless it is small enough to broadcast, hot keys are salted.
+    The table is measured. Unless it is small enough to broadcast, hot keys are salted.
     """
-    return lookup_join(rows, staged(table), key, "uses", how, _MAX_BROADCAST_BYTES)
+    return lookup_join(rows, table, key, "uses", how, _MAX_BROADCAST_BYTES).drop("uses")
 
 
 def total_before(rows: DataFrame, part: str, amount: Column) -> Column:

@@ -38,6 +38,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, Ragged(coded.indices.to_numpy(), bounds_of(is_word)[parts.offsets.to_numpy()]))
 
 
+def split_lines(texts: pa.Array) -> tuple[pa.Array, Words, np.ndarray]:
+    """The lines that hold a word, their words, and the bounds of each text's lines."""
+    lines = pc.split_pattern(texts, "\n")
+    vocabulary, codes = split_words(lines.values)
+    has_word = codes.lengths > 0
+    words = Words(vocabulary, Ragged(codes.values, bounds_of(codes.lengths[has_word])))
+    return lines.values.filter(has_word), words, bounds_of(has_word)[lines.offsets.to_numpy()]
+
+
 def scrambled(numbers: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit numbers."""
     mixed = (numbers.astype(np.uint64, copy=False) + np.uint64(1)) * _MULTIPLIER
