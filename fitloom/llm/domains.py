@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.ragged import Ragged, slice_bounds, struct_of, text_slices
+from fitloom.llm.tables import with_fields_of
 from fitloom.llm.tokens import DEFAULT_VOCABULARY, ENCODING_SLICE_BYTES, text_encoder, vocabulary_path
 
 _BUCKET_BITS = 16
@@ -46,8 +47,7 @@ class DomainClassifier:
                     [struct_of(n_tokens=encode(some).lengths + 1, membership=self.membership(some)) for some in slices]
                 )
 
-        profile = profiled("text")
-        return docs.withColumns({"n_tokens": profile.n_tokens, "membership": profile.membership})
+        return with_fields_of(docs, profiled, "text")
 
     def membership(self, texts: pa.Array) -> pa.Array:
         buckets = _buckets(texts)

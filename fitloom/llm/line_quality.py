@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.chain_crf import ChainCrf, fit_crf
 from fitloom.llm.ragged import Ragged, struct_of, text_slices
-from fitloom.llm.tables import labelled_sample
+from fitloom.llm.tables import labelled_sample, with_fields_of
 from fitloom.llm.words import in_repeated_runs, scrambled, split_lines
 
 # For each of these kinds of word, a line's share of it is a feature.
@@ -57,9 +57,7 @@ class LineQualityModel:
         def scored(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([score_slice(some) for some in text_slices(texts)])
 
-        result = scored("text")
-        predicted = (result.score >= threshold).cast("int")
-        return docs.withColumns({"score": result.score, "predicted": predicted, "line_scores": result.line_scores})
+        return with_fields_of(docs, scored, "text").withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def fit_line_quality(

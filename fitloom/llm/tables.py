@@ -1,6 +1,6 @@
 """The corpus tables, and the table-level steps that several operators share."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,3 +66,10 @@ def untucked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     for name, column in results.items():
         row = row.withField(name, column)
     return rows.select(row.alias("row")).select("row.*")
+
+
+def with_fields_of(rows: DataFrame, function: Callable[[str], Column], column: str) -> DataFrame:
+    """Add the fields of the struct that a Python ``function`` makes of a column, replacing columns of those names."""
+    # Catalyst copies a deterministic call into every later filter, and would run it twice.
+    called = tucked(rows, result=function.asNondeterministic()(column))
+    return untucked(called, {name: F.col("result")[name] for name in function.returnType.names})
