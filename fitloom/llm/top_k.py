@@ -64,8 +64,9 @@ class SortedLists:
         self.is_unread = np.ones(vectors.shape, bool)
 
     def read_on(self) -> None:
-        """Read the first half of what is left of every list."""
-        entries = slice(self.depth, (self.depth + self.length + 1) // 2)
+        """Read on in every list. Steps grow at first, and shrink towards the end, where close calls are decided."""
+        step = min(max(3 * self.depth, self.length // 8, 1), (self.length - self.depth + 1) // 2)
+        entries = slice(self.depth, self.depth + step)
         np.put_along_axis(self.known, self._rows[entries], self._values[entries], axis=0)
         np.put_along_axis(self.is_unread, self._rows[entries], False, axis=0)
         self.depth = entries.stop
