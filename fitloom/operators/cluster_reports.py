@@ -10,20 +10,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import array_literal
-from fitloom.operators.kmeans import Centres, assign, centre_distances, centre_of, mean_vector
+from fitloom.operators.kmeans import Centres, assign, assign_for_each, centre_distances, mean_vector
 from fitloom.operators.ordering import top_per_group
-from fitloom.runtime import computed_once, staged
+from fitloom.runtime import computed_once, small_table, staged
 
 
 def cluster_costs(points: DataFrame, centres: Centres) -> DataFrame:
     """Every ``cluster`` with its ``centre``, its ``n_rows`` and their summed squared distances, ``wssse``."""
-    members = assign(points, centres).selectExpr("cluster", "n_rows", "n_rows * sq_distance AS wssse")
-    clusters = points.sparkSession.range(len(centres), numPartitions=1).selectExpr("int(id)", "0L", "0D")
+    return costs_for_each(points, [centres]).drop("model")
+
+
+def costs_for_each(points: DataFrame, models: Sequence[Centres]) -> DataFrame:
+    """The `cluster_costs` of several sets of centres, from one pass; ``model`` is the position of the set."""
+    members = assign_for_each(points, models, max(1, *map(len, models)))
+    costs = members.selectExpr("model", "cluster", "bigint(n_rows) AS n_rows", "n_rows * sq_distance AS wssse")
+    empty = [(model, cluster, 0, 0.0) for model, centres in enumerate(models) for cluster in range(len(centres))]
+    centre = array_literal(models, "array<array<double>>")[F.col("model")][F.col("cluster")]
     return (
-        members.union(clusters)
-        .groupBy("cluster")
+        costs.union(small_table(points.sparkSession, empty, costs.schema).coalesce(1))
+        .groupBy("model", "cluster")
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("wssse").alias("wssse"))
-        .select("cluster", centre_of(F.col("cluster"), centres).alias("centre"), "n_rows", "wssse")
+        .select("model", "cluster", centre.alias("centre"), "n_rows", "wssse")
     )
 
 

@@ -1,97 +1,101 @@
 """A separate k-means for every group, where groups are many and of very unequal size.
 
-A group of at most ``max_points_per_task`` distinct points is fitted by one task, so thousands of small
-groups cost a single shuffle. A larger group only takes its starting centres from a sample of that size.
-All large groups then share distributed iterations over all of their points.
+All groups are seeded and iterated together, by grouped aggregations over all of their points. Points are summed
+where they lie, so neither a huge group nor very many small ones overload a task.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import squared_distance
-from fitloom.operators.joins import lookup_join
-from fitloom.operators.kernels import to_matrix, weighted_kmeans
-from fitloom.operators.kmeans import (
-    DEFAULT_K,
-    DEFAULT_SEED,
-    MAX_ITERATIONS,
-    TOLERANCE,
-    mean_vector,
-    nearest_centre,
-)
-from fitloom.runtime import staged
-
-MAX_POINTS_PER_TASK = 250_000
-
-
-def starting_centres(
-    points: DataFrame,
-    key: str,
-    k: int = DEFAULT_K,
-    seed: int = DEFAULT_SEED,
-    max_points_per_task: int = MAX_POINTS_PER_TASK,
-) -> DataFrame:
-    """One staged row per value of ``key``: its ``group_rows``, ``group_points`` and ``centres``.
-
-    ``is_final`` marks the groups whose centres were fitted on all of their points.
+from fitloom.operators import joins
+from fitloom.operators.kmeans import DEFAULT_K, DEFAULT_SEED, MAX_ITERATIONS, drawn_point, nearest_centre
+from fitloom.runtime import cached, staged
+
+# A group has settled once moving its centres saves less than this share of its cost.
+MIN_GAIN = 1e-3
+
+
+class GroupedKMeans:
+    """The centres of each value of ``key``, null included, among ``points`` of ``width`` coordinates.
+
+    ``groups`` has a row per key, with its ``group_rows`` and ``centres``. That table is measured once, at its final
+    size: if small it is broadcast in every pass, and otherwise it is staged and joined with its hot keys salted.
     """
-    sizes = staged(
-        points.groupBy(key).agg(F.sum("n_rows").alias("group_rows"), F.count("*").alias("group_points"))
-    )
-    in_sample = F.pmod(F.xxhash64("scaled", F.lit(seed)), F.col("group_points")) < max_points_per_task
-    sample = lookup_join(points, sizes, key, uses="group_points").where(in_sample)
-    group_columns = sizes.columns
-
-    def fit_group(group: pa.Table) -> pa.Table:
-        vectors, weights = to_matrix(group["scaled"]), group["n_rows"].to_numpy()
-        centres = weighted_kmeans(vectors, weights, k, seed, MAX_ITERATIONS, TOLERANCE)
-        return group.select(group_columns).slice(0, 1).append_column("centres", pa.array([centres.tolist()]))
-
-    schema = f"{sizes.schema.toNullable().toDDL()}, centres array<array<double>>"
-    fitted = sample.groupBy(key).applyInArrow(fit_group, schema)
-    return staged(fitted.withColumn("is_final", F.col("group_points") <= max_points_per_task))
-
-
-def refine_group_centres(
-    points: DataFrame,
-    groups: DataFrame,
-    key: str,
-    width: int,
-    k: int = DEFAULT_K,
-    max_iterations: int = MAX_ITERATIONS,
-) -> DataFrame:
-    """Iterate on those of the `starting_centres` that are not final; a group drops out once it settles."""
-    finished = groups.where("is_final")
-    for _ in range(max_iterations):
-        moving = groups.where("NOT is_final")
-        if moving.isEmpty():
-            break
-        groups = staged(_move_centres(points, moving, key, k, width))
-        finished = finished.unionByName(groups.where("is_final"))
-    return finished.unionByName(groups.where("NOT is_final")).drop("is_final")
-
-
-def assign_in_groups(rows: DataFrame, groups: DataFrame, key: str, width: int, k: int = DEFAULT_K) -> DataFrame:
-    """Add each row's nearest ``cluster`` and ``sq_distance`` among the centres of its own group."""
-    located = lookup_join(rows, groups.drop("group_points"), key, uses="group_rows").drop("group_rows")
-    return nearest_centre(located, k, width)
-
-
-def _move_centres(points: DataFrame, groups: DataFrame, key: str, k: int, width: int) -> DataFrame:
-    """One of Lloyd's iterations for all of ``groups`` at once."""
-    means = (
-        nearest_centre(lookup_join(points, groups, key, uses="group_points"), k, width)
-        .groupBy(F.col(key).alias("_group"), "cluster")
-        .agg(mean_vector(width))
-        .groupBy("_group")
-        .agg(F.map_from_entries(F.collect_list(F.struct("cluster", "mean"))).alias("means"))
-    )
-    moved = F.transform("centres", lambda centre, i: F.coalesce(F.try_element_at("means", i), centre))
-    steps = F.array(*[squared_distance(f"get(moved, {i})", f"get(centres, {i})", width) for i in range(k)])
-    return (
-        groups.join(means, F.col(key).eqNullSafe(F.col("_group")))
-        .withColumn("moved", moved)
-        .withColumns({"is_final": F.array_max(steps) <= TOLERANCE**2, "centres": F.col("moved")})
-        .select(groups.columns)
-    )
+
+    def __init__(
+        self,
+        points: DataFrame,
+        key: str,
+        width: int,
+        k: int = DEFAULT_K,
+        max_broadcast_bytes: int = joins.MAX_BROADCAST_BYTES,
+    ):
+        self._points, self._key, self._width, self._k = points, key, width, k
+        sizes = points.groupBy(key).agg(F.sum("n_rows").alias("group_rows"))
+        full_size = sizes.withColumn("centres", F.array_repeat(F.array_repeat(F.lit(0.0), width), k))
+        n_bytes, self._n_rows = full_size.agg(joins.bytes_held(full_size), F.sum("group_rows")).first()
+        self._is_small = not n_bytes or n_bytes <= max_broadcast_bytes
+        self.groups = self._held(sizes.withColumn("centres", F.array().cast("array<array<double>>")))
+
+    def fit(self, seed: int = DEFAULT_SEED, max_iterations: int = MAX_ITERATIONS) -> "GroupedKMeans":
+        with cached(self._points):
+            return self.start(seed).refine(max_iterations)
+
+    def start(self, seed: int = DEFAULT_SEED) -> "GroupedKMeans":
+        """Draw ``k`` centres per group by k-means++; a group with fewer distinct points gets them all."""
+        for _ in range(self._k):
+            placed = self._placed(self._points, self.groups.withColumn("earlier", F.col("centres")))
+            drawn = drawn_point(F.struct(F.lit(seed), F.size("earlier")))
+            centres = F.array_compact(F.array_append(F.first("earlier"), drawn)).alias("centres")
+            grown = placed.fillna({"sq_distance": 1.0}).groupBy(self._key, "group_rows").agg(centres)
+            self.groups = self._held(grown)
+        return self
+
+    def refine(self, max_iterations: int = MAX_ITERATIONS, min_gain: float = MIN_GAIN) -> "GroupedKMeans":
+        """Lloyd's iterations, each one aggregation for all groups that have not settled."""
+        moving, settled = self.groups, self.groups.limit(0)
+        for _ in range(max_iterations):
+            if moving.isEmpty():
+                break
+            moved = self._held(self._moved(moving))
+            has_settled = F.col("gain") <= min_gain * F.col("cost")
+            settled = settled.union(moved.where(has_settled).select(*settled.columns))
+            moving = moved.where(~has_settled).select(*settled.columns)
+        self.groups = self._held(settled.union(moving))
+        return self
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's nearest ``cluster`` and ``sq_distance`` among the centres of its own group."""
+        return self._placed(rows, self.groups).drop("group_rows")
+
+    def _moved(self, groups: DataFrame) -> DataFrame:
+        """The groups with each centre at the mean of its points, their ``cost`` before, and the ``gain`` by it."""
+        clusters, axes = range(self._k), range(self._width)
+        # Clusters are columns instead of rows, so that one shuffle brings all of a group's sums together.
+        weights = [f"if(cluster = {i}, n_rows, 0)" for i in clusters]
+        means = [", ".join(f"try_divide(sum({w} * get(scaled, {axis})), sum({w}))" for axis in axes) for w in weights]
+        sums = (
+            self._placed(self._points, groups)
+            .groupBy(self._key)
+            .agg(
+                F.array(*[F.expr(f"sum({weight})") for weight in weights]).alias("masses"),
+                F.array(*[F.expr(f"array({mean})") for mean in means]).alias("means"),
+                F.expr("sum(n_rows * sq_distance) AS cost"),
+            )
+        )
+        moved = F.expr("transform(centres, (centre, i) -> if(masses[i] > 0, means[i], centre))")
+        steps = [squared_distance(f"get(means, {i})", f"get(centres, {i})", self._width) for i in clusters]
+        gain = sum(F.col("masses")[i] * F.ifnull(step, F.lit(0.0)) for i, step in enumerate(steps))
+        return self._joined(sums, groups).withColumns({"centres": moved, "gain": gain}).drop("masses", "means")
+
+    def _placed(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
+        return nearest_centre(self._joined(rows, groups), self._k, self._width)
+
+    def _joined(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
+        if self._is_small:
+            return joins.broadcast_join(rows, groups, self._key)
+        return joins.salted_join(rows, groups, self._key, "group_rows", self._n_rows)
+
+    def _held(self, groups: DataFrame) -> DataFrame:
+        return groups.sparkSession.createDataFrame(groups.toArrow()) if self._is_small else staged(groups)

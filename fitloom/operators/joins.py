@@ -28,13 +28,35 @@ def lookup_join(
     The table is measured, and broadcast only if it is small. Otherwise both sides are shuffled, and each
     hot key is salted so that its rows spread over as many tasks as they need.
     """
-    row_bytes = sum(_bytes_held(F.col(field.name), field.dataType) for field in table.schema)
-    n_bytes, n_uses = table.agg(F.sum(row_bytes), F.sum(uses)).first()
-    table = table.withColumnRenamed(key, "_key")
-    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    n_bytes, n_uses = table.agg(bytes_held(table), F.sum(uses)).first()
     if not n_bytes or n_bytes <= max_broadcast_bytes:
-        return rows.join(F.broadcast(table), same_key, how).drop("_key")
+        return broadcast_join(rows, table, key, how)
+    return salted_join(rows, table, key, uses, n_uses, how, min_rows_per_salt)
+
+
+def bytes_held(table: DataFrame) -> Column:
+    """The aggregate that tells about how much memory a broadcast of the table would take; null without rows."""
+    return F.sum(sum(_bytes_held(F.col(field.name), field.dataType) for field in table.schema))
 
+
+def broadcast_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`lookup_join` for a table that has been measured and found small."""
+    renamed = F.broadcast(table.withColumnRenamed(key, "_key"))
+    return rows.join(renamed, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    uses: str,
+    n_uses: int,
+    how: str = "inner",
+    min_rows_per_salt: int = _MIN_ROWS_PER_SALT,
+) -> DataFrame:
+    """`lookup_join` for a table of any size, whose ``uses`` add up to ``n_uses``."""
+    table = table.withColumnRenamed(key, "_key")
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
     rows_per_salt = max(n_uses / _HOT_KEY_PARTS, min_rows_per_salt)
     hot_keys = (
         table.where(F.col(uses) > rows_per_salt)

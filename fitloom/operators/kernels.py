@@ -53,33 +53,4 @@ def residual_scatter(scatter: np.ndarray, slopes: np.ndarray) -> np.ndarray:
     return np.maximum(np.einsum("...i,...ij,...j->...", contrast, scatter, contrast), 0.0)
 
 
-def weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, k: int, seed: int, max_iterations: int, tolerance: float
-) -> np.ndarray:
-    """Up to ``k`` centres of distinct points, from a k-means++ start; their given order does not matter."""
-    order = np.lexsort(points.T)
-    points, weights = points[order], weights[order]
-    if len(points) <= k:
-        return points
-
-    random = np.random.default_rng(seed)
-    centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-    while len(centres) < k and (pull := weights * _distances(points, centres).min(axis=0)).any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-
-    for _ in range(max_iterations):
-        nearest = _distances(points, centres).argmin(axis=0)
-        members = (nearest == np.arange(len(centres))[:, None]) * weights
-        mass = members.sum(axis=1, keepdims=True)
-        previous, centres = centres, np.where(mass > 0, ratio(members @ points, mass), centres)
-        if np.linalg.norm(centres - previous, axis=1).max() <= tolerance:
-            break
-    return centres
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    gaps = points[None] - centres[:, None]
-    return np.einsum("cpd,cpd->cp", gaps, gaps)
-
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

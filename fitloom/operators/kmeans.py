@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from fitloom.functions.vectors import array_literal, squared_distance
 from fitloom.operators.scaling import Scaler, fit_scaler
 from fitloom.runtime import cached, computed_once, staged
+from fitloom.sources.tables import spread
 
 DEFAULT_K = 4
 DEFAULT_SEED = 1
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 
-_ROWS_TO_START_FROM = 200_000
+_DRAWS_PER_CENTRE = 4
 
 Centres = list[list[float]]
 
@@ -40,70 +41,104 @@ def standardized_points(
     rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()
 ) -> tuple[DataFrame, Scaler]:
     """The points of ``rows`` and the scaler learned from all of them, at the cost of one scan."""
-    vectors = staged(distinct_vectors(rows, features, keys).sortWithinPartitions(F.xxhash64("features")))
+    vectors = staged(distinct_vectors(rows, features, keys))
     scaler = fit_scaler(vectors, F.col("features"), len(features), copies=F.col("n_rows"))
-    return vectors.select(*keys, scaler.scale(F.col("features")).alias("scaled"), "n_rows"), scaler
+    return spread(vectors).select(*keys, scaler.scale(F.col("features")).alias("scaled"), "n_rows"), scaler
 
 
 def fit_centres(
     points: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED, max_iterations: int = MAX_ITERATIONS
 ) -> Centres:
-    """``k`` centres from MLlib's k-means; fewer only if there are fewer distinct points.
+    """``k`` centres of all points; fewer only if there are fewer distinct points."""
+    return fit_for_each(points, [k], seed, max_iterations)[0]
 
-    MLlib's start ignores weights. Where most rows are copies, it would spend centres on rare strays. There
-    it works on a draw of rows instead, and the later half of the iterations visits all points.
+
+def fit_for_each(
+    points: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEED, max_iterations: int = MAX_ITERATIONS
+) -> list[Centres]:
+    """The centres for each number of clusters in ``ks``. All of these models share every pass over the points."""
+    with cached(points):
+        start = starting_centres(points, max(ks), seed)
+        return refine_models(points, [start[:k] for k in ks], max_iterations) if start else [[] for _ in ks]
+
+
+def starting_centres(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Centres:
+    """Greedy k-means++: each centre is the best of a few points drawn by ``n_rows`` times squared distance.
+
+    One aggregation over all points draws them, and a second measures what each would leave of the cost.
     """
-    n_points, n_rows = points.agg(F.count("*"), F.sum("n_rows")).first()
-    if n_points == 0:
-        return []
-    if n_rows <= 2 * n_points:
-        centres = _mllib_centres(points, k, seed, max_iterations)
-    elif n_rows <= _ROWS_TO_START_FROM:
-        centres = _mllib_centres(_drawn_rows(points, 1.0, seed), k, seed, max_iterations)
-    else:
-        n_early = max_iterations // 2
-        start = _mllib_centres(_drawn_rows(points, _ROWS_TO_START_FROM / n_rows, seed), k, seed, n_early)
-        centres = refine_centres(points, start, max_iterations - n_early)
-
-    # Among very few points, the random start can pick fewer than k although there are enough.
-    n_possible = k if len(centres) == k else points.select("scaled").distinct().limit(k).count()
-    while len(centres) < n_possible:
-        farthest = assign(points, centres).agg(F.max_by("scaled", "sq_distance")).first()[0]
-        centres = refine_centres(points, [*centres, farthest], max_iterations)
+    centres: Centres = []
+    while len(centres) < k:
+        placed = assign_for_each(points, [centres], k) if centres else points.withColumn("sq_distance", F.lit(1.0))
+        seeds = [[seed, len(centres), draw] for draw in range(_DRAWS_PER_CENTRE)]
+        seeded = computed_once(placed, {"seeds": array_literal(seeds, "array<bigint>")})
+        drawn = list(seeded.agg(*[drawn_point(F.col("seeds")[i]) for i in range(len(seeds))]).first())
+        if drawn[0] is None:
+            break
+        centres.append(_most_useful(placed, drawn) if centres else drawn[0])
     return centres
 
 
-def _mllib_centres(points: DataFrame, k: int, seed: int, max_iterations: int) -> Centres:
-    # The block solver, MLlib's default for dense vectors, fails when the start has fewer than k centres.
-    learner = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE, weightCol="n_rows", solver="row")
-    model = learner.fit(points.select(array_to_vector("scaled").alias("features"), "n_rows"))
-    return [centre.tolist() for centre in model.clusterCenters()]
+def drawn_point(seed: Column) -> Column:
+    """The aggregate that draws a ``scaled`` vector by ``n_rows`` times ``sq_distance``; null if these are all 0.
+
+    Each point waits an exponential time at that rate, and the first one wins. The chance comes from a hash of
+    the point, so the draw is the same on every cluster.
+    """
+    chance = (F.pmod(F.xxhash64(F.col("scaled").cast("array<float>"), seed), F.lit(2**48)) + 0.5) / 2**48
+    return F.min_by("scaled", F.try_divide(-F.log(chance), F.col("n_rows") * F.col("sq_distance")))
 
 
-def _drawn_rows(points: DataFrame, share: float, seed: int) -> DataFrame:
-    """About ``share`` of the rows that ``points`` stand for, each as a point of its own."""
-    chance = F.pmod(F.xxhash64("scaled", F.lit(seed)), F.lit(2**32)) / 2**32
-    n_drawn = F.floor(F.col("n_rows") * share + chance).cast("int")
-    return points.select("scaled", F.explode(F.array_repeat(F.lit(1), n_drawn)).alias("n_rows"))
+def _most_useful(placed: DataFrame, drawn: Centres) -> list[float]:
+    to_drawn = computed_once(placed, {"centres": array_literal(drawn, "array<double>")}).select(
+        "n_rows", "sq_distance", centre_distances(len(drawn), len(drawn[0])).alias("distances")
+    )
+    costs = to_drawn.selectExpr(*[f"sum(n_rows * least(sq_distance, distances[{i}]))" for i in range(len(drawn))])
+    return min(zip(costs.first(), drawn))[1]
 
 
 def refine_centres(points: DataFrame, centres: Centres, max_iterations: int = MAX_ITERATIONS) -> Centres:
-    """Lloyd's iterations from given centres, which MLlib's DataFrame API cannot start from.
+    """Lloyd's iterations from given centres, which MLlib's DataFrame API cannot start from."""
+    return refine_models(points, [centres], max_iterations)[0]
 
-    Each iteration is one aggregation that returns a mean per cluster; a centre without points stays. They
-    end early once no centre moves by more than `TOLERANCE`.
+
+def refine_models(points: DataFrame, models: Sequence[Centres], max_iterations: int) -> list[Centres]:
+    """Lloyd's iterations for several sets of centres at once.
+
+    Each iteration is one aggregation over all points that returns a mean per cluster; a centre without points
+    stays. A model drops out once none of its centres moves by more than `TOLERANCE`.
     """
-    k, width = len(centres), len(centres[0])
-    mean = mean_vector(width)
+    models, moving = list(models), range(len(models))
+    k, mean = max(map(len, models)), mean_vector(len(models[0][0]))
     with cached(points):
         for _ in range(max_iterations):
-            # With the centres as data instead of constants, all iterations share one piece of compiled code.
-            located = computed_once(points, {"centres": array_literal(centres, "array<double>")})
-            means = dict(nearest_centre(located, k, width).groupBy("cluster").agg(mean).collect())
-            previous, centres = centres, [means.get(i, centre) for i, centre in enumerate(centres)]
-            if max(map(math.dist, previous, centres)) <= TOLERANCE:
+            before = [models[index] for index in moving]
+            clusters = assign_for_each(points, before, k).groupBy("model", "cluster").agg(mean)
+            means = {(moving[model], cluster): centre for model, cluster, centre in clusters.collect()}
+            for index in moving:
+                models[index] = [means.get((index, i), centre) for i, centre in enumerate(models[index])]
+            moving = [i for i, old in zip(moving, before) if max(map(math.dist, old, models[i])) > TOLERANCE]
+            if not moving:
                 break
-    return centres
+    return models
+
+
+def cluster_wide_vectors(rows: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Fit MLlib's k-means on all rows and `assign` them. Wide vectors seldom repeat, and gain from its BLAS."""
+    if rows.isEmpty():
+        return assign(rows, [])
+    # The block solver, MLlib's default for dense vectors, fails when the start has fewer than k centres.
+    learner = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+    model = learner.fit(rows.select(array_to_vector("scaled").alias("features")))
+    return assign(rows, [centre.tolist() for centre in model.clusterCenters()])
+
+
+def assign_for_each(rows: DataFrame, models: Sequence[Centres], k: int) -> DataFrame:
+    """Like `assign`, with a row for each of the ``models`` of at most ``k`` centres; ``model`` is its position."""
+    width = len(models[0][0]) if models[0] else 1
+    # With the centres as data instead of constants, all iterations share one piece of compiled code.
+    each = F.posexplode(array_literal(models, "array<array<double>>")).alias("model", "centres")
+    return nearest_centre(rows.select("*", each), k, width)
 
 
 def assign(rows: DataFrame, centres: Centres) -> DataFrame:

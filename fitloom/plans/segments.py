@@ -1,11 +1,12 @@
 """Segments of the car market, found by k-means on standardised listings."""
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators import cluster_reports, grouped_kmeans, kmeans
+from fitloom.operators import cluster_reports, kmeans
+from fitloom.operators.grouped_kmeans import GroupedKMeans
 from fitloom.plans.inputs import LISTING_FEATURES, listings
 from fitloom.plans.preparation import wide_vectors_standardize
 from fitloom.runtime import cached, concurrently, small_table
@@ -41,23 +42,16 @@ def kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments and their costs for every k from 2 to 8, to choose their number by."""
     points, _ = kmeans.standardized_points(listings(spark, data_dir), LISTING_FEATURES)
-
-    def segments_for(k: int) -> DataFrame:
-        return cluster_reports.cluster_costs(points, kmeans.fit_centres(points, k)).select(F.lit(k).alias("k"), "*")
-
-    with cached(points):
-        return reduce(DataFrame.union, concurrently(spark, segments_for, CANDIDATE_KS))
+    costs = cluster_reports.costs_for_each(points, kmeans.fit_for_each(points, CANDIDATE_KS))
+    return costs.select(F.lit(list(CANDIDATE_KS))[F.col("model")].alias("k"), "cluster", "centre", "n_rows", "wssse")
 
 
 def kmeans_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well separated the segments are for every k from 2 to 8. Cost always falls with k; this has a best."""
     points, _ = kmeans.standardized_points(listings(spark, data_dir), LISTING_FEATURES)
-
-    def silhouette_for(k: int) -> float | None:
-        return cluster_reports.silhouette(points, kmeans.fit_centres(points, k))
-
     with cached(points):
-        scores = concurrently(spark, silhouette_for, CANDIDATE_KS)
+        models = kmeans.fit_for_each(points, CANDIDATE_KS)
+        scores = concurrently(spark, partial(cluster_reports.silhouette, points), models)
     by_k = {k: score for k, score in zip(CANDIDATE_KS, scores) if score is not None}
     best = max(by_k, key=by_k.get, default=None)
     rows = [(k, score, k == best) for k, score in by_k.items()]
@@ -89,16 +83,13 @@ def kmeans_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each car's segment within its own maker's range."""
     cars = listings(spark, data_dir, keep=["make"])
-    width = len(LISTING_FEATURES)
     points, scaler = kmeans.standardized_points(cars, LISTING_FEATURES, keys=["make"])
-    start = grouped_kmeans.starting_centres(points, "make")
-    makes = grouped_kmeans.refine_group_centres(points, start, "make", width)
+    makes = GroupedKMeans(points, "make", len(LISTING_FEATURES)).fit()
     scaled = cars.select("spec_id", "make", scaler.scale(F.array(*LISTING_FEATURES)).alias("scaled"))
-    return grouped_kmeans.assign_in_groups(scaled, makes, "make", width).select("spec_id", "make", "cluster")
+    return makes.assign(scaled).select("spec_id", "make", "cluster")
 
 
 def wide_vectors_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ready-made vectors, standardised and divided into four clusters."""
-    vectors = wide_vectors_standardize(spark, data_dir)
-    points = vectors.select("vec_id", F.col("scaled_features").alias("scaled"), F.lit(1).alias("n_rows"))
-    return kmeans.assign(points, kmeans.fit_centres(points)).select("vec_id", "cluster", "sq_distance")
+    vectors = wide_vectors_standardize(spark, data_dir).withColumnRenamed("scaled_features", "scaled")
+    return kmeans.cluster_wide_vectors(vectors).select("vec_id", "cluster", "sq_distance")

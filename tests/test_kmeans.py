@@ -5,9 +5,9 @@ import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 
-from fitloom.operators import cluster_reports, grouped_kmeans, kmeans
+from fitloom.operators import cluster_reports, kmeans
+from fitloom.operators.grouped_kmeans import GroupedKMeans
 from fitloom.plans import inputs_sql, preparation_sql, segments
-from fitloom.plans.inputs import LISTING_FEATURES, listings
 from fitloom.runtime import small_table
 from tests import awkward_tables, brute_force
 from tests.support import assert_rows, run_sql
@@ -69,6 +69,21 @@ def test_rare_strays_do_not_take_centres_from_common_vectors(spark, copies):
     assert_rows(centres, [[np.average(values[groups == i, 0], weights=weights[groups == i])] for i in range(4)])
 
 
+def test_every_round_sees_all_rows_whatever_their_number_and_layout(spark):
+    rng = np.random.default_rng(1)
+    vectors, copies = rng.normal(size=(300, 2)), rng.integers(1, 2000, 300)
+    rows = np.repeat(vectors, copies, axis=0)
+    assert len(rows) > 250_000
+
+    def points(factor: int):
+        return small_table(spark, zip(vectors.tolist(), (copies * factor).tolist()), POINTS)
+
+    start = kmeans.starting_centres(points(1), k=4)
+    for n_rounds, some in ((1, points(1)), (3, points(10**6).repartition(3))):
+        expected = brute_force.lloyd(rows, start, n_rounds)
+        assert np.array(kmeans.fit_centres(some, max_iterations=n_rounds)) == pytest.approx(expected)
+
+
 def test_summary_describes_its_own_centres(spark, filled_dir):
     _, unscaled, points = brute_force.listings(filled_dir)
     rows = sorted(segments.kmeans_cluster_summary(spark, filled_dir).collect())
@@ -154,27 +169,26 @@ def test_each_make_is_segmented_on_its_own(spark, filled_dir):
         n_distinct = len(np.unique(points[members], axis=0))
         assert len(np.unique(np.column_stack([points[members], clusters]), axis=0)) == n_distinct
         assert set(clusters) == set(range(min(4, n_distinct)))
-        if n_distinct >= 100:
+        if members.sum() >= 100 and n_distinct > 1:
             at_home, variation_left = fit_quality(points[members], clusters)
             assert at_home >= 0.9
             assert variation_left <= 0.7
 
 
-def test_groups_too_large_for_one_task_are_refined_on_all_their_points(spark, sample_dir):
-    cars = listings(spark, sample_dir, keep=["aspire"]).replace("std", None, "aspire")
-    points, _ = kmeans.standardized_points(cars, LISTING_FEATURES, ["aspire"])
-    start = grouped_kmeans.starting_centres(points, "aspire", max_points_per_task=200)
-    starts = {row.aspire: row for row in start.collect()}
-    assert {key for key, row in starts.items() if not row.is_final} == {None, "turbo"}
-
-    refined = grouped_kmeans.refine_group_centres(points, start, "aspire", width=5, max_iterations=3).collect()
-    assert len(refined) == len(starts)
-    all_points = points.collect()
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
+def test_groups_of_every_size_take_the_same_rounds_on_all_their_points(spark, max_broadcast_bytes):
+    rng = np.random.default_rng(2)
+    sizes = {"nine tenths": 900, None: 90, "one": 1, "two": 2, "three": 3, "four": 4}
+    vectors = {make: rng.normal(size=(size, 2)) for make, size in sizes.items()}
+    rows = [(make, vector, 1 + i % 3) for make in sizes for i, vector in enumerate(vectors[make].tolist())]
+    model = GroupedKMeans(small_table(spark, rows, f"make string, {POINTS}"), "make", 2, 4, max_broadcast_bytes)
+    starts = {group.make: group.centres for group in model.start().groups.collect()}
+    refined = model.refine(max_iterations=3, min_gain=0).groups.collect()
+    assert Counter(group.make for group in refined) == Counter(sizes.keys())
     for group in refined:
-        own = np.array([row.scaled for row in all_points if row.aspire == group.aspire for _ in range(row.n_rows)])
-        first = starts[group.aspire]
-        expected = first.centres if first.is_final else brute_force.lloyd(own, first.centres, iterations=3)
-        assert np.array(group.centres) == pytest.approx(np.array(expected))
+        own = np.repeat(vectors[group.make], 1 + np.arange(sizes[group.make]) % 3, axis=0)
+        assert len(np.unique(group.centres, axis=0)) == len(group.centres) == min(4, sizes[group.make])
+        assert np.array(group.centres) == pytest.approx(brute_force.lloyd(own, starts[group.make], iterations=3))
 
 
 def test_wide_vectors_are_clustered(spark, filled_dir):
