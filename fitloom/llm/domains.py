@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.ragged import Ragged, slice_bounds, struct_of, text_slices
 from fitloom.llm.tables import with_fields_of
-from fitloom.llm.tokens import DEFAULT_VOCABULARY, ENCODING_SLICE_BYTES, text_encoder, vocabulary_path
+from fitloom.llm.tokens import shipped_encoder
 
 _BUCKET_BITS = 16
 # A prime near 2**32 divided by the golden ratio, which spreads runs of bytes evenly over the buckets.
@@ -36,16 +35,14 @@ class DomainClassifier:
         belongs half to each. What it lacks of 1 belongs to other labels. A null or empty text has one token, and
         the priors as its membership. Rows are judged one by one, and columns with these two names are replaced.
         """
-        definition = Path(tokenizer_file or vocabulary_path(DEFAULT_VOCABULARY)).read_bytes()
+        encoder = shipped_encoder(tokenizer_file)
+
+        def profile(texts: pa.Array) -> pa.Array:
+            return struct_of(n_tokens=encoder()(texts).lengths + 1, membership=self.membership(texts))
 
         @F.arrow_udf("n_tokens bigint, membership array<double>")
-        def profiled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = text_encoder(definition)
-            for texts in batches:
-                slices = text_slices(texts, ENCODING_SLICE_BYTES)
-                yield pa.concat_arrays(
-                    [struct_of(n_tokens=encode(some).lengths + 1, membership=self.membership(some)) for some in slices]
-                )
+        def profiled(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([profile(some) for some in text_slices(texts)])
 
         return with_fields_of(docs, profiled, "text")
 

@@ -5,8 +5,6 @@ into the same few tokens again and again. What is usual differs by language, so
 """
 
 import base64
-from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.ragged import Ragged, bounds_of, struct_of, text_slices
 from fitloom.llm.tables import look_up
-from fitloom.llm.tokens import WordEncoder, vocabulary_path
+from fitloom.llm.tokens import WordEncoder, per_worker, vocabulary_path
 from fitloom.llm.words import Words, in_repeated_runs, split_lines
 from fitloom.runtime import staged
 
@@ -44,6 +42,7 @@ _SCRIPT_BYTES = {
     "Han and kana": [*range(0xE3, 0xEA)],
     "Hangul": [*range(0xEA, 0xEE)],
 }
+_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 # How the byte-level vocabulary expects its input to be split.
 _BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SYMBOLS = "[#*$%&|<>]"
@@ -107,14 +106,11 @@ def measures(text: Column | str, tokenizer_dir: str | None = None) -> Column:
     windows of about a hundred pieces. ``entropy_ratio`` is that over the most the windows could have, which does
     not depend on the text's length.
     """
-    piece_model = Path(vocabulary_path("piece_bpe_32k.model", tokenizer_dir)).read_bytes()
-    byte_ranks = Path(vocabulary_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir)).read_bytes()
+    meter = per_worker(_Meter, *[vocabulary_path(name, tokenizer_dir) for name in _VOCABULARIES])
 
     @F.arrow_udf(_MEASURES)
-    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        meter = _Meter(piece_model, byte_ranks)
-        for texts in batches:
-            yield pa.concat_arrays([meter.measure(some) for some in text_slices(texts)])
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([meter().measure(some) for some in text_slices(texts)])
 
     return measured(text)
 
@@ -138,7 +134,7 @@ def _is_within(band: Column, name: str) -> Column:
 
 
 class _Meter:
-    """The two vocabularies, loaded once per task."""
+    """The two vocabularies, and all measures that are taken within a task."""
 
     def __init__(self, piece_model: bytes, byte_ranks: bytes):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
@@ -183,8 +179,7 @@ def _in_chunks(words: Words, max_chars: int = 1000) -> Words:
         return words
     distinct = words.vocabulary.to_pylist()
     chunks = [word[start : start + max_chars] for word in distinct for start in range(0, len(word), max_chars)]
-    by_word = Ragged(np.arange(len(chunks)), bounds_of(n_chunks)).take(words.codes.values)
-    return Words(pa.array(chunks), Ragged(by_word.values, by_word.bounds[words.codes.bounds]))
+    return Words(pa.array(chunks), words.codes.expand(Ragged(np.arange(len(chunks)), bounds_of(n_chunks))))
 
 
 def _entropy(tokens: Ragged) -> tuple[np.ndarray, np.ndarray]:

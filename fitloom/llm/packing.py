@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fitloom.llm.tables import total_before
-from fitloom.llm.tokens import END_ID, TOKEN_ID, token_count, token_ids
+from fitloom.llm.tokens import END_ID, TOKEN_ID, shipped_encoder, token_count, tokenise_batches
 from fitloom.runtime import staged
 
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
@@ -64,9 +64,10 @@ def pack(
     """
     if max_tokens < 1 or open_windows < 1:
         raise ValueError("max_tokens and open_windows must be at least 1.")
+    encoder = shipped_encoder(tokenizer_file)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = best_fit(_cut(batches, max_tokens), max_tokens, open_windows)
+        windows = best_fit(_cut(tokenise_batches(batches, encoder(), end_id), max_tokens), max_tokens, open_windows)
         return _as_batches(windows, part=2 * TaskContext.get().partitionId())
 
     def merge_leftovers(leftovers: pa.Table) -> pa.Table:
@@ -77,8 +78,8 @@ def pack(
         return pa.Table.from_batches(batches, _WINDOWS)
 
     schema = from_arrow_schema(_WINDOWS)
-    tokens = docs.select(F.col("doc_id").cast("bigint"), token_ids("text", tokenizer_file, end_id).alias("ids"))
-    windows = staged(tokens.mapInArrow(pack_partition, schema), "zstd")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    windows = staged(texts.mapInArrow(pack_partition, schema), "zstd")
     leftovers = windows.where("is_open").withColumn("merge", F.floor(F.col("part") / (2 * _PARTITIONS_PER_MERGE)))
     merged = staged(leftovers.groupBy("merge").applyInArrow(merge_leftovers, schema), "zstd")
     sequences = windows.where(~F.col("is_open")).unionByName(merged)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays are many times the size of their texts, so a batch is taken on in slices of about this size.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 3 * 2**20
 
 
 class Ragged(NamedTuple):
@@ -20,7 +20,7 @@ class Ragged(NamedTuple):
 
     @classmethod
     def from_lists(cls, rows: Sequence[Sequence[int]], dtype: np.dtype) -> "Ragged":
-        return cls(np.fromiter(chain.from_iterable(rows), dtype), bounds_of([len(row) for row in rows]))
+        return cls(np.fromiter(chain.from_iterable(rows), dtype), bounds_of(list(map(len, rows))))
 
     @classmethod
     def from_binary(cls, rows: pa.Array, dtype: np.dtype = np.uint8) -> "Ragged":
@@ -58,6 +58,11 @@ class Ragged(NamedTuple):
         lengths = self.lengths[rows]
         return Ragged(self.values[ranges(self.bounds[rows], lengths)], bounds_of(lengths))
 
+    def expand(self, table: "Ragged") -> "Ragged":
+        """The same rows, with each value replaced by all values of the row of ``table`` that it names."""
+        parts = table.take(self.values)
+        return Ragged(parts.values, parts.bounds[self.bounds])
+
     def sums(self, amounts: np.ndarray) -> np.ndarray:
         """Add up, row by row, one amount per value; an empty row gives 0."""
         dtype = np.int64 if amounts.dtype.kind in "bi" else amounts.dtype

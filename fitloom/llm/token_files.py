@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fitloom.llm.huffman import CanonicalCode, limited_lengths
 from fitloom.llm.ragged import Ragged, bounds_of, slice_bounds, struct_of
 from fitloom.llm.tables import total_before
-from fitloom.llm.tokens import END_ID, TOKEN_ID, token_ids
+from fitloom.llm.tokens import END_ID, TOKEN_ID, shipped_encoder, tokenise_batches
 from fitloom.runtime import staged
 
 
@@ -35,7 +35,9 @@ def write_token_files(
     all stored; blocks with the same ``doc_id`` lie in an order fixed by their bytes, and null ids come first. An empty
     table gives a folder without blocks. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    tokens = staged(docs.select("doc_id", token_ids("text", tokenizer_file, end_id).alias("ids")), "zstd")
+    encoder, texts = shipped_encoder(tokenizer_file), docs.select(F.col("doc_id").cast("bigint"), "text")
+    tokens = texts.mapInArrow(lambda batches: tokenise_batches(batches, encoder(), end_id), "doc_id bigint, ids binary")
+    tokens = staged(tokens, "zstd")
     counts = tokens.select("ids").mapInArrow(_count_ids, "token_id int, n_uses bigint")
     # One row per id of the vocabulary at most.
     code = counts.groupBy("token_id").agg(F.sum("n_uses").alias("n_uses")).toArrow().sort_by("token_id")

@@ -1,27 +1,33 @@
 """Token ids from public vocabularies. Ids travel as one binary value per text, which Spark copies in one go."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fitloom.llm.ragged import Ragged, bounds_of, text_slices
+from fitloom.llm.ragged import Ragged, bounds_of, slice_bounds
 from fitloom.llm.words import Words, split_words
 
 TOKEN_ID = np.dtype("<u4")
 END_ID = 1
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_MAX_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 10_000
-# Larger slices than usual, because each one looks all remembered words over.
-ENCODING_SLICE_BYTES = 4 * 2**20
+# The letters of ASCII and Latin-1, and the punctuation that may close a plain word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PUNCTUATION = '.,;:!?")#$%&*'
+
+_MAX_REMEMBERED_WORDS = 400_000
+_WORDS_PER_CALL = 500
+
+Loaded = TypeVar("Loaded")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -29,6 +35,26 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def per_worker(load: Callable[..., Loaded], *paths: str) -> Callable[[], Loaded]:
+    """A function that gives a task ``load(*contents of the files)``; executors need not reach the paths.
+
+    A Python worker keeps a broadcast from task to task, and the loaded vocabulary and its remembered words with it.
+    """
+    shipped = SparkSession.active().sparkContext.broadcast({"files": [Path(path).read_bytes() for path in paths]})
+
+    def loaded() -> Loaded:
+        if "loaded" not in shipped.value:
+            shipped.value["loaded"] = load(*shipped.value["files"])
+        return shipped.value["loaded"]
+
+    return loaded
+
+
+def shipped_encoder(tokenizer_file: str | None = None) -> Callable[[], Callable[[pa.Array], Ragged]]:
+    """The `text_encoder` of a file, `per_worker`."""
+    return per_worker(text_encoder, tokenizer_file or vocabulary_path(DEFAULT_VOCABULARY))
+
+
 class WordEncoder:
     """Encodes texts word by word, and asks the tokenizer only for words that it does not remember.
 
@@ -37,70 +63,87 @@ class WordEncoder:
 
     def __init__(self, encode_all: Callable[[list[str]], list[list[int]]]):
         self._encode_all = encode_all
-        self._words = pa.array([], pa.string())
+        self._slots: dict[str, int] = {}
         self._ids = Ragged.from_lists([], TOKEN_ID)
 
     def __call__(self, words: Words) -> Ragged:
-        slots = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(self._slots.get, distinct, repeat(-1)), np.int64)
         is_new = slots < 0
-        new_words = words.vocabulary.filter(is_new).cast(pa.string())
-        slots[is_new] = len(self._words) + np.arange(len(new_words))
+        new_words = distinct[is_new].tolist()
+        slots[is_new] = len(self._slots) + np.arange(len(new_words))
         known_ids = self._extended(new_words)
-        if len(self._words) < _MAX_REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), known_ids
-        by_word = known_ids.take(slots[words.codes.values])
-        return Ragged(by_word.values, by_word.bounds[words.codes.bounds])
+        if len(self._slots) < _MAX_REMEMBERED_WORDS:
+            self._slots.update(zip(new_words, slots[is_new].tolist()))
+            self._ids = known_ids
+        return words.codes.expand(known_ids.take(slots))
 
-    def _extended(self, new_words: pa.Array) -> Ragged:
+    def _extended(self, new_words: list[str]) -> Ragged:
         parts = [self._ids]
         for start in range(0, len(new_words), _WORDS_PER_CALL):
-            some = new_words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            parts.append(Ragged.from_lists(self._encode_all(some), TOKEN_ID))
+            parts.append(Ragged.from_lists(self._encode_all(new_words[start : start + _WORDS_PER_CALL]), TOKEN_ID))
         lengths = np.concatenate([part.lengths for part in parts])
         return Ragged(np.concatenate([part.values for part in parts]), bounds_of(lengths))
 
 
-def load_tokenizer(definition: bytes) -> Callable[[list[str]], list[list[int]]]:
-    """The encoding function, without special tokens, of a ``tokenizers`` JSON file."""
+def text_encoder(definition: bytes) -> Callable[[pa.Array], Ragged]:
+    """The ids of whole texts, without special tokens, under a ``tokenizers`` JSON file.
+
+    A vocabulary that ignores case and white space, and keeps letters apart from punctuation, gives a text the ids
+    of its parts. Only distinct parts then need encoding. A probe shows whether this is such a vocabulary.
+    """
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def text_encoder(definition: bytes) -> Callable[[pa.Array], Ragged]:
-    """The ids of whole texts: word by word where the vocabulary drops white space, so that both ways agree."""
-    encode_all = load_tokenizer(definition)
-    probe = " Two  words,\n\tthen 3\x0b\x0cmore\r\n"
-    whole, *by_word = encode_all([probe, *probe.split()])
-    if whole != [token for word in by_word for token in word]:
-        return lambda texts: Ragged.from_lists(encode_all(texts.to_pylist()), TOKEN_ID)
-    encode_words = WordEncoder(encode_all)
-    return lambda texts: encode_words(split_words(texts))
+    encode_parts = WordEncoder(_part_encoder(tokenizer))
 
+    def as_wholes(texts: pa.Array) -> Ragged:
+        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return Ragged.from_lists([encoding.ids for encoding in encodings], TOKEN_ID)
 
-def token_ids(text: Column | str, tokenizer_file: str | None = None, end_id: int = END_ID) -> Column:
-    """The ids of a whole text and then ``end_id``, as little-endian unsigned 32-bit integers; null is empty text.
+    def by_parts(texts: pa.Array) -> Ragged:
+        vocabulary, codes = split_words(texts)
+        return codes.expand(encode_parts(_parts_of(vocabulary)))
 
-    The vocabulary is read here and sent along with the tasks, so executors need not reach the file.
-    """
-    definition = Path(tokenizer_file or vocabulary_path(DEFAULT_VOCABULARY)).read_bytes()
+    added = [f"x{token.content}x" for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = pa.array([" Two  words,\n\tthen 3\x0b\x0cmore\r\n", _LETTERS + _PUNCTUATION, *_LETTERS, *added])
+    return by_parts if np.array_equal(by_parts(probe).values, as_wholes(probe).values) else as_wholes
 
-    @F.arrow_udf("binary")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = text_encoder(definition)
-        for texts in batches:
-            slices = text_slices(texts, ENCODING_SLICE_BYTES)
-            yield pa.concat_arrays([_ended(encode(some), end_id).to_binary() for some in slices])
 
-    return encoded(text)
+def tokenise_batches(
+    batches: Iterable[pa.RecordBatch], encode: Callable[[pa.Array], Ragged], end_id: int
+) -> Iterator[pa.RecordBatch]:
+    """Replace each whole ``text``, null as empty, by ``ids``: its ids and then ``end_id``, as `TOKEN_ID` bytes."""
+    for batch in batches:
+        for rows in slice_bounds(batch["text"]):
+            ids = encode(batch["text"][rows].fill_null(""))
+            ended = Ragged(np.insert(ids.values, ids.bounds[1:], end_id), bounds_of(ids.lengths + 1))
+            yield batch[rows].drop_columns("text").append_column("ids", ended.to_binary())
 
 
 def token_count(ids: Column | str) -> Column:
     return (F.octet_length(ids) / TOKEN_ID.itemsize).cast("bigint")
 
 
-def _ended(ids: Ragged, end_id: int) -> Ragged:
-    return Ragged(np.insert(ids.values, ids.bounds[1:], end_id), bounds_of(ids.lengths + 1))
+def _parts_of(words: pa.Array) -> Words:
+    """A plain word becomes its letters in lower case, and its closing punctuation. Any other word stays whole."""
+    letters, punctuation = pc.extract_regex(words, f"^(?P<a>[{_LETTERS}]+)(?P<b>[{_PUNCTUATION}]*)$").flatten()
+    return split_words(pc.coalesce(pc.binary_join_element_wise(pc.utf8_lower(letters), punctuation, " "), words))
+
+
+def _part_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """A run of letters goes straight to the tokenizer's model. Normalising and splitting it would cost far more."""
+    letters, merge = frozenset(_LETTERS.lower()), tokenizer.model.tokenize
+    spelling = {
+        ord(letter): "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+        for letter in (letters if tokenizer.pre_tokenizer else ())
+    }
+
+    def encode(part: str) -> list[int]:
+        if letters.issuperset(part):
+            return [token.id for token in merge(part.translate(spelling))]
+        return tokenizer.encode(part, add_special_tokens=False).ids
+
+    return lambda parts: list(map(encode, parts))
