@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scratch_to_release: ContextVar[list | None] = ContextVar("scratch_to_release", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
@@ -54,9 +57,28 @@ def write_scratch(spark: SparkSession, write: Callable[[str], object]) -> str:
     write(folder)
     file_system, location = files.locate(spark, folder)
     file_system.deleteOnExit(location)
+    if (to_release := _scratch_to_release.get()) is not None:
+        to_release.append((file_system, location))
     return folder
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this block, or decorated function, has made as soon as it ends.
+
+    Whatever it passes on must therefore be stored elsewhere, or collected.
+    """
+    made: list = []
+    token = _scratch_to_release.set(made)
+    try:
+        yield
+    finally:
+        _scratch_to_release.reset(token)
+        for file_system, location in made:
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot change them.
 
@@ -99,7 +121,7 @@ def concurrently(
 ) -> list[Result]:
     """Run one Spark action per item, side by side, and return the results in the items' order."""
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 
