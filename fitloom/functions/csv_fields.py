@@ -6,6 +6,8 @@ a quote and ``\\`` a backslash. A line is broken if such a field never closes, o
 follows it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,13 @@ def split_fields(line: str) -> Column:
 def field_value(field: str) -> Column:
     """One element of `split_fields`; null if it is empty, whether it was quoted or not."""
     return F.expr(f"if({field} = '', NULL, {field})")
+
+
+def named_fields(fields: str, names: Sequence[str]) -> dict[str, Column]:
+    """The leading `split_fields` by position. Surplus ones are ignored; missing and empty ones are null."""
+    return {name: field_value(f"get({fields}, {position})") for position, name in enumerate(names)}
+
+
+def is_filled(line: str) -> Column:
+    """Whether a line holds more than spaces."""
+    return F.trim(line) != ""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import array_literal, array_sql
 from fitloom.operators.summaries import Summary, quantile_summary, summarize
-from fitloom.runtime import staged
+from fitloom.runtime import small_table, staged
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -35,6 +35,15 @@ def with_row_ids(rows: DataFrame, order_by: Sequence[str] = (), name: str = "row
     return placed.withColumn(name, F.get(array_literal(first_ids, "bigint"), partition) + place)
 
 
+def with_stored_row_ids(table: DataFrame, name: str = "row_id") -> DataFrame:
+    """Number a scan of whole Parquet files 1 to n by the rows' places in them; only the files' sizes are collected."""
+    placed = table.withColumns({"_file": F.col("_metadata.file_name"), name: F.col("_metadata.row_index")})
+    sizes = dict(sorted(placed.groupBy("_file").count().collect()))
+    firsts = zip(sizes, accumulate(sizes.values(), initial=1))
+    shifted = placed.join(F.broadcast(small_table(table.sparkSession, firsts, "_file string, _first bigint")), "_file")
+    return shifted.withColumn(name, F.col(name) + F.col("_first")).drop("_file", "_first")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``place`` from 1.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.profiling import row_count
 from fitloom.runtime import computed_once
-from fitloom.sources.datasets import Dataset
+from fitloom.sources.datasets import BROKEN_LINE, Dataset
 
 
 class InvalidInputError(ValueError):
@@ -31,7 +31,8 @@ def with_typed_fields(raw: DataFrame, dataset: Dataset) -> DataFrame:
 def with_faults(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Add ``n_faults`` and the first fault's ``column_name``, ``reason`` and ``raw_value`` to `with_typed_fields`.
 
-    The reason is ``'null'`` or ``'malformed'``, and null for a usable row.
+    The reason is ``'null'`` or ``'malformed'``, and null for a usable row. A CSV line that could not be split
+    is ``'broken'`` as a whole: it has no column to blame, and its text is the value.
     """
     columns = [field.column for field in dataset.fields]
     first = F.expr("int(array_position(_faulty, true) - 1)")
@@ -40,12 +41,16 @@ def with_faults(rows: DataFrame, dataset: Dataset) -> DataFrame:
         "column_name": F.get(F.lit(columns), first),
         "raw_value": F.get(F.array(*columns), first),
     }
-    return (
+    checked = (
         rows.withColumn("_faulty", F.expr(f"array({', '.join(_fault_tests(dataset))})"))
         .withColumns(faults)
         .withColumn("reason", F.expr("CASE WHEN n_faults > 0 THEN nvl2(raw_value, 'malformed', 'null') END"))
         .drop("_faulty")
     )
+    if BROKEN_LINE not in rows.columns:
+        return checked
+    if_broken = {"reason": F.lit("broken"), "column_name": F.lit(None), "raw_value": F.col(BROKEN_LINE)}
+    return checked.withColumns({name: F.nvl2(BROKEN_LINE, value, name) for name, value in if_broken.items()})
 
 
 def checked_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -65,10 +70,15 @@ def _fault_tests(dataset: Dataset) -> list[str]:
 
 def require_usable(raw: DataFrame, dataset: Dataset) -> None:
     """Raise `InvalidInputError`, naming the table, the column and a bad value, unless all rows are usable."""
-    fault = rejected_rows(raw, dataset).first()
+    require_none(rejected_rows(raw, dataset), dataset)
+
+
+def require_none(rejected: DataFrame, dataset: Dataset) -> None:
+    """Like `require_usable`, for rows that have been checked already."""
+    fault = rejected.first()
     if fault is not None:
         raise InvalidInputError(
-            f"{dataset.name}.{fault.column_name} is {fault.reason} where {dataset.key} is "
+            f"{dataset.name}.{fault.column_name or 'line'} is {fault.reason} where {dataset.key} is "
             f"{fault[dataset.key]}: {fault.raw_value!r}"
         )
 

@@ -11,7 +11,7 @@ from fitloom.sources import files
 from fitloom.sources.csv_files import read_csv_headers, read_csv_lines
 from fitloom.sources.datasets import AUTO_MPG, CSV_LINES, TRAINING_INPUTS, TWEETS, Dataset
 from fitloom.sources.outcome_table import OutcomeTable
-from fitloom.sources.tables import read_table
+from fitloom.sources.tables import read_delivery, read_table
 
 
 def delivered_lines(
@@ -85,7 +85,7 @@ def input_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_dir or new_folder(spark, "quarantine")
 
     def divide(dataset: Dataset) -> DataFrame:
-        checked = validation.checked_rows(read_table(spark, data_dir, dataset), dataset)
+        checked = validation.checked_rows(read_delivery(spark, data_dir, dataset), dataset)
         table = OutcomeTable(spark, f"{folder}/{dataset.name}", checked.schema)
         table.create(checked)
         return table.rejected().select(

@@ -3,31 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.csv_fields import is_filled, named_fields, split_fields
 from fitloom.operators.joins import lookup_join
-from fitloom.runtime import staged
-from fitloom.sources.datasets import Dataset
+from fitloom.runtime import computed_once, staged
+from fitloom.sources.datasets import BROKEN_LINE, Dataset
 
 
 def read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """A CSV file, or a folder of them, in the shape of the stored table.
+    """A CSV file, or a folder of them, in the shape of the stored table and with the column `BROKEN_LINE`.
 
-    Columns that a delivery does not carry are null. Records without an id of their own are numbered from
-    1 in the order of file names and lines; a delivered id that is no integer is replaced by a hash of
-    the record.
+    Headers and blank lines are skipped. A line whose quoting is broken keeps its text in that column and has null
+    in every field, so nothing takes it for usable. Columns that a delivery does not carry are null. Records
+    without an id of their own are numbered from 1 in the order of file names and lines; a delivered id that is
+    no integer is replaced by a hash of the line.
     """
-    schema = ", ".join(f"{column} string" for column in dataset.csv_columns)
-    records = spark.read.schema(schema).option("header", True).csv(path)
-    if "raw_id" in records.columns:
-        key = F.coalesce(F.col("raw_id").try_cast("bigint"), F.xxhash64(*records.columns))
-        records = records.withColumn(dataset.key, key)
-    else:
-        records = _in_file_order(records, dataset.key, per_file=False)
-    absent = {
-        column: F.lit(None).cast(data_type)
-        for column, data_type in dataset.columns.items()
-        if column not in records.columns
-    }
-    return records.withColumns(absent).select(*dataset.columns)
+    lines = _numbered_lines(spark, path).where((F.col("line_no") > 1) & is_filled("value"))
+    fields = named_fields("fields", dataset.csv_columns)
+    key = F.col("record_no")
+    if "raw_id" in fields:
+        key = F.coalesce(fields["raw_id"].try_cast("bigint"), F.xxhash64("value"))
+    absent = {column: F.lit(None).cast(data_type) for column, data_type in dataset.columns.items()}
+    columns = absent | fields | {dataset.key: key, BROKEN_LINE: F.when(F.isnull("fields"), F.col("value"))}
+    split = computed_once(lines, {"fields": split_fields("value")})
+    return split.withColumns(columns).select(*dataset.columns, BROKEN_LINE)
 
 
 def read_csv_lines(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
@@ -35,8 +33,7 @@ def read_csv_lines(spark: SparkSession, path: str, dataset: Dataset) -> DataFram
 
     ``file_id`` is the ``xxhash64`` of the file's URI, so it stays the same when more files arrive.
     """
-    lines = _in_file_order(spark.read.text(path), "line_no", per_file=True)
-    return lines.select(
+    return _numbered_lines(spark, path).select(
         F.xxhash64("_file").alias("file_id"),
         "line_no",
         F.lit(dataset.name).alias("dataset"),
@@ -54,24 +51,28 @@ def read_csv_headers(spark: SparkSession, path: str, dataset: Dataset) -> DataFr
     return headers.selectExpr("file_id", "1L AS line_no", f"'{dataset.name}' AS dataset", "line_text")
 
 
-def _in_file_order(records: DataFrame, name: str, per_file: bool) -> DataFrame:
-    """Number the records of a file scan from 1, however Spark cuts the files into blocks.
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its ``line_no`` in its file and its ``record_no`` in all files, which leaves headers out.
 
-    Each block is numbered where it is read. Only the blocks' sizes, one row per block, meet in a window,
-    and each record then looks up how far its block is shifted.
+    Each block of a file is numbered where it is read. Only the blocks' sizes, one row per block, meet in a
+    window, and each line then looks up how far its block is shifted.
     """
     located = staged(
-        records.select(
-            "*",
+        spark.read.text(path).select(
+            "value",
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block_start"),
             F.monotonically_increasing_id().alias("_position"),
         )
     )
     sizes = located.groupBy("_file", "_block_start").agg(F.count("*").alias("_size"), F.min("_position").alias("first"))
-    in_order = (Window.partitionBy("_file") if per_file else Window).orderBy("_file", "_block_start")
-    n_earlier = F.sum("_size").over(in_order) - F.col("_size")
+    n_records = F.col("_size") - (F.col("_block_start") == 0).cast("int")
+    ends = {
+        "line_no": F.sum("_size").over(Window.partitionBy("_file").orderBy("_block_start")),
+        "record_no": F.sum(n_records).over(Window.orderBy("_file", "_block_start")),
+    }
+    last_position = F.col("first") + F.col("_size") - 1
     block = F.concat_ws(" ", "_block_start", "_file").alias("_block")
-    shifts = staged(sizes.select(block, "_size", (n_earlier + 1 - F.col("first")).alias("_shift")))
+    shifts = staged(sizes.select(block, "_size", *[(end - last_position).alias(name) for name, end in ends.items()]))
     shifted = lookup_join(located.select("*", block), shifts, "_block", uses="_size")
-    return shifted.withColumn(name, F.col("_position") + F.col("_shift"))
+    return shifted.withColumns({name: F.col("_position") + F.col(name) for name in ends})

@@ -16,6 +16,9 @@ DEFAULT_HORSEPOWER = 80.0
 
 EMBEDDING_WIDTH = 64
 
+# The column in which rows read from CSV files carry the text of a line whose quoting is broken.
+BROKEN_LINE = "broken_line"
+
 
 @dataclass(frozen=True)
 class Field:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.sources import files
 from fitloom.sources.csv_files import read_csv
-from fitloom.sources.datasets import Dataset
+from fitloom.sources.datasets import BROKEN_LINE, Dataset
 
 # The most input that one micro-batch takes on; a larger backlog is worked off in several.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -15,9 +15,14 @@ _MIN_BYTES_PER_TASK = 128 * 2**10
 
 
 def read_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """The declared columns of `read_delivery`."""
+    return read_delivery(spark, data_dir, dataset).drop(BROKEN_LINE)
+
+
+def read_delivery(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """``<data_dir>/<name>.parquet``, or ``<data_dir>/<name>.csv`` where only that was delivered.
 
-    Either may be one file or a folder of files.
+    Either may be one file or a folder of files. Rows from CSV files also carry the text of a broken line.
     """
     base = f"{data_dir}/{dataset.name}"
     only_csv = not files.exists(spark, f"{base}.parquet") and files.exists(spark, f"{base}.csv")

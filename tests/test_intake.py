@@ -1,10 +1,12 @@
 """Reading CSV files, and storing accepted and rejected rows. All delivered lines here are made up."""
 
+import re
 from pathlib import Path
 
 import pytest
 
-from fitloom.operators.deliveries import REJECTION_COLUMNS
+from fitloom.jobs.run import JobRun
+from fitloom.operators.deliveries import REJECTION_COLUMNS, type_lines
 from fitloom.operators.validation import InvalidInputError
 from fitloom.plans import intake, preparation
 from fitloom.runtime import small_table
@@ -12,7 +14,7 @@ from fitloom.sources.csv_files import read_csv, read_csv_lines
 from fitloom.sources.datasets import AUTO_MPG, CSV_LINES, TRAINING_INPUTS, TWEETS
 from fitloom.sources.tables import read_table
 from tests import awkward_tables
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows, run_sql, session_settings
 
 FUEL_HEADER = ",".join(AUTO_MPG.csv_header)
 
@@ -32,10 +34,10 @@ def fuel_lines(spark, file_id, texts):
 def test_csv_files_are_read_by_position_as_strings(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": ["X,Y,Z", '7,1,"Hi, there"', "8,,", "n/a,0,no id"]})
     rows = read_csv(spark, folder, TWEETS)
-    assert dict(rows.dtypes) == TWEETS.columns
+    assert dict(rows.dtypes) == TWEETS.columns | {"broken_line": "string"}
     by_text = {row.tweet: row for row in rows.collect()}
-    assert by_text["Hi, there"] == (7, "1", "Hi, there", None, None)
-    assert by_text[None] == (8, None, None, None, None)
+    assert by_text["Hi, there"] == (7, "1", "Hi, there", None, None, None)
+    assert by_text[None] == (8, None, None, None, None, None)
     assert by_text["no id"].tweet_id is not None
 
 
@@ -57,7 +59,24 @@ def test_queries_accept_a_folder_of_csv_files_in_place_of_a_table(spark, tmp_pat
     write_files(tmp_path / "tweets.csv", {"a.csv": ["A,B,C", "1,10,Fine", "", '2,0,"torn']})
     lines = intake.csv_read_tweets(spark, str(tmp_path)).drop("file_id")
     assert_rows(lines, [(2, False, "1", "10", "Fine"), (4, True, None, None, None)])
-    assert (1, 1.0, "Fine") in preparation.tweets_clean(spark, str(tmp_path)).collect()
+    assert_rows(preparation.tweets_clean(spark, str(tmp_path)), [(1, 1.0, "Fine")])
+
+
+@pytest.mark.parametrize("dataset", TRAINING_INPUTS, ids=lambda dataset: dataset.name)
+def test_a_job_accepts_and_rejects_the_same_lines_as_the_line_parser(spark, sample_dir, tmp_path, dataset):
+    sql = f"SELECT line_text FROM csv_lines WHERE dataset = '{dataset.name}' ORDER BY file_id, line_no"
+    delivered = [text for (text,) in run_sql(sample_dir, sql).fetchall()] + awkward_tables.ODD_LINES
+    texts = re.split(r"\r\n?|\n", "\n".join(text or "" for text in delivered))
+    folder = write_files(tmp_path / "in", {"a.csv": texts})
+    lines = small_table(spark, [(1, n, dataset.name, text) for n, text in enumerate(texts, start=1)], CSV_LINES.schema)
+    expected = type_lines(lines, dataset)
+
+    usable = JobRun(spark, str(tmp_path / "out")).admit(read_csv(spark, folder, dataset), dataset).drop(dataset.key)
+    assert_rows(usable, expected.where("reason IS NULL").select(*usable.columns).collect())
+    rejected = spark.read.parquet(str(tmp_path / "out/rejected")).select("reason", "column_name", "broken_line")
+    explained = expected.selectExpr("reason", "column_name", "if(reason = 'broken', line_text, NULL)")
+    assert_rows(rejected, explained.where("reason IS NOT NULL").collect())
+    assert not rejected.where("reason = 'broken'").isEmpty()
 
 
 @pytest.mark.parametrize("block_bytes", [100, 2**27])
