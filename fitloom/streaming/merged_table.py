@@ -2,29 +2,39 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.operators.joins import MAX_BROADCAST_BYTES, bytes_held
 from fitloom.sources.versions import TableVersions, Version
 
-Merge = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class Merge:
+    """How rows with equal ``keys`` become one."""
+
+    keys: Sequence[str]
+    combine: Callable[[DataFrame, list[str]], DataFrame]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows, [column for column in rows.columns if column not in self.keys])
 
 
 def summing(keys: Sequence[str]) -> Merge:
     """Rows with equal ``keys`` add up."""
-    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
+    return Merge(keys, lambda rows, others: rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in others]))
 
 
 def keeping_greatest(keys: Sequence[str]) -> Merge:
     """Of rows with equal ``keys``, the greatest by the other columns, from left to right, stays."""
 
-    def merge(rows: DataFrame) -> DataFrame:
-        others = F.struct(*[column for column in rows.columns if column not in keys])
-        return rows.groupBy(*keys).agg(F.max(others).alias("greatest")).select(*keys, "greatest.*")
+    def combine(rows: DataFrame, others: list[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max(F.struct(*others)).alias("greatest")).select(*keys, "greatest.*")
 
-    return merge
+    return Merge(keys, combine)
 
 
 class MergedTable:
@@ -46,10 +56,10 @@ class MergedTable:
         parts = self._parts(before=batch_id)
         if not parts:
             self._snapshots.store(batch_id, self._merge(rows))
-        elif len(parts) <= self._max_changes:
-            self._changes.store(batch_id, rows)
-        else:
-            self._snapshots.store(batch_id, self._merge(rows.unionByName(self._snapshots.read(parts))))
+            return
+        arrived = self._changes.store(batch_id, rows)
+        if len(parts) > self._max_changes:
+            self._snapshots.store(batch_id, self._updated(parts[0], arrived.union(self._changes.read(parts[1:]))))
             # The parts just folded in stay for one more cycle, since readers may be at work on them.
             self._snapshots.retire(before=parts[0].number)
             self._changes.retire(before=parts[0].number)
@@ -57,8 +67,16 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The current content: one row per key."""
         parts = self._parts()
-        rows = self._snapshots.read(parts)
-        return self._merge(rows) if len(parts) > 1 else rows
+        return self._updated(parts[0], self._changes.read(parts[1:])) if parts[1:] else self._snapshots.read(parts)
+
+    def _updated(self, snapshot: Version, changes: DataFrame) -> DataFrame:
+        """Unless the changed keys are too many to broadcast, the other rows of the snapshot pass by unshuffled."""
+        stored, changed = self._snapshots.read([snapshot]), changes.select(*self._merge.keys)
+        if (changed.agg(bytes_held(changed)).first()[0] or 0) > MAX_BROADCAST_BYTES:
+            return self._merge(stored.union(changes))
+        same_key = [stored[key].eqNullSafe(changed[key]) for key in self._merge.keys]
+        touched, untouched = (stored.join(F.broadcast(changed), same_key, how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(self._merge(touched.union(changes)))
 
     def _parts(self, before: float = math.inf) -> list[Version]:
         """The latest snapshot, followed by the changes since."""
