@@ -27,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of a few thousand rows, enough for the models to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
