@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from fitloom.jobs import classify, cluster, regress
 from fitloom.plans import exploration, fuel, intake, monitoring, preparation, segments, sentiment, text_features
-from fitloom.streaming import ingest, learning, monitors, scoring
+from fitloom.streaming import ingest, learning, monitors, retraining, scoring
 
 Query = Callable[..., DataFrame]
 
@@ -40,7 +40,7 @@ TOPICS = {
     "Car segments": _queries_in(segments),
     "The fuel model": _queries_in(fuel),
     "Classifiers in service": _queries_in(monitoring),
-    "Streams": _queries_in(ingest, scoring, monitors, learning),
+    "Streams": _queries_in(ingest, scoring, monitors, learning, retraining),
 }
 
 QUERIES = {query.__name__: query for queries in TOPICS.values() for query in queries}

@@ -7,17 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom import catalog
+from fitloom.functions.splits import Split
 from fitloom.jobs.classify import classify_messages
 from fitloom.jobs.cluster import cluster_listings
 from fitloom.jobs.regress import regress_fuel_tests
 from fitloom.jobs.run import JobRun
 from fitloom.operators import forest, kmeans, ridge, tuning
+from fitloom.plans.inputs import FUEL_SPLIT, MESSAGE_SPLIT
 from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, DEFAULT_HORSEPOWER, TWEETS, Dataset
 from fitloom.sources.tables import read_path
 
 # The options of the query command that only some queries take, and the parameters that they fill.
 _QUERY_PARAMETERS = {"folder": ("output_dir", "job_dir"), "strict": ("strict",)}
 
+# Further options of that kind, each named like its parameter.
+_QUERY_SETTINGS = {
+    "csv_path": {"help": "delivered CSV files to read in place of the csv_lines table"},
+    "max_training_rows": {"type": int, "help": "the most labelled messages that a forest learns from"},
+    "seed": {"type": int, "help": "which folds and forests to draw"},
+    "num_folds": {"type": int, "help": "the number of folds"},
+    "seeds": {"type": int, "nargs": "+", "help": "which splits to draw"},
+    "train_percent": {"type": int, "help": "the share of ids that train"},
+    "period_days": {"type": int, "help": "how long a forest serves before it is retrained"},
+    "window": {"type": int, "help": "how many earlier periods a forest learns from"},
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False)
@@ -31,10 +45,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     classify = commands.add_parser("classify", parents=[job], help="tune a sentiment forest on messages")
     for name, values in tuning.CANDIDATES.items():
-        option = f"--{name.replace('_', '-')}"
-        classify.add_argument(option, type=int, nargs="+", default=values, metavar="N", help="default: %(default)s")
+        classify.add_argument(_flag(name), type=int, nargs="+", default=values, help="default: %(default)s")
     classify.add_argument("--seed", type=int, default=forest.DEFAULT_SEED)
     classify.add_argument("--positive-label", help="the one sentiment that is positive; default: all that contain 1")
+    classify.add_argument("--num-folds", default=MESSAGE_SPLIT.n_folds, **_QUERY_SETTINGS["num_folds"])
+    bound = _QUERY_SETTINGS["max_training_rows"]
+    classify.add_argument("--max-training-rows", default=forest.MAX_TRAINING_ROWS, **bound)
+    _add_split_options(classify, MESSAGE_SPLIT)
     classify.set_defaults(command=_classify)
 
     cluster = commands.add_parser("cluster", parents=[job], help="divide car listings into segments")
@@ -45,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     regress = commands.add_parser("regress", parents=[job], help="model miles per gallon from fuel tests")
     regress.add_argument("--reg-param", type=float, default=ridge.DEFAULT_REG_PARAM, help="the ridge penalty")
     regress.add_argument("--unknown-horsepower", type=float, default=DEFAULT_HORSEPOWER, help="the value of a '?'")
+    _add_split_options(regress, FUEL_SPLIT)
     regress.set_defaults(command=_regress)
 
     commands.add_parser("list", help="name and describe every query").set_defaults(command=_list)
@@ -54,7 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="the folder that holds the input tables")
     query.add_argument("--output", help="a new Parquet table for the result; without it, the first rows are shown")
     query.add_argument("--folder", help="where the query keeps its tables and models; a stream resumes from it")
-    query.add_argument("--strict", action="store_true", help="make input_validate fail on the first fault")
+    query.add_argument("--strict", action="store_true", default=None, help="make input_validate fail on a fault")
+    for name, details in _QUERY_SETTINGS.items():
+        query.add_argument(_flag(name), **details)
     query.set_defaults(command=_query)
     return parser
 
@@ -66,9 +86,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
+def _add_split_options(command: argparse.ArgumentParser, default: Split) -> None:
+    command.add_argument("--train-percent", default=default.train_percent, **_QUERY_SETTINGS["train_percent"])
+    command.add_argument("--split-seed", type=int, help="draw another split; without it, every run has the same")
+
+
 def _classify(options: argparse.Namespace) -> None:
     grid = tuning.setting_grid(options.num_features, options.num_trees, options.max_depth)
-    classify_messages(*_start_job(options, TWEETS), grid, options.seed, options.positive_label)
+    split = Split(options.train_percent, options.num_folds, options.split_seed)
+    run, raw = _start_job(options, TWEETS)
+    classify_messages(run, raw, grid, options.seed, options.positive_label, split, options.max_training_rows)
 
 
 def _cluster(options: argparse.Namespace) -> None:
@@ -76,7 +107,8 @@ def _cluster(options: argparse.Namespace) -> None:
 
 
 def _regress(options: argparse.Namespace) -> None:
-    regress_fuel_tests(*_start_job(options, AUTO_MPG), options.reg_param, options.unknown_horsepower)
+    split = Split(options.train_percent, seed=options.split_seed)
+    regress_fuel_tests(*_start_job(options, AUTO_MPG), options.reg_param, options.unknown_horsepower, split)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -90,11 +122,11 @@ def _list(_: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     query = catalog.QUERIES[options.name]
     arguments = {}
-    for option, names in _QUERY_PARAMETERS.items():
-        if value := getattr(options, option):
-            parameter = catalog.first_parameter(query, names)
+    for option in (*_QUERY_PARAMETERS, *_QUERY_SETTINGS):
+        if (value := getattr(options, option)) is not None:
+            parameter = catalog.first_parameter(query, _QUERY_PARAMETERS.get(option, [option]))
             if parameter is None:
-                raise SystemExit(f"{options.name} takes no --{option}.")
+                raise SystemExit(f"{options.name} takes no {_flag(option)}.")
             arguments[parameter] = value
     result = query(_session(options.name), options.data_dir, **arguments)
     if options.output:

@@ -1,9 +1,11 @@
 """Train/test splits and validation folds that depend on a row's key alone.
 
-Unlike a seeded random split, they do not move when files, partitions or other rows change, and rows with
-equal keys always land together.
+Unlike a random split, they do not move when files, partitions or other rows change, and rows with equal keys
+always land together. A ``seed`` draws another split of the same kind.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,21 +13,35 @@ TRAIN = "train"
 TEST = "test"
 
 
-def _key_percentile(key: str) -> str:
-    """A stable number from 0 to 99: the first eight hex digits of the key's MD5, modulo 100."""
-    return f"int(bigint(conv(substr(md5(string({key})), 1, 8), 16, 10)) % 100)"
+@dataclass(frozen=True)
+class Split:
+    """The share of keys that train, the number of validation folds among them, and which such division it is."""
+
+    train_percent: int
+    n_folds: int = 2
+    seed: int | None = None
+
+    def __post_init__(self):
+        if not 0 <= self.train_percent <= 100 or self.n_folds < 2:
+            raise ValueError("A split needs a training share from 0 to 100 percent, and at least two folds.")
+
+
+def _key_number(key: str, seed: int | None) -> str:
+    """The first eight hex digits of the MD5 of the key or, with a seed, of ``seed:key``."""
+    text = f"string({key})" if seed is None else f"'{seed:d}:' || string({key})"
+    return f"bigint(conv(substr(md5({text}), 1, 8), 16, 10))"
 
 
-def split_name(key: str, train_percent: int) -> Column:
+def split_name(key: str, train_percent: int, seed: int | None = None) -> Column:
     """``'train'`` for ``train_percent`` of all keys and ``'test'`` for the others."""
-    return F.expr(f"if({_key_percentile(key)} < {train_percent}, '{TRAIN}', '{TEST}')")
+    return F.expr(f"if({_key_number(key, seed)} % 100 < {train_percent}, '{TRAIN}', '{TEST}')")
 
 
 def key_band(key: str, band_percent: int) -> Column:
     """The lowest multiple of ``band_percent`` that, as a ``train_percent``, would make the key train."""
-    return F.expr(f"int({_key_percentile(key)} DIV {band_percent} + 1) * {band_percent}")
+    return F.expr(f"int({_key_number(key, None)} % 100 DIV {band_percent} + 1) * {band_percent}")
 
 
-def fold_number(key: str, n_folds: int) -> Column:
+def fold_number(key: str, n_folds: int, seed: int | None = None) -> Column:
     """The key's validation fold, from 0 to ``n_folds - 1``."""
-    return F.expr(f"{_key_percentile(key)} % {n_folds}")
+    return F.expr(f"int({_key_number(key, seed)} % {n_folds})")

@@ -1,38 +1,28 @@
-"""The clustering job: from raw car listings to market segments."""
+"""The clustering jobs: from raw car listings to market segments, and placing new listings in them."""
+
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.jobs.run import JobRun
 from fitloom.operators import cluster_reports, kmeans
-from fitloom.operators.ordering import with_row_ids
+from fitloom.operators.scaling import SCALER_SCHEMA, Scaler
 from fitloom.plans.inputs import LISTING_FEATURES
-from fitloom.runtime import new_folder
+from fitloom.plans.intake import delivered_lines
+from fitloom.runtime import cached, new_folder, releasing_scratch
 from fitloom.sources.datasets import AUTO_SPECS
-from fitloom.sources.tables import read_table
+from fitloom.sources.tables import read_delivery
+
+_MODEL_SCHEMA = f"scaler struct<{SCALER_SCHEMA}>, centres array<array<double>>"
 
 
 def cluster_listings(
     run: JobRun, raw: DataFrame, k: int = kmeans.DEFAULT_K, seed: int = kmeans.DEFAULT_SEED
 ) -> DataFrame:
-    """Number and standardise the usable listings, fit ``k`` segments, and return each listing's segment.
-
-    The report holds the scaling and the centres, which together are the model.
-    """
-    cars = with_row_ids(run.admit(raw, AUTO_SPECS))
-    points, scaler = kmeans.standardized_points(cars, LISTING_FEATURES)
-    run.report("vectors", [{"n_vectors": scaler.n_rows}])
-    scaling = zip(LISTING_FEATURES, scaler.means, scaler.stds)
-    run.report("scaling", [{"feature": name, "mean": mean, "std": std} for name, mean, std in scaling])
-    scaled = cars.withColumn("scaled", scaler.scale(F.array(*LISTING_FEATURES)))
-    run.preview("scaled_preview", scaled)
-
-    centres = kmeans.fit_centres(points, k, seed)
-    clusters = [row.asDict() for row in sorted(cluster_reports.cluster_costs(points, centres).collect())]
-    run.report("clusters", clusters)
-    run.report("cost", [{"wssse": sum(cluster["wssse"] for cluster in clusters)}])
-
-    members = kmeans.assign(scaled, centres)
+    """Number and standardise the usable listings, fit ``k`` segments, and return each listing's segment."""
+    cars = run.admit(raw, AUTO_SPECS, numbered=True)
+    members = place_listings(cars, *_fit_and_store(run, cars, k, seed))
     predictions = run.store_predictions(
         members.select("spec_id", "row_id", *LISTING_FEATURES, "cluster", "sq_distance")
     )
@@ -40,7 +30,55 @@ def cluster_listings(
     return predictions
 
 
+def load_segments(spark: SparkSession, path: str) -> tuple[Scaler, kmeans.Centres]:
+    """The scaling and the centres that a job has stored."""
+    (stored,) = spark.read.schema(_MODEL_SCHEMA).parquet(path).collect()
+    return Scaler(*stored.scaler), stored.centres
+
+
+def place_listings(cars: DataFrame, scaler: Scaler, centres: kmeans.Centres) -> DataFrame:
+    """Add each usable listing's nearest ``cluster``, its ``centre`` and ``sq_distance``; no rows without centres."""
+    members = kmeans.assign(_with_scaled(cars, scaler), centres).where(F.lit(bool(centres)))
+    return members.withColumn("centre", kmeans.centre_of(F.col("cluster"), centres))
+
+
+@releasing_scratch()
 def auto_cluster_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From raw car listings to four market segments; returns each listing with its segment."""
     run = JobRun(spark, output_dir or new_folder(spark, "cluster"))
-    return cluster_listings(run, read_table(spark, data_dir, AUTO_SPECS))
+    return cluster_listings(run, read_delivery(spark, data_dir, AUTO_SPECS))
+
+
+@releasing_scratch()
+def segments_assign_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Fit and store the four segments, then place every newly delivered listing with the stored model."""
+    run = JobRun(spark, output_dir or new_folder(spark, "segment-assignment"))
+    known = run.admit(read_delivery(spark, data_dir, AUTO_SPECS), AUTO_SPECS)
+    _fit_and_store(run, known, kmeans.DEFAULT_K, kmeans.DEFAULT_SEED)
+
+    delivered = run.admit_lines(delivered_lines(spark, data_dir, AUTO_SPECS, csv_path), AUTO_SPECS)
+    members = place_listings(delivered, *load_segments(spark, run.model_path))
+    assignments = run.store_predictions(members.select("file_id", "line_no", "cluster", "centre", "sq_distance"))
+    run.finish()
+    return assignments
+
+
+def _fit_and_store(run: JobRun, cars: DataFrame, k: int, seed: int) -> tuple[Scaler, kmeans.Centres]:
+    points, scaler = kmeans.standardized_points(cars, LISTING_FEATURES)
+    run.report("vectors", [{"n_vectors": scaler.n_rows}])
+    run.report("scaling", scaler.describe(LISTING_FEATURES))
+    run.preview("scaled_preview", _with_scaled(cars, scaler))
+
+    with cached(points):
+        centres = kmeans.fit_centres(points, k, seed)
+        clusters = [row.asDict() for row in sorted(cluster_reports.cluster_costs(points, centres).collect())]
+    run.report("clusters", clusters)
+    run.report("cost", [{"wssse": sum(cluster["wssse"] for cluster in clusters)}])
+    run.store_model((astuple(scaler), centres), _MODEL_SCHEMA)
+    return scaler, centres
+
+
+def _with_scaled(cars: DataFrame, scaler: Scaler) -> DataFrame:
+    return cars.withColumn("scaled", scaler.scale(F.array(*LISTING_FEATURES)))

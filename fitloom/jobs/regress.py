@@ -1,27 +1,38 @@
-"""The regression job: from raw fuel tests to a ridge model of miles per gallon and its test results."""
+"""The regression jobs: from raw fuel tests to a ridge model of miles per gallon, and its check on new deliveries."""
+
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fitloom.functions.splits import TRAIN
+from fitloom.functions.splits import TRAIN, Split
 from fitloom.jobs.run import JobRun
-from fitloom.operators.moments import merged, moments_by_part
-from fitloom.operators.ridge import DEFAULT_REG_PARAM
+from fitloom.operators.moments import Moments, merged, moments_by_part, total_moments
+from fitloom.operators.ridge import DEFAULT_REG_PARAM, RIDGE_SCHEMA, RidgeModel
+from fitloom.operators.scaling import SCALER_SCHEMA, Scaler
 from fitloom.plans import fuel
-from fitloom.plans.inputs import FUEL_FEATURES, FUEL_LABEL, FUEL_MEASURES, FUEL_TRAIN_PERCENT, with_split
-from fitloom.runtime import new_folder
+from fitloom.plans.inputs import FUEL_FEATURES, FUEL_LABEL, FUEL_MEASURES, FUEL_SPLIT, side, with_split
+from fitloom.plans.intake import delivered_lines
+from fitloom.runtime import new_folder, releasing_scratch, write_table
 from fitloom.sources.datasets import AUTO_MPG, DEFAULT_HORSEPOWER
-from fitloom.sources.tables import read_table
+from fitloom.sources.tables import read_delivery
+
+_MODEL_SCHEMA = f"scaler struct<{SCALER_SCHEMA}>, ridge struct<{RIDGE_SCHEMA}>"
 
 
 def regress_fuel_tests(
-    run: JobRun, raw: DataFrame, reg_param: float = DEFAULT_REG_PARAM, unknown_horsepower: float = DEFAULT_HORSEPOWER
+    run: JobRun,
+    raw: DataFrame,
+    reg_param: float = DEFAULT_REG_PARAM,
+    unknown_horsepower: float = DEFAULT_HORSEPOWER,
+    split: Split = FUEL_SPLIT,
 ) -> DataFrame:
     """Fit the fuel model on the training side and return the test side's predictions.
 
-    One scan gathers the moments of both sides. Correlations, scaling, fit and R2 all follow from them.
+    One pass gathers the moments of both sides. Correlations, scaling, fit and R2 all follow from them.
     """
     dataset = AUTO_MPG.with_field("horsepower", fill=unknown_horsepower)
-    tests = with_split(run.admit(raw, dataset), AUTO_MPG.key, FUEL_TRAIN_PERCENT)
+    tests = with_split(run.admit(raw, dataset), AUTO_MPG.key, split)
     sides = moments_by_part(tests, "split_name", FUEL_MEASURES)
     overall = merged(sides.values())
     correlations = [
@@ -30,8 +41,7 @@ def regress_fuel_tests(
     ]
     run.report("correlations", correlations)
 
-    model = fuel.fit_fuel_model(sides.get(TRAIN), reg_param)
-    run.report("coefficients", fuel.coefficient_table(run.spark, model))
+    model = _fit_and_store(run, side(tests, TRAIN), sides.get(TRAIN), reg_param)
     run.report("fit_quality", fuel.fit_quality_table(run.spark, model, sides))
 
     scored = fuel.predict_test_rows(tests, model)
@@ -40,7 +50,68 @@ def regress_fuel_tests(
     return predictions
 
 
+def load_fuel_model(spark: SparkSession, path: str) -> tuple[Scaler, RidgeModel | None]:
+    """The scaling and the model that a job has stored; no model if it had no rows to learn from."""
+    (stored,) = spark.read.schema(_MODEL_SCHEMA).parquet(path).collect()
+    return Scaler(*stored.scaler), stored.ridge and RidgeModel(*stored.ridge)
+
+
+def check_files(tests: DataFrame, scaler: Scaler, model: RidgeModel | None) -> DataFrame:
+    """Per ``file_id`` and feature: its mean in the model's standard units, and the model's errors on that file."""
+    scaled = scaler.scale(F.array(*FUEL_FEATURES))
+    error = F.col(FUEL_LABEL) - F.col("prediction")
+    shifts = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.lit(scaler.means[i]).cast("double").alias("train_mean"),
+            F.lit(scaler.stds[i]).cast("double").alias("train_std"),
+            F.count("*").alias("n_rows"),
+            F.avg(scaled[i]).alias("mean_z"),
+            F.avg(error).alias("mean_error"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+        )
+        for i, name in enumerate(FUEL_FEATURES)
+    ]
+    predicted = fuel.with_prediction(tests, model).where(F.lit(model is not None))
+    return predicted.groupBy("file_id").agg(F.array(*shifts).alias("shifts")).select("file_id", F.inline("shifts"))
+
+
+@releasing_scratch()
 def mpg_regression_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From raw fuel tests to a ridge model of miles per gallon; returns its predictions for the test side."""
     run = JobRun(spark, output_dir or new_folder(spark, "regress"))
-    return regress_fuel_tests(run, read_table(spark, data_dir, AUTO_MPG))
+    return regress_fuel_tests(run, read_delivery(spark, data_dir, AUTO_MPG))
+
+
+@releasing_scratch()
+def mpg_delivery_check_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Store the fuel model, then show per delivered file how far its features have shifted and how the model holds."""
+    run = JobRun(spark, output_dir or new_folder(spark, "delivery-check"))
+    known = run.admit(read_delivery(spark, data_dir, AUTO_MPG), AUTO_MPG)
+    _fit_and_store(run, known, total_moments(known, fuel.MODEL_COLUMNS), DEFAULT_REG_PARAM)
+
+    delivered = run.admit_lines(delivered_lines(spark, data_dir, AUTO_MPG, csv_path), AUTO_MPG)
+    checks = check_files(delivered, *load_fuel_model(spark, run.model_path))
+    stored = write_table(checks, f"{run.folder}/file_checks")
+    run.finish()
+    return stored
+
+
+def _fit_and_store(run: JobRun, training: DataFrame, data: Moments | None, reg_param: float) -> RidgeModel | None:
+    """Fit on the ``training`` rows, which ``data`` summarises; report and store the model with its scaling."""
+    unknown = [None] * len(FUEL_FEATURES)
+    scaler = Scaler(0, unknown, unknown)
+    if data:
+        features = data.select(FUEL_FEATURES)
+        scaler = Scaler(data.n_rows, features.means.tolist(), features.stds.tolist())
+    vectors = training.select("car_id", F.col(FUEL_LABEL).alias("label"), F.array(*FUEL_FEATURES).alias("features"))
+    run.preview("vector_preview", vectors)
+    run.report("scaling", scaler.describe(FUEL_FEATURES))
+    run.preview("scaled_preview", vectors.withColumn("scaled_features", scaler.scale(F.col("features"))))
+
+    model = fuel.fit_fuel_model(data, reg_param)
+    run.report("coefficients", fuel.coefficient_table(run.spark, model))
+    run.store_model((astuple(scaler), model and astuple(model)), _MODEL_SCHEMA)
+    return model

@@ -1,7 +1,8 @@
-"""The result of `fitloom.jobs.regress` in DuckDB SQL."""
+"""The results of `fitloom.jobs.regress` in DuckDB SQL."""
 
 from fitloom.plans.fuel_sql import PREDICTION, TRAINING, ridge_models
 from fitloom.plans.inputs_sql import FUEL_TESTS
+from fitloom.plans.intake_sql import LOADED_FUEL_TESTS
 
 TEST_PREDICTIONS = f"""
 WITH {FUEL_TESTS}, {ridge_models(TRAINING)}
@@ -9,3 +10,17 @@ SELECT car_id, mpg AS label, displacement, weight, acceleration, {PREDICTION} AS
 FROM fuel_tests JOIN models ON part = 0
 WHERE split_name = 'test'
 """
+
+FILE_CHECKS = f"""
+WITH {FUEL_TESTS}, {ridge_models("fuel_tests")}, features AS (
+    SELECT file_id, mpg - {PREDICTION} AS error, unnest(['displacement', 'weight', 'acceleration']) AS feature,
+           unnest([displacement, weight, acceleration]) AS x, unnest([m1, m2, m3]) AS train_mean,
+           unnest([s1, s2, s3]) AS train_std
+    FROM ({LOADED_FUEL_TESTS}) JOIN models ON part = 0
+)
+SELECT file_id, feature, train_mean, train_std, count(*) AS n_rows,
+       avg(if(train_std = 0, 0, (x - train_mean) / train_std)) AS mean_z,
+       avg(error) AS mean_error, sqrt(avg(error ** 2)) AS rmse
+FROM features
+GROUP BY ALL
+"""

@@ -4,16 +4,19 @@ They are gathered in one scan with map-side aggregation, and those of two sets o
 fitting, scoring, cross-validation, feature selection and incremental refits never go back to the rows.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 MOMENTS_SCHEMA = "n_rows bigint, means array<double>, scatter array<double>"
 
+_PARTS_PER_BUNDLE = 7
+
 
 @dataclass(frozen=True, eq=False)
 class Moments:
@@ -94,3 +97,18 @@ def moments_by_part(rows: DataFrame, part: str, columns: Sequence[str]) -> dict[
     """The moments of each value of ``part``, which must have few values, like a split or a fold."""
     parts = grouped_moments(rows, [part], columns).collect()
     return {row[part]: Moments.from_row(row, columns) for row in parts}
+
+
+def moments_by_each_part(rows: DataFrame, parts: Sequence[Column], columns: Sequence[str]) -> list[dict]:
+    """`moments_by_part` for many two-valued ``parts``, from one scan.
+
+    Rows are grouped by their joint values in a few parts at a time, and those groups are merged afterwards. A row
+    is thus summed once per bundle of parts instead of once per part.
+    """
+    bundles = [F.array(*parts[first : first + _PARTS_PER_BUNDLE]) for first in range(0, len(parts), _PARTS_PER_BUNDLE)]
+    bundled = rows.select(*columns, F.posexplode(F.array(*bundles)).alias("bundle", "values"))
+    pieces = [defaultdict(list) for _ in parts]
+    for group in grouped_moments(bundled, ["bundle", "values"], columns).collect():
+        for index, value in enumerate(group["values"], start=group.bundle * _PARTS_PER_BUNDLE):
+            pieces[index][value].append(Moments.from_row(group, columns))
+    return [{value: merged(some) for value, some in by_value.items()} for by_value in pieces]

@@ -6,6 +6,7 @@ rows. This is the model that MLlib's ``StandardScaler`` and ``LinearRegression``
 models are solved from `Moments`, so that any number of them costs one scan of the data.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,9 +23,16 @@ from fitloom.runtime import cached
 
 DEFAULT_REG_PARAM = 1.0
 
+RIDGE_SCHEMA = (
+    "label string, features array<string>, intercept double, coefficients array<double>, "
+    "raw_intercept double, raw_coefficients array<double>"
+)
+
 # Errors this close, relatively, differ by rounding only and count as tied.
 _TIE_TOLERANCE = 1e-12
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, eq=False)
 class RidgeModel:
@@ -68,8 +76,13 @@ class RidgeModel:
 def fit_ridge(
     data: Moments, features: Sequence[str], label: str, reg_param: float = DEFAULT_REG_PARAM
 ) -> RidgeModel:
-    """The model of the rows that ``data`` summarises. A constant feature or label gives zero coefficients."""
+    """The model of the rows that ``data`` summarises. A constant feature or label gives zero coefficients.
+
+    Values too large to be squared give NaN coefficients, and a warning that names their columns.
+    """
     data = data.select([*features, label])
+    if overflowed := [name for name, std in zip(data.columns, data.stds) if not math.isfinite(std)]:
+        logger.warning("No model can be fitted: values of %s are too large.", ", ".join(overflowed))
     (coefficients,), (slopes,) = solve_ridge(np.array([data.n_rows]), data.scatter[None], reg_param)
     mean_label = float(data.means[-1])
     return RidgeModel(
@@ -83,9 +96,9 @@ def fit_ridge(
 
 
 def first_lowest(errors: Sequence[float]) -> int:
-    """The position of the lowest error; of tied ones, the first."""
-    lowest = min(errors)
-    return next(i for i, error in enumerate(errors) if math.isclose(error, lowest, rel_tol=_TIE_TOLERANCE))
+    """The position of the lowest error; of tied ones, the first. NaN ranks last."""
+    ranked = [math.inf if math.isnan(error) else error for error in errors]
+    return next(i for i, error in enumerate(ranked) if math.isclose(error, min(ranked), rel_tol=_TIE_TOLERANCE))
 
 
 def held_out_errors(

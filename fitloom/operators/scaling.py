@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import standardized
 
+SCALER_SCHEMA = "n_rows bigint, means array<double>, stds array<double>"
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -24,6 +26,10 @@ class Scaler:
         """``vector`` in standard units. A position that was constant gives 0, whatever its value now."""
         return standardized(vector, self.means, self.stds)
 
+    def describe(self, features: Sequence[str]) -> list[dict]:
+        """The mean and deviation of each named position, for a report."""
+        return [{"feature": name, "mean": mean, "std": std} for name, mean, std in zip(features, self.means, self.stds)]
+
     def restore(self, scaled: Sequence[float]) -> list[float]:
         """One standardised vector back in the features' own units."""
         return [mean + value * std for value, mean, std in zip(scaled, self.means, self.stds, strict=True)]

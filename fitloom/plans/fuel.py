@@ -1,17 +1,18 @@
 """The fuel model: a ridge regression of miles per gallon on displacement, weight and acceleration."""
 
+from collections.abc import Sequence
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import is_number, to_number
-from fitloom.functions.splits import TEST, TRAIN, key_band
+from fitloom.functions.splits import TEST, TRAIN, key_band, split_name
 from fitloom.operators import ridge
 from fitloom.operators.metrics import regression_errors
-from fitloom.operators.moments import Moments, merged, moments_by_part, total_moments
+from fitloom.operators.moments import Moments, merged, moments_by_each_part, moments_by_part, total_moments
 from fitloom.operators.ridge import RidgeModel
-from fitloom.plans.inputs import FUEL_FEATURES, FUEL_LABEL, FUEL_MEASURES, FUEL_TRAIN_PERCENT, N_FOLDS, fuel_tests, side
+from fitloom.plans.inputs import FUEL_FEATURES, FUEL_LABEL, FUEL_MEASURES, FUEL_SPLIT, fuel_tests, side
 from fitloom.runtime import small_table
 from fitloom.sources.datasets import AUTO_MPG
 from fitloom.sources.tables import read_table
@@ -27,10 +28,14 @@ def fit_fuel_model(data: Moments | None, reg_param: float = ridge.DEFAULT_REG_PA
     return None if data is None else ridge.fit_ridge(data, FUEL_FEATURES, FUEL_LABEL, reg_param)
 
 
+def with_prediction(rows: DataFrame, model: RidgeModel | None) -> DataFrame:
+    return rows.withColumn("prediction", model.prediction() if model else F.lit(None).cast("double"))
+
+
 def predict_test_rows(tests: DataFrame, model: RidgeModel | None) -> DataFrame:
     """The test side with its ``label`` and ``prediction``; no rows without a model."""
     rows = side(tests, TEST).withColumn("label", F.col(FUEL_LABEL))
-    return _with_prediction(rows, model).where(F.lit(model is not None))
+    return with_prediction(rows, model).where(F.lit(model is not None))
 
 
 def coefficient_table(spark: SparkSession, model: RidgeModel | None) -> DataFrame:
@@ -67,7 +72,7 @@ def ridge_largest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     tests = fuel_tests(spark, data_dir)
     model = fit_fuel_model(total_moments(tests, MODEL_COLUMNS))
     error = (F.col(FUEL_LABEL) - F.col("prediction")).alias("error")
-    errors = _with_prediction(tests, model).select("car_id", "car_name", *MODEL_COLUMNS, "prediction", error)
+    errors = with_prediction(tests, model).select("car_id", "car_name", *MODEL_COLUMNS, "prediction", error)
     return errors.orderBy(F.abs("error").desc(), "car_id").limit(N_LARGEST_ERRORS)
 
 
@@ -75,9 +80,9 @@ def ridge_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test RMSE as the training side grows from 10 to 80 percent: whether more tests would help."""
     tests = fuel_tests(spark, data_dir).withColumn("band", key_band(AUTO_MPG.key, LEARNING_STEP_PERCENT))
     bands = moments_by_part(tests, "band", MODEL_COLUMNS)
-    test = merged([data for band, data in bands.items() if band > FUEL_TRAIN_PERCENT])
+    test = merged([data for band, data in bands.items() if band > FUEL_SPLIT.train_percent])
     rows = []
-    for percent in range(LEARNING_STEP_PERCENT, FUEL_TRAIN_PERCENT + 1, LEARNING_STEP_PERCENT):
+    for percent in range(LEARNING_STEP_PERCENT, FUEL_SPLIT.train_percent + 1, LEARNING_STEP_PERCENT):
         if training := merged([data for band, data in bands.items() if band <= percent]):
             model = fit_fuel_model(training)
             rows.append((percent, training.n_rows, model.rmse(training), model.rmse(test) if test else None))
@@ -87,17 +92,36 @@ def ridge_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regularisation strength's RMSE on both training folds, from one scan; none if a fold is empty."""
     by_fold = moments_by_part(side(fuel_tests(spark, data_dir), TRAIN), "fold", MODEL_COLUMNS)
-    fold_columns = ", ".join(f"rmse_fold{fold} double" for fold in range(N_FOLDS))
+    fold_columns = ", ".join(f"rmse_fold{fold} double" for fold in range(FUEL_SPLIT.n_folds))
     schema = f"reg_param double, {fold_columns}, mean_rmse double, is_best boolean"
-    if len(by_fold) < N_FOLDS:
+    if len(by_fold) < FUEL_SPLIT.n_folds:
         return small_table(spark, [], schema)
 
-    folds = [by_fold[fold] for fold in range(N_FOLDS)]
+    folds = [by_fold[fold] for fold in range(FUEL_SPLIT.n_folds)]
     errors = {reg: ridge.held_out_errors(folds, FUEL_FEATURES, FUEL_LABEL, reg) for reg in CANDIDATE_REG_PARAMS}
     best = CANDIDATE_REG_PARAMS[ridge.first_lowest([fmean(each) for each in errors.values()])]
     return small_table(spark, [(reg, *each, fmean(each), reg == best) for reg, each in errors.items()], schema)
 
 
+def ridge_repeated_splits(
+    spark: SparkSession,
+    data_dir: str,
+    seeds: Sequence[int] = range(1, 21),
+    train_percent: int = FUEL_SPLIT.train_percent,
+) -> DataFrame:
+    """The fuel model and its test errors on twenty other splits: how much they owe to the luck of one."""
+    splits = [split_name(AUTO_MPG.key, train_percent, seed) == TRAIN for seed in seeds]
+    rows = []
+    for seed, trains in zip(seeds, moments_by_each_part(fuel_tests(spark, data_dir), splits, MODEL_COLUMNS)):
+        if (training := trains.get(True)) and (test := trains.get(False)):
+            model = fit_fuel_model(training)
+            fit = (model.intercept, *model.coefficients, model.rmse(test), model.r2(test))
+            rows.append((seed, training.n_rows, test.n_rows, *fit))
+    coefficients = ", ".join(f"b_{name} double" for name in FUEL_FEATURES)
+    schema = f"seed int, n_train bigint, n_test bigint, intercept double, {coefficients}, rmse double, r2 double"
+    return small_table(spark, rows, schema)
+
+
 def ridge_forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six measures in the order in which they best extend the model. All 21 fits share one scan."""
     data = total_moments(fuel_tests(spark, data_dir), FUEL_MEASURES)
@@ -123,8 +147,4 @@ def ridge_fill_missing_mpg(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({name: to_number(name) for name in FUEL_FEATURES})
         .dropna(subset=list(FUEL_FEATURES))
     )
-    return _with_prediction(unmeasured, model).select("car_id", "prediction")
-
-
-def _with_prediction(rows: DataFrame, model: RidgeModel | None) -> DataFrame:
-    return rows.withColumn("prediction", model.prediction() if model else F.lit(None).cast("double"))
+    return with_prediction(unmeasured, model).select("car_id", "prediction")

@@ -1,6 +1,6 @@
 """The three-feature queries of `fitloom.plans.fuel` in DuckDB SQL."""
 
-from fitloom.plans.inputs_sql import FUEL_TESTS, correlation, deviation, number
+from fitloom.plans.inputs_sql import FUEL_TESTS, correlation, deviation, key_percentile, number
 
 _D, _W, _A = "displacement", "weight", "acceleration"
 
@@ -94,6 +94,17 @@ WITH {FUEL_TESTS}, {ridge_models(TRAINING, "fold", "[0.01, 0.1, 1, 10, 100]")},
 )
 SELECT *, row_number() OVER (ORDER BY mean_rmse, reg_param) = 1 AS is_best FROM errors"""
 
+REPEATED_SPLITS = f"""
+WITH {FUEL_TESTS}, draws AS (
+    SELECT *, {key_percentile("(seed || ':' || car_id)")} < 80 AS trains
+    FROM (SELECT *, unnest(generate_series(1, 20))::INT AS seed FROM fuel_tests)
+), {ridge_models("draws WHERE trains", "seed")}
+SELECT seed, n_rows AS n_train, count(*) AS n_test, intercept, b1 AS b_displacement, b2 AS b_weight,
+       b3 AS b_acceleration, {_RMSE} AS rmse, {_R2} AS r2
+FROM draws JOIN models ON part = seed
+WHERE NOT trains
+GROUP BY ALL"""
+
 MODELS_PER_MAKE = f"""
 WITH {FUEL_TESTS},
 cars AS (SELECT *, split_part(lower(ltrim(car_name, ' ')), ' ', 1) AS make FROM fuel_tests),

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.encoding import predicted_label
-from fitloom.functions.splits import fold_number, split_name
+from fitloom.functions.splits import Split, fold_number, split_name
 from fitloom.functions.text import tokenize
 from fitloom.functions.vectors import is_complete
 from fitloom.operators.validation import clean
 from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, EMBEDDING_WIDTH, EMBEDDINGS, SCORE_LOG, TWEETS
 from fitloom.sources.tables import read_table, spread
 
-# The shares of keys that train, in percent, and the number of validation folds among them.
-MESSAGE_TRAIN_PERCENT = 70
-FUEL_TRAIN_PERCENT = 80
-N_FOLDS = 2
+MESSAGE_SPLIT = Split(train_percent=70)
+FUEL_SPLIT = Split(train_percent=80)
 
 # The columns of the car segments and of the fuel model, in vector order.
 LISTING_FEATURES = ("doors", "body", "hp", "rpm", "mpg")
@@ -30,9 +28,10 @@ def with_words(messages: DataFrame) -> DataFrame:
     return spread(messages).withColumn("words", tokenize("tweet"))
 
 
-def with_split(rows: DataFrame, key: str, train_percent: int) -> DataFrame:
+def with_split(rows: DataFrame, key: str, split: Split) -> DataFrame:
     """Add ``split_name``, and the validation ``fold`` that applies if the row trains."""
-    return rows.withColumns({"split_name": split_name(key, train_percent), "fold": fold_number(key, N_FOLDS)})
+    side_of_row, fold = split_name(key, split.train_percent, split.seed), fold_number(key, split.n_folds, split.seed)
+    return rows.withColumns({"split_name": side_of_row, "fold": fold})
 
 
 def side(rows: DataFrame, name: str) -> DataFrame:
@@ -43,7 +42,7 @@ def side(rows: DataFrame, name: str) -> DataFrame:
 def labelled_documents(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The usable messages with their ``label``, ``words``, ``split_name`` and ``fold``."""
     messages = clean(read_table(spark, data_dir, TWEETS), TWEETS, keep)
-    return with_split(with_words(messages), TWEETS.key, MESSAGE_TRAIN_PERCENT)
+    return with_split(with_words(messages), TWEETS.key, MESSAGE_SPLIT)
 
 
 def listings(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +53,7 @@ def listings(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> Da
 def fuel_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable fuel tests with their `FUEL_MEASURES`, ``split_name`` and ``fold``."""
     tests = clean(read_table(spark, data_dir, AUTO_MPG), AUTO_MPG)
-    return with_split(tests, AUTO_MPG.key, FUEL_TRAIN_PERCENT)
+    return with_split(tests, AUTO_MPG.key, FUEL_SPLIT)
 
 
 def wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

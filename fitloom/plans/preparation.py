@@ -9,7 +9,7 @@ from fitloom.operators.profiling import impute_mean
 from fitloom.operators.scaling import fit_scaler
 from fitloom.operators.validation import clean
 from fitloom.plans import inputs
-from fitloom.plans.inputs import FUEL_FEATURES, FUEL_LABEL, LISTING_FEATURES, MESSAGE_TRAIN_PERCENT
+from fitloom.plans.inputs import FUEL_FEATURES, FUEL_LABEL, LISTING_FEATURES, MESSAGE_SPLIT
 from fitloom.runtime import small_table
 from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, EMBEDDING_WIDTH, TWEETS, UNKNOWN
 from fitloom.sources.tables import read_table
@@ -43,7 +43,7 @@ def specs_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweets_split_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's side of the 70/30 split and, if it trains, its validation fold."""
-    split = inputs.with_split(read_table(spark, data_dir, TWEETS), "tweet_id", MESSAGE_TRAIN_PERCENT)
+    split = inputs.with_split(read_table(spark, data_dir, TWEETS), "tweet_id", MESSAGE_SPLIT)
     fold = F.when(F.col("split_name") == TRAIN, F.col("fold"))
     return split.select("tweet_id", "split_name", fold.alias("fold"))
 

@@ -1,15 +1,18 @@
-"""The sentiment classifier: tuning, training, explaining and applying it."""
+"""The sentiment classifier: tuning, training, explaining and applying it.
+
+A forest learns from at most ``max_training_rows`` labelled messages. Test and feed rows are always scored in full.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.splits import TEST, TRAIN
 from fitloom.operators import hashing, metrics, terms
-from fitloom.operators.forest import DEFAULT_SETTING, ForestSetting, TextForest, train_forest
+from fitloom.operators.forest import DEFAULT_SETTING, MAX_TRAINING_ROWS, ForestSetting, TextForest, train_forest
 from fitloom.operators.forest_nodes import node_table
 from fitloom.operators.ridge import score_sparse_ridge
 from fitloom.operators.tuning import grid_search, score_within_forest, setting_grid, tuned_forest
-from fitloom.plans.inputs import N_FOLDS, labelled_documents, side, with_words
+from fitloom.plans.inputs import MESSAGE_SPLIT, labelled_documents, side, with_words
 from fitloom.runtime import new_folder, small_table, staged, write_table
 from fitloom.sources.datasets import TWEET_FEED
 from fitloom.sources.tables import read_table
@@ -17,10 +20,13 @@ from fitloom.sources.tables import read_table
 FOREST_SIZES = setting_grid([DEFAULT_SETTING.num_features], (5, 10, 20, 30, 50), (2, 4, 6, 8, 10))
 
 
-def sentiment_forest_untuned(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_forest_untuned(
+    spark: SparkSession, data_dir: str, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Train one forest with the default setting, and show how it divides each label's test rows."""
     documents = labelled_documents(spark, data_dir)
-    predictions = train_forest(side(documents, TRAIN)).predict(side(documents, TEST))
+    model = train_forest(side(documents, TRAIN), max_training_rows=max_training_rows)
+    predictions = model.predict(side(documents, TEST))
     cells = metrics.confusion_counts(predictions).withColumn("accuracy", metrics.accuracy_of_counts()).first()
     by_label = {
         0.0: (cells.true_negatives, cells.false_positives),
@@ -33,38 +39,48 @@ def sentiment_forest_untuned(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sentiment_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_grid_search(spark: SparkSession, data_dir: str, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """All twelve settings with their ROC area on both folds of the training rows, and the best of them."""
-    return grid_search(side(labelled_documents(spark, data_dir), TRAIN), N_FOLDS).to_table(spark)
+    training = side(labelled_documents(spark, data_dir), TRAIN)
+    return grid_search(training, MESSAGE_SPLIT.n_folds, max_training_rows=max_training_rows).to_table(spark)
 
 
-def sentiment_forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_forest_size_curve(
+    spark: SparkSession, data_dir: str, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """The test ROC area of 25 sizes of forest, read off one fit, to find the smallest that is worth serving."""
     documents = labelled_documents(spark, data_dir)
-    model = train_forest(side(documents, TRAIN), max(FOREST_SIZES))
+    model = train_forest(side(documents, TRAIN), max(FOREST_SIZES), max_training_rows=max_training_rows)
     scores = score_within_forest(model, side(documents, TEST).select("label", "words"), FOREST_SIZES)
     return metrics.roc_area(staged(scores), ForestSetting._fields)
 
 
-def sentiment_best_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_best_model_trees(
+    spark: SparkSession, data_dir: str, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """The tuned forest as a table of nodes, complete enough to audit it or to score texts elsewhere."""
-    model, search = tuned_forest(side(labelled_documents(spark, data_dir), TRAIN), N_FOLDS)
+    training = side(labelled_documents(spark, data_dir), TRAIN)
+    model, search = tuned_forest(training, MESSAGE_SPLIT.n_folds, max_training_rows=max_training_rows)
     return node_table(spark, model).select(*search.best.to_columns(), "*")
 
 
-def sentiment_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_forest_importance(
+    spark: SparkSession, data_dir: str, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Each hashed feature's share of the forest's Gini decrease, and the word most often behind it."""
     documents = labelled_documents(spark, data_dir)
-    shares = train_forest(documents).forest.featureImportances.toArray().tolist()
+    shares = train_forest(documents, max_training_rows=max_training_rows).forest.featureImportances.toArray().tolist()
     importances = small_table(spark, enumerate(shares), "bucket int, importance double")
     top_terms = hashing.bucket_top_terms(terms.term_counts(documents), DEFAULT_SETTING.num_features)
     return importances.join(top_terms, "bucket", "left").select("bucket", "top_term", "importance")
 
 
-def feed_batch_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feed_batch_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Train on all labelled messages, store the model, and label the feed's backlog with the stored model."""
     folder = output_dir or new_folder(spark, "feed-backlog")
-    train_forest(labelled_documents(spark, data_dir)).save(f"{folder}/model")
+    train_forest(labelled_documents(spark, data_dir), max_training_rows=max_training_rows).save(f"{folder}/model")
     predictions = score_feed(TextForest.load(f"{folder}/model"), read_table(spark, data_dir, TWEET_FEED))
     return write_table(predictions, f"{folder}/predictions")
 

@@ -1,4 +1,4 @@
-"""Keeping the three models current as training data arrives.
+"""Keeping the fuel model and the car segments current as training data arrives.
 
 A batch starts from what earlier batches stored, and stores a version of its own. Repeating a batch after
 a failure therefore counts none of its rows twice.
@@ -10,29 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fitloom.operators import cluster_reports, kmeans, metrics
-from fitloom.operators.forest import DEFAULT_SETTING, ForestSetting, TextForest, train_forest
+from fitloom.operators import cluster_reports, kmeans
 from fitloom.operators.moments import MOMENTS_SCHEMA, Moments, total_moments
-from fitloom.operators.scaling import Scaler, fit_scaler
+from fitloom.operators.scaling import SCALER_SCHEMA, Scaler, fit_scaler
 from fitloom.operators.validation import clean
 from fitloom.plans.fuel import MODEL_COLUMNS, fit_fuel_model
-from fitloom.plans.inputs import LISTING_FEATURES, listings, with_words
+from fitloom.plans.inputs import LISTING_FEATURES, listings
 from fitloom.runtime import cached, new_folder, small_table
-from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, TWEETS
+from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS
 from fitloom.sources.tables import read_stream
-from fitloom.sources.versions import TableVersions, Version, Versions
+from fitloom.sources.versions import TableVersions
 from fitloom.streaming.job import StreamJob
 
 # A job that runs for months removes all but this many of the models that it has stored.
 MODELS_KEPT = 100
 
 _CENTRES_SCHEMA = "cluster int, centre array<double>, n_rows bigint"
-_SCALER_SCHEMA = "n_rows bigint, means array<double>, stds array<double>"
-_MESSAGES_SCHEMA = "tweet_id bigint, label double, tweet string"
-_RESULTS_SCHEMA = (
-    "batch_id bigint, model_batch_id bigint, n_train bigint, n_test bigint, "
-    "accuracy double, majority_share double, auc double"
-)
 
 
 class RidgeRefit(StreamJob):
@@ -73,7 +66,7 @@ class SegmentUpdates(StreamJob):
         super().__init__(spark, folder)
         self._k = k
         self._centres = TableVersions(spark, f"{folder}/centres", _CENTRES_SCHEMA, MODELS_KEPT)
-        self._scaling = TableVersions(spark, f"{folder}/scaling", _SCALER_SCHEMA)
+        self._scaling = TableVersions(spark, f"{folder}/scaling", SCALER_SCHEMA)
         self._scaler = self._load_or_learn_scaler(baseline)
 
     def _load_or_learn_scaler(self, cars: DataFrame) -> Scaler:
@@ -114,50 +107,6 @@ class SegmentUpdates(StreamJob):
         return cluster_reports.cluster_costs(self._points(cars), centres)
 
 
-class ForestRetraining(StreamJob):
-    """Tests the current sentiment forest on each batch of labelled messages, and then replaces it.
-
-    A model meets a batch before any model has learned from it, so its results are honest. The next model
-    learns from the latest ``window`` batches, which lets it follow drift and bounds the cost of a batch.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, setting: ForestSetting = DEFAULT_SETTING, window: int = 12):
-        super().__init__(spark, folder)
-        self._setting = setting
-        self._window = window
-        self._messages = TableVersions(spark, f"{folder}/messages", _MESSAGES_SCHEMA, keep=window)
-        self._models = Versions(spark, f"{folder}/models", MODELS_KEPT)
-        self._results = TableVersions(spark, f"{folder}/results", _RESULTS_SCHEMA)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return clean(stream, TWEETS).writeStream.foreachBatch(self._test_then_train)
-
-    def _test_then_train(self, messages: DataFrame, batch_id: int) -> None:
-        if messages.isEmpty():
-            return
-        arrived = self._messages.store(batch_id, messages)
-        if current := self._models.latest(before=batch_id):
-            self._results.store(batch_id, [(batch_id, *self._test(current, arrived))])
-        recent = with_words(self._messages.read_newest(self._window, before=batch_id + 1))
-        self._models.publish(batch_id, train_forest(recent, self._setting).save)
-
-    def _test(self, version: Version, messages: DataFrame) -> tuple:
-        model = TextForest.load(version.path)
-        scored = model.predict(with_words(messages))
-        with cached(scored.select("label", "prediction", F.col("probability").alias("score"))) as outcomes:
-            hits = metrics.accuracy(outcomes).first()
-            auc = metrics.roc_area(outcomes).first().auc
-        return version.number, model.idf.numDocs, hits.n_rows, hits.accuracy, hits.majority_share, auc
-
-    def current_model(self) -> TextForest | None:
-        latest = self._models.latest()
-        return TextForest.load(latest.path) if latest else None
-
-    def result(self) -> DataFrame:
-        """One row per batch that met a model: which model, how much it had learned from, and how it did."""
-        return self._results.read_newest(n_versions=None)
-
-
 def stream_ridge_refit(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The fuel model and its scaling, after learning from all tests that have arrived."""
     job = RidgeRefit(spark, job_dir or new_folder(spark, "ridge-refit"))
@@ -170,9 +119,3 @@ def stream_kmeans(spark: SparkSession, data_dir: str, job_dir: str | None = None
     job = SegmentUpdates(spark, job_dir or new_folder(spark, "segment-updates"), baseline=cars)
     job.catch_up(read_stream(spark, data_dir, AUTO_SPECS))
     return job.costs(cars)
-
-
-def stream_forest_retrain(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
-    """How each sentiment forest did on the messages that came after it, once a new one has learned from them."""
-    job = ForestRetraining(spark, job_dir or new_folder(spark, "forest-retraining"))
-    return job.catch_up(read_stream(spark, data_dir, TWEETS))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fitloom.functions.text import tokenize
-from fitloom.operators.forest import DEFAULT_SETTING, ForestSetting, TextForest, train_forest
+from fitloom.operators.forest import DEFAULT_SETTING, MAX_TRAINING_ROWS, ForestSetting, TextForest, train_forest
 from fitloom.plans.inputs import labelled_documents
 from fitloom.runtime import new_folder
 from fitloom.sources.datasets import TWEET_FEED
@@ -32,9 +32,12 @@ class FeedScoring(StreamJob):
         training: DataFrame,
         setting: ForestSetting = DEFAULT_SETTING,
         batches_between_snapshots: int = 100,
+        max_training_rows: int = MAX_TRAINING_ROWS,
     ):
         super().__init__(spark, folder)
-        path = Versions(spark, f"{folder}/model").once(lambda path: train_forest(training, setting).save(path))
+        path = Versions(spark, f"{folder}/model").once(
+            lambda path: train_forest(training, setting, max_training_rows=max_training_rows).save(path)
+        )
         self.model = TextForest.load(path)
         self._predictions = MergedTable(
             spark, f"{folder}/predictions", _SCHEMA, _latest_delivery, batches_between_snapshots
@@ -52,7 +55,10 @@ class FeedScoring(StreamJob):
         return self._predictions.read()
 
 
-def stream_feed_score(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_feed_score(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Every message's current prediction, after scoring all of the feed that has arrived."""
-    job = FeedScoring(spark, job_dir or new_folder(spark, "feed-scoring"), labelled_documents(spark, data_dir))
+    folder = job_dir or new_folder(spark, "feed-scoring")
+    job = FeedScoring(spark, folder, labelled_documents(spark, data_dir), max_training_rows=max_training_rows)
     return job.catch_up(read_stream(spark, data_dir, TWEET_FEED))

@@ -3,7 +3,7 @@
 import hashlib
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -61,7 +61,7 @@ def idf(n_docs: int, doc_freq: int) -> float:
     return math.log((n_docs + 1) / (doc_freq + 1))
 
 
-def percentile(key: int) -> int:
+def percentile(key: int | str) -> int:
     return int(hashlib.md5(str(key).encode()).hexdigest()[:8], 16) % 100
 
 
@@ -143,6 +143,19 @@ def held_out_messages(data_dir: str) -> list[tuple[int, float, str]]:
     return [message for message in messages(data_dir) if percentile(message[0]) >= 70]
 
 
+def agreement_with_labels(data_dir: str, scored: list) -> float:
+    """Over the fifty most common terms of scored messages: how their mean probability follows their mean label."""
+    probabilities, labels = defaultdict(list), defaultdict(list)
+    for row in scored:
+        for term in set(tokens(row.tweet)):
+            probabilities[term].append(row.probability)
+    for _, label, text in messages(data_dir):
+        for term in set(tokens(text)):
+            labels[term].append(label)
+    common = sorted(probabilities, key=lambda term: -len(probabilities[term]))[:50]
+    return np.corrcoef([[np.mean(values[term]) for term in common] for values in (probabilities, labels)])[0, 1]
+
+
 def listings(data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ascending ids of the usable listings, with their unscaled and their scaled vectors."""
     rows = sorted(run_sql(data_dir, preparation_sql.SCALED_LISTINGS).fetchall())

@@ -65,9 +65,11 @@ SQL_OF_QUERY = {
     fuel.ridge_largest_errors: fuel_sql.LARGEST_ERRORS,
     fuel.ridge_learning_curve: fuel_sql.LEARNING_CURVE,
     fuel.ridge_cross_validate: fuel_sql.FOLD_ERRORS,
+    fuel.ridge_repeated_splits: fuel_sql.REPEATED_SPLITS,
     fuel.ridge_per_make: fuel_sql.MODELS_PER_MAKE,
     fuel.ridge_fill_missing_mpg: fuel_sql.FILLED_MPG,
     regress.mpg_regression_job: regress_sql.TEST_PREDICTIONS,
+    regress.mpg_delivery_check_job: regress_sql.FILE_CHECKS,
     ingest.stream_specs_ingest: results_sql.INGESTED_LISTINGS,
     monitors.stream_daily_accuracy: results_sql.DAILY_ACCURACY,
     monitors.stream_unseen_terms: results_sql.UNSEEN_TERMS,

@@ -6,7 +6,8 @@ from fitloom import catalog, cli
 from fitloom.operators.validation import InvalidInputError
 from fitloom.plans import monitoring_sql
 from fitloom.streaming import results_sql
-from tests.support import assert_matches_sql
+from tests import brute_force
+from tests.support import assert_matches_sql, assert_rows
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -38,3 +39,11 @@ def test_a_folder_is_refused_by_a_query_that_keeps_nothing(tmp_path):
 def test_validation_can_be_strict(spark, awkward_dir):
     with pytest.raises(InvalidInputError, match=r"tweets\.(sentiment|tweet) is null"):
         cli.main(["query", "input_validate", awkward_dir, "--strict"])
+
+
+def test_a_query_takes_its_own_settings(spark, awkward_dir, tmp_path):
+    options = ["--seeds", "0", "7", "--train-percent", "50", "--output", str(tmp_path / "result")]
+    cli.main(["query", "ridge_repeated_splits", awkward_dir, *options])
+    keys = brute_force.fuel_tests(awkward_dir)["car_id"]
+    expected = [(seed, sum(brute_force.percentile(f"{seed}:{key}") < 50 for key in keys)) for seed in (0, 7)]
+    assert_rows(spark.read.parquet(str(tmp_path / "result")).select("seed", "n_train"), expected)

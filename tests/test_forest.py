@@ -1,18 +1,20 @@
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from fitloom.operators.forest import ForestSetting, TextForest, train_forest, training_tasks
+from fitloom.operators import forest
+from fitloom.operators.forest import ForestSetting, TextForest, train_forest, training_sample, training_tasks
 from fitloom.operators.forest_nodes import node_table
 from fitloom.operators.tuning import grid_search, score_within_forest
 from fitloom.plans import sentiment
 from fitloom.plans.inputs import labelled_documents, side
 from fitloom.runtime import small_table, staged
 from tests import brute_force
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, run_sql, session_settings
 
 SMALL = ForestSetting(num_features=100, num_trees=8, max_depth=7)
 
@@ -73,11 +75,40 @@ def test_the_order_in_which_rows_arrive_does_not_change_the_model(documents, uns
     assert_rows(predictions(F.asc("tweet")), predictions(F.desc("tweet_id")), tolerance=0)
 
 
+def test_two_cores_and_eight_give_the_same_forest_from_several_tasks(spark, documents, unseen, monkeypatch):
+    monkeypatch.setattr(forest, "_MIN_ROWS_PER_TASK", 2000)
+    assert training_tasks(documents.count(), SMALL) >= 4
+
+    def predictions(cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            return train_forest(documents.repartition(cores), SMALL).predict(unseen).collect()
+
+    assert_rows(predictions(2), predictions(8), tolerance=0)
+
+
+@pytest.mark.parametrize("max_rows", [100, 20_000, 80_000])
+def test_the_training_sample_keeps_its_bound_although_one_id_holds_a_third_of_the_rows(spark, max_rows):
+    sample, n_rows = training_sample(spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS tweet_id"), max_rows)
+    assert min(0.9 * max_rows, 59_000) <= sample.count() == n_rows <= max_rows
+
+
+def test_every_copy_of_a_row_is_learned_from(spark):
+    copies = spark.range(2501).selectExpr("double(id = 0) AS label", "array('same') AS words")
+    assert train_forest(copies, SMALL).idf.numDocs == 2501
+
+
+def test_a_bounded_forest_still_scores_the_whole_feed(spark, awkward_dir, tmp_path):
+    scored = sentiment.feed_batch_score(spark, awkward_dir, str(tmp_path), max_training_rows=50)
+    assert 40 <= TextForest.load(str(tmp_path / "model")).idf.numDocs <= 50
+    assert [(scored.count(),)] == run_sql(awkward_dir, "SELECT count(tweet) FROM tweet_feed").fetchall()
+
+
 def test_training_tasks_follow_the_expanded_size_of_the_rows():
     wide, narrow = ForestSetting(num_features=1000), ForestSetting(num_features=10)
-    assert [training_tasks(n_rows, wide, cores=8) for n_rows in (0, 100, 100_000)] == [1, 1, 8]
-    assert 10**9 / training_tasks(10**9, wide, cores=8) < 125_000
-    assert training_tasks(10**9, narrow, cores=8) < training_tasks(10**9, wide, cores=8) / 9
+    assert [training_tasks(n_rows, wide) for n_rows in (0, 100, 100_000)] == [1, 1, 8]
+    assert 10**9 / training_tasks(10**9, wide) < 125_000
+    assert training_tasks(10**9, narrow) < training_tasks(10**9, wide) / 9
 
 
 def test_a_stored_model_predicts_the_same(model, unseen, tmp_path):
@@ -165,16 +196,7 @@ def test_backlog_scores_follow_the_training_labels(spark, sample_dir, tmp_path):
     feed = run_sql(sample_dir, "SELECT tweet_id, received_at, tweet FROM tweet_feed WHERE tweet IS NOT NULL")
     assert_rows([row[:3] for row in rows], feed.fetchall())
     assert all(row.prediction == (row.probability > 0.5) for row in rows)
-
-    probabilities, labels = defaultdict(list), defaultdict(list)
-    for row in rows:
-        for term in set(brute_force.tokens(row.tweet)):
-            probabilities[term].append(row.probability)
-    for _, label, text in brute_force.messages(sample_dir):
-        for term in set(brute_force.tokens(text)):
-            labels[term].append(label)
-    common = sorted(probabilities, key=lambda term: -len(probabilities[term]))[:50]
-    assert np.corrcoef([[np.mean(values[term]) for term in common] for values in (probabilities, labels)])[0, 1] >= 0.8
+    assert brute_force.agreement_with_labels(sample_dir, rows) >= 0.8
 
 
 def test_forest_queries_without_messages(spark, empty_dir):

@@ -1,4 +1,4 @@
-"""The three jobs from end to end, with their reports and stored outputs."""
+"""The jobs from end to end, with their reports and stored outputs."""
 
 import json
 from collections import Counter
@@ -6,14 +6,17 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from fitloom import cli
-from fitloom.jobs.classify import sentiment_classify_job
-from fitloom.jobs.cluster import auto_cluster_job
-from fitloom.jobs.regress import mpg_regression_job
+from fitloom.jobs.classify import sentiment_classify_job, sentiment_out_of_fold_job
+from fitloom.jobs.cluster import auto_cluster_job, load_segments, segments_assign_job
+from fitloom.jobs.regress import load_fuel_model, mpg_regression_job
+from fitloom.jobs.run import JobRun
 from fitloom.operators.validation import InvalidInputError
 from fitloom.plans import exploration_sql, fuel_sql
 from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, TWEETS
+from fitloom.streaming import results_sql
 from tests import awkward_tables, brute_force
 from tests.support import assert_rows, run_sql
 
@@ -85,6 +88,52 @@ def test_clustering_without_listings(spark, empty_dir):
     assert auto_cluster_job(spark, empty_dir).isEmpty()
 
 
+def test_delivered_listings_are_placed_by_the_stored_model(spark, awkward_dir, tmp_path):
+    rows = segments_assign_job(spark, awkward_dir, str(tmp_path)).collect()
+    _, centres = load_segments(spark, str(tmp_path / "model"))
+    lines = run_sql(awkward_dir, results_sql.INGESTED_LISTINGS).fetchall()
+    scaled = brute_force.standardize(np.array([line[2:] for line in lines]), brute_force.listings(awkward_dir)[1])
+    nearest = zip(lines, *brute_force.nearest(scaled, centres))
+    assert_rows(rows, [(*line[:2], cluster, centres[cluster], distance) for line, cluster, distance in nearest])
+    n_rejected = spark.read.parquet(str(tmp_path / "rejected_lines")).count()
+    assert read_report(tmp_path)["delivered_lines"] == [{"n_rows": len(lines) + n_rejected, "n_rejected": n_rejected}]
+    assert n_rejected > 0
+
+
+def test_without_known_listings_no_delivery_is_placed(spark, tmp_path):
+    data_dir = awkward_tables.write(tmp_path, {"csv_lines": awkward_tables.build()["csv_lines"]})
+    assert segments_assign_job(spark, data_dir).isEmpty()
+
+
+def test_every_message_gets_the_votes_of_the_other_folds_forest(spark, sample_dir):
+    rows = sentiment_out_of_fold_job(spark, sample_dir).collect()
+    messages = brute_force.messages(sample_dir)
+    expected = [(key, text, label, brute_force.percentile(f"1:{key}") % 2) for key, label, text in messages]
+    assert_rows([row[:4] for row in rows], expected)
+    votes, probabilities = np.array([row.raw_prediction for row in rows]), np.array([row.probability for row in rows])
+    assert np.allclose(votes, 50 * np.column_stack([1 - probabilities, probabilities]))
+    for fold in (0, 1):
+        own = [row for row in rows if row.fold == fold]
+        assert 0.7 <= np.mean([row.prediction == row.label for row in own]) <= 0.96
+        assert brute_force.roc_area([row.label for row in own], [row.probability for row in own]) >= 0.8
+
+
+def test_a_fold_is_scored_by_the_labels_of_the_other_and_not_at_all_if_that_is_empty(spark, tmp_path):
+    tweets = [(key, str(brute_force.percentile(f"5:{key}") % 2), "same", None, None) for key in range(6)]
+    scored = sentiment_out_of_fold_job(spark, awkward_tables.write(tmp_path, {"tweets": tweets}), seed=5)
+    assert_rows(scored.select("label", "raw_prediction").distinct(), [(0.0, [0.0, 50.0]), (1.0, [50.0, 0.0])])
+    assert sentiment_out_of_fold_job(spark, str(tmp_path), num_folds=7).isEmpty()
+
+
+def test_the_input_is_scanned_once(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: n_read.add(1) or str(key)).asNondeterministic()
+    raw = spark.range(20_000).selectExpr("id AS tweet_id", "'1' AS sentiment").withColumn("tweet", counted("tweet_id"))
+    usable = JobRun(spark, str(tmp_path), strict=True).admit(raw, TWEETS, numbered=True)
+    assert sorted(row.row_id for row in usable.collect()) == list(range(1, 20_001))
+    assert 20_000 <= n_read.value < 40_000
+
+
 def test_regression_report(spark, filled_dir, tmp_path):
     mpg_regression_job(spark, filled_dir, str(tmp_path))
     assert_intake_reported(spark, tmp_path, filled_dir, AUTO_MPG, len(brute_force.fuel_tests(filled_dir)))
@@ -94,6 +143,15 @@ def test_regression_report(spark, filled_dir, tmp_path):
     assert_rows(values(report["coefficients"]), run_sql(filled_dir, fuel_sql.COEFFICIENTS).fetchall())
     assert_rows(values(report["fit_quality"]), run_sql(filled_dir, fuel_sql.FIT_QUALITY).fetchall())
 
+    training = brute_force.fuel_tests(filled_dir).query("split_name == 'train'").set_index("car_id")
+    features = training[["displacement", "weight", "acceleration"]]
+    assert_rows(values(report["scaling"]), zip(features, features.mean(), features.std()))
+    assert [len(report[f"{stage}_preview"]) for stage in ("vector", "scaled")] == [5, 5]
+    for row in report["scaled_preview"]:
+        expected = (features.loc[row["car_id"]] - features.mean()) / features.std()
+        assert row["scaled_features"] == pytest.approx(expected.tolist())
+    assert_rows(load_fuel_model(spark, str(tmp_path / "model"))[1].terms(), values(report["coefficients"]))
+
 
 def test_a_run_never_replaces_an_earlier_one(spark, awkward_dir, tmp_path):
     mpg_regression_job(spark, awkward_dir, str(tmp_path))
@@ -126,6 +184,19 @@ def test_grid_and_positive_label_can_be_chosen(spark, awkward_dir, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "predictions")).select("tweet_id", "label"), held_out)
 
 
+def test_split_folds_and_training_bound_can_be_chosen(spark, awkward_dir, tmp_path):
+    split = "--format parquet --train-percent 50 --split-seed 3".split()
+    options = "--num-features 20 --num-trees 3 --max-depth 2 --num-folds 3 --max-training-rows 40".split()
+    cli.main(["classify", f"{awkward_dir}/tweets.parquet", str(tmp_path / "classify"), *split, *options])
+    cli.main(["regress", f"{awkward_dir}/auto_mpg.parquet", str(tmp_path / "regress"), *split])
+    (setting,) = read_report(tmp_path / "classify")["grid_search"]
+    assert "auc_fold2" in setting and 35 <= setting["n_train"] <= 40
+    message_ids = [row[0] for row in brute_force.messages(awkward_dir)]
+    for job, keys in (("classify", message_ids), ("regress", brute_force.fuel_tests(awkward_dir)["car_id"])):
+        held_out = sorted(key for key in keys if brute_force.percentile(f"3:{key}") >= 50)
+        assert sorted(row[0] for row in spark.read.parquet(str(tmp_path / job / "predictions")).collect()) == held_out
+
+
 def test_unknown_horsepower_can_be_chosen(spark, tmp_path):
     data_dir = awkward_tables.write(tmp_path, {"auto_mpg": [(1, "20", "4", "100", "?", "2000", "15", "70", "car")]})
     options = "--format parquet --unknown-horsepower 0".split()

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,12 +17,13 @@ from fitloom.sources.tables import read_stream, read_table
 from fitloom.sources.versions import Versions
 from fitloom.streaming import results_sql
 from fitloom.streaming.ingest import LineIngest
-from fitloom.streaming.learning import ForestRetraining, RidgeRefit, SegmentUpdates, stream_kmeans
+from fitloom.streaming.learning import RidgeRefit, SegmentUpdates, stream_kmeans
 from fitloom.streaming.merged_table import MergedTable, summing
 from fitloom.streaming.monitors import DailyAccuracy, HashedIdf, UnseenTerms, stream_hashed_idf
+from fitloom.streaming.retraining import ForestRetraining, stream_forest_retrain
 from fitloom.streaming.scoring import FeedScoring, stream_feed_score
-from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, run_sql
+from tests import awkward_tables, brute_force
+from tests.support import assert_matches_sql, assert_rows, physical_plan, run_sql
 
 LATEST_DELIVERIES = """
     SELECT DISTINCT ON (tweet_id) tweet_id, received_at, tweet FROM tweet_feed
@@ -110,6 +112,7 @@ def test_feed_scoring_of_a_whole_table(spark, sample_dir):
     rows = stream_feed_score(spark, sample_dir).collect()
     assert_rows([row[:3] for row in rows], run_sql(sample_dir, LATEST_DELIVERIES).fetchall())
     assert {(row.probability > 0.5, row.prediction) for row in rows} == {(False, 0), (True, 1)}
+    assert brute_force.agreement_with_labels(sample_dir, rows) >= 0.8
 
 
 def test_segments_recover_from_a_tiny_first_batch_and_count_each_row_once(spark, sample_dir, tmp_path):
@@ -143,17 +146,38 @@ def test_streamed_segments_without_listings(spark, empty_dir):
     assert stream_kmeans(spark, empty_dir).isEmpty()
 
 
-def test_each_forest_is_tested_on_the_batch_after_it(spark, sample_dir, tmp_path):
+def test_a_backlog_gives_a_judged_forest_for_every_period_but_the_first(spark, sample_dir):
+    sql = """SELECT DATE '1970-01-01' + ((posted_at::DATE - DATE '1970-01-01') // 30 * 30)::INT, count(*) FROM tweets
+             WHERE COLUMNS(['sentiment', 'tweet', 'posted_at']) IS NOT NULL GROUP BY 1 ORDER BY 1"""
+    starts, n = zip(*run_sql(sample_dir, sql).fetchall())
+    rows = stream_forest_retrain(spark, sample_dir, window=2).collect()
+    assert_rows([row[:3] for row in rows], [(starts[i], sum(n[:i][-2:]), n[i]) for i in range(1, len(n))])
+    assert len(rows) >= 2
+    assert all(row.auc > 0.7 and row.accuracy > row.majority_share for row in rows)
+
+
+def test_no_forest_has_seen_the_messages_that_it_is_judged_on(spark, tmp_path):
+    # The made-up word that marks label 1 on one day marks label 0 on the next, so honest forests are always wrong.
+    def day(number: int, n_rows: int) -> list[tuple]:
+        return [(i, str(i % 2), "ab"[(i + number) % 2], None, datetime(2024, 1, number)) for i in range(n_rows)]
+
     def create_job(folder):
-        return ForestRetraining(spark, folder, ForestSetting(1000, 20, 6), window=2)
+        return ForestRetraining(spark, folder, ForestSetting(7, 10, 2), period_days=1, window=1)
 
-    parts = shuffled_parts(sample_dir, TWEETS, 4)
+    deliveries = [day(1, 30) + day(2, 60), day(2, 40) + day(3, 200) + [(0, "1", "no time", None, None)]]
+    parts = [awkward_tables.arrow_table("tweets", rows) for rows in deliveries]
     job = run_with_a_crash(spark, tmp_path, TWEETS, parts, create_job)
-    n = [len(part.select(["sentiment", "tweet"]).drop_null()) for part in parts]
-    rows = job.result().collect()
-    assert_rows([row[:4] for row in rows], [(1, 0, n[0], n[1]), (2, 1, n[0] + n[1], n[2]), (3, 2, n[1] + n[2], n[3])])
-    assert all(row.auc > 0.7 and row.accuracy > row.majority_share for row in rows)
-    assert job.current_model().idf.numDocs == n[2] + n[3]
+    assert_rows(job.result(), [(date(2024, 1, 2), 30, 100, 0.0, 0.5, 0.0), (date(2024, 1, 3), 100, 200, 0.0, 0.5, 0.0)])
+    assert job.current_model().idf.numDocs == 100
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_table(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", summing(["id"]), max_changes=5)
+    for batch_id, n_keys in enumerate((1000, 2)):
+        table.upsert(spark.range(n_keys).selectExpr("id", "1L AS n"), batch_id)
+    before_shuffle, behind_shuffle = physical_plan(table.read()).split("Exchange hashpartitioning")
+    assert "LeftAnti, BuildRight" in before_shuffle and "LeftSemi, BuildRight" in behind_shuffle
+    assert_rows(table.read(), [(key, 1 + (key < 2)) for key in range(1000)])
 
 
 @pytest.mark.parametrize("max_changes", [0, 2])
