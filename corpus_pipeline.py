@@ -2,14 +2,20 @@
 
 Each stage takes all documents that the one before it kept. Its result is stored as Parquet in the shared folder
 before the next one starts, so a lost executor costs at most part of one stage.
+
+    spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm import line_quality, mixing, near_duplicates, packing, queries, sanitising, tables
 from fitloom.llm.tables import DOCUMENT_COLUMNS
-from fitloom.runtime import staged
+from fitloom.runtime import releasing_scratch, write_scratch
 from fitloom.sources.tables import spread
 
 # The share of the clean tokens that goes into the mixture. It leaves room to reach the weights without repeats.
@@ -58,10 +64,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the packed pieces."""
     rows = tables.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        rows = staged(stage(spark, rows, sf_dir))
+        rows = spark.read.parquet(write_scratch(spark, partial(_write_stage, stage, rows, sf_dir)))
     return rows
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, sanitise, mix and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet table for the packed pieces")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.data_dir).write.parquet(options.output)
+
+
+@releasing_scratch()
+def _write_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, path: str) -> None:
+    """Store a stage's result. Its working tables are removed as soon as that is done."""
+    stage(docs.sparkSession, docs, sf_dir).write.parquet(path)
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     """The columns of a document and no others, on enough cores."""
     return spread(docs.select(*DOCUMENT_COLUMNS))
+
+
+if __name__ == "__main__":
+    main()
