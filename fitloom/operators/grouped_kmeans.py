@@ -4,17 +4,16 @@ All groups are seeded and iterated together, by grouped aggregations over all of
 where they lie, so neither a huge group nor very many small ones overload a task.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import squared_distance
 from fitloom.operators import joins
-from fitloom.operators.kmeans import DEFAULT_K, DEFAULT_SEED, MAX_ITERATIONS, drawn_point, nearest_centre
+from fitloom.operators.kmeans import DEFAULT_K, DEFAULT_SEED, MAX_ITERATIONS, MIN_GAIN, drawn_point, nearest_centre
 from fitloom.runtime import cached, staged
 
-# A group has settled once moving its centres saves less than this share of its cost.
-MIN_GAIN = 1e-3
-
 
 class GroupedKMeans:
     """The centres of each value of ``key``, null included, among ``points`` of ``width`` coordinates.
@@ -44,51 +43,31 @@ class GroupedKMeans:
 
     def start(self, seed: int = DEFAULT_SEED) -> "GroupedKMeans":
         """Draw ``k`` centres per group by k-means++; a group with fewer distinct points gets them all."""
+        centres = F.array_compact(F.array_append(F.first("earlier"), drawn_point(f"{seed:d}, size(earlier)")))
         for _ in range(self._k):
             placed = self._placed(self._points, self.groups.withColumn("earlier", F.col("centres")))
-            drawn = drawn_point(F.struct(F.lit(seed), F.size("earlier")))
-            centres = F.array_compact(F.array_append(F.first("earlier"), drawn)).alias("centres")
-            grown = placed.fillna({"sq_distance": 1.0}).groupBy(self._key, "group_rows").agg(centres)
+            grown = placed.fillna({"sq_distance": 1.0}).groupBy(self._key, "group_rows").agg(centres.alias("centres"))
             self.groups = self._held(grown)
         return self
 
     def refine(self, max_iterations: int = MAX_ITERATIONS, min_gain: float = MIN_GAIN) -> "GroupedKMeans":
         """Lloyd's iterations, each one aggregation for all groups that have not settled."""
-        moving, settled = self.groups, self.groups.limit(0)
+        sums, update = _cluster_sums(self._k, self._width), _update(self._k, self._width, min_gain)
+        moving, settled = self.groups, []
         for _ in range(max_iterations):
             if moving.isEmpty():
                 break
-            moved = self._held(self._moved(moving))
-            has_settled = F.col("gain") <= min_gain * F.col("cost")
-            settled = settled.union(moved.where(has_settled).select(*settled.columns))
-            moving = moved.where(~has_settled).select(*settled.columns)
-        self.groups = self._held(settled.union(moving))
+            summed = self._placed(self._points, moving).groupBy(self._key).agg(*sums)
+            moved = self._held(self._joined(summed, moving).select(self._key, "group_rows", *update))
+            settled.append(moved.where("has_settled").drop("has_settled"))
+            moving = moved.where("NOT has_settled").drop("has_settled")
+        self.groups = self._held(reduce(DataFrame.union, settled, moving))
         return self
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's nearest ``cluster`` and ``sq_distance`` among the centres of its own group."""
         return self._placed(rows, self.groups).drop("group_rows")
 
-    def _moved(self, groups: DataFrame) -> DataFrame:
-        """The groups with each centre at the mean of its points, their ``cost`` before, and the ``gain`` by it."""
-        clusters, axes = range(self._k), range(self._width)
-        # Clusters are columns instead of rows, so that one shuffle brings all of a group's sums together.
-        weights = [f"if(cluster = {i}, n_rows, 0)" for i in clusters]
-        means = [", ".join(f"try_divide(sum({w} * get(scaled, {axis})), sum({w}))" for axis in axes) for w in weights]
-        sums = (
-            self._placed(self._points, groups)
-            .groupBy(self._key)
-            .agg(
-                F.array(*[F.expr(f"sum({weight})") for weight in weights]).alias("masses"),
-                F.array(*[F.expr(f"array({mean})") for mean in means]).alias("means"),
-                F.expr("sum(n_rows * sq_distance) AS cost"),
-            )
-        )
-        moved = F.expr("transform(centres, (centre, i) -> if(masses[i] > 0, means[i], centre))")
-        steps = [squared_distance(f"get(means, {i})", f"get(centres, {i})", self._width) for i in clusters]
-        gain = sum(F.col("masses")[i] * F.ifnull(step, F.lit(0.0)) for i, step in enumerate(steps))
-        return self._joined(sums, groups).withColumns({"centres": moved, "gain": gain}).drop("masses", "means")
-
     def _placed(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
         return nearest_centre(self._joined(rows, groups), self._k, self._width)
 
@@ -99,3 +78,24 @@ class GroupedKMeans:
 
     def _held(self, groups: DataFrame) -> DataFrame:
         return groups.sparkSession.createDataFrame(groups.toArrow()) if self._is_small else staged(groups)
+
+
+def _cluster_sums(k: int, width: int) -> list[Column]:
+    """A group's ``masses``, ``means`` and ``cost``. Clusters are columns, so one shuffle brings a group together."""
+    weights = [f"if(cluster = {cluster}, n_rows, 0)" for cluster in range(k)]
+    means = [", ".join(f"try_divide(sum({w} * get(scaled, {i})), sum({w}))" for i in range(width)) for w in weights]
+    return [
+        F.array(*[F.expr(f"sum({weight})") for weight in weights]).alias("masses"),
+        F.array(*[F.expr(f"array({mean})") for mean in means]).alias("means"),
+        F.expr("sum(n_rows * sq_distance) AS cost"),
+    ]
+
+
+def _update(k: int, width: int, min_gain: float) -> list[Column]:
+    """The ``centres`` moved to the means of their points, if they have any, and whether the group ``has_settled``."""
+    steps = [squared_distance(f"get(means, {i})", f"get(centres, {i})", width) for i in range(k)]
+    gain = sum(F.col("masses")[i] * F.ifnull(step, F.lit(0.0)) for i, step in enumerate(steps))
+    return [
+        F.expr("transform(centres, (centre, i) -> if(masses[i] > 0, means[i], centre)) AS centres"),
+        (gain <= min_gain * F.col("cost")).alias("has_settled"),
+    ]

@@ -7,6 +7,7 @@ Centres are plain lists of coordinates, and a cluster is the position of its cen
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ DEFAULT_K = 4
 DEFAULT_SEED = 1
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
+# A fit has also settled once moving its centres saves less than this share of its cost.
+MIN_GAIN = 1e-3
 
 _DRAWS_PER_CENTRE = 4
 
@@ -59,7 +62,7 @@ def fit_for_each(
     """The centres for each number of clusters in ``ks``. All of these models share every pass over the points."""
     with cached(points):
         start = starting_centres(points, max(ks), seed)
-        return refine_models(points, [start[:k] for k in ks], max_iterations) if start else [[] for _ in ks]
+        return refine_models(points, [start[:k] for k in ks], max_iterations, MIN_GAIN) if start else [[] for _ in ks]
 
 
 def starting_centres(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Centres:
@@ -72,21 +75,21 @@ def starting_centres(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Cen
         placed = assign_for_each(points, [centres], k) if centres else points.withColumn("sq_distance", F.lit(1.0))
         seeds = [[seed, len(centres), draw] for draw in range(_DRAWS_PER_CENTRE)]
         seeded = computed_once(placed, {"seeds": array_literal(seeds, "array<bigint>")})
-        drawn = list(seeded.agg(*[drawn_point(F.col("seeds")[i]) for i in range(len(seeds))]).first())
+        drawn = list(seeded.agg(*[drawn_point(f"seeds[{i}]") for i in range(len(seeds))]).first())
         if drawn[0] is None:
             break
         centres.append(_most_useful(placed, drawn) if centres else drawn[0])
     return centres
 
 
-def drawn_point(seed: Column) -> Column:
+def drawn_point(seed: str) -> Column:
     """The aggregate that draws a ``scaled`` vector by ``n_rows`` times ``sq_distance``; null if these are all 0.
 
     Each point waits an exponential time at that rate, and the first one wins. The chance comes from a hash of
-    the point, so the draw is the same on every cluster.
+    the point and the SQL expression ``seed``, so the draw is the same on every cluster.
     """
-    chance = (F.pmod(F.xxhash64(F.col("scaled").cast("array<float>"), seed), F.lit(2**48)) + 0.5) / 2**48
-    return F.min_by("scaled", F.try_divide(-F.log(chance), F.col("n_rows") * F.col("sq_distance")))
+    chance = f"(pmod(xxhash64(CAST(scaled AS array<float>), {seed}), {2**48}) + 0.5D) / {2**48}"
+    return F.expr(f"min_by(scaled, try_divide(-ln({chance}), n_rows * sq_distance))")
 
 
 def _most_useful(placed: DataFrame, drawn: Centres) -> list[float]:
@@ -102,22 +105,29 @@ def refine_centres(points: DataFrame, centres: Centres, max_iterations: int = MA
     return refine_models(points, [centres], max_iterations)[0]
 
 
-def refine_models(points: DataFrame, models: Sequence[Centres], max_iterations: int) -> list[Centres]:
+def refine_models(
+    points: DataFrame, models: Sequence[Centres], max_iterations: int, min_gain: float = 0.0
+) -> list[Centres]:
     """Lloyd's iterations for several sets of centres at once.
 
     Each iteration is one aggregation over all points that returns a mean per cluster; a centre without points
-    stays. A model drops out once none of its centres moves by more than `TOLERANCE`.
+    stays. A model drops out once none of its centres moves by more than `TOLERANCE`, or the moves save less than
+    ``min_gain`` of its cost.
     """
-    models, moving = list(models), range(len(models))
+    models, moving = [list(centres) for centres in models], range(len(models))
     k, mean = max(map(len, models)), mean_vector(len(models[0][0]))
+    summary = [mean, F.expr("sum(n_rows)"), F.expr("sum(n_rows * sq_distance)")]
     with cached(points):
         for _ in range(max_iterations):
-            before = [models[index] for index in moving]
-            clusters = assign_for_each(points, before, k).groupBy("model", "cluster").agg(mean)
-            means = {(moving[model], cluster): centre for model, cluster, centre in clusters.collect()}
-            for index in moving:
-                models[index] = [means.get((index, i), centre) for i, centre in enumerate(models[index])]
-            moving = [i for i, old in zip(moving, before) if max(map(math.dist, old, models[i])) > TOLERANCE]
+            members = assign_for_each(points, [models[index] for index in moving], k)
+            longest_steps, gains, costs = np.zeros((3, len(models)))
+            for model, cluster, centre, n_rows, cost in members.groupBy("model", "cluster").agg(*summary).collect():
+                index = moving[model]
+                step, models[index][cluster] = math.dist(models[index][cluster], centre), centre
+                longest_steps[index] = max(longest_steps[index], step)
+                gains[index] += n_rows * step * step
+                costs[index] += cost
+            moving = np.flatnonzero((longest_steps > TOLERANCE) & (gains > min_gain * costs)).tolist()
             if not moving:
                 break
     return models
