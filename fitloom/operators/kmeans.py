@@ -139,8 +139,12 @@ def cluster_wide_vectors(rows: DataFrame, k: int = DEFAULT_K, seed: int = DEFAUL
         return assign(rows, [])
     # The block solver, MLlib's default for dense vectors, fails when the start has fewer than k centres.
     learner = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
-    model = learner.fit(rows.select(array_to_vector("scaled").alias("features")))
-    return assign(rows, [centre.tolist() for centre in model.clusterCenters()])
+    vectors = rows.withColumn("features", array_to_vector("scaled"))
+    model = learner.setPredictionCol("cluster").fit(vectors)
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    members = model.transform(vectors).withColumn("centre", centre_of(F.col("cluster"), centres))
+    distance = squared_distance("scaled", "centre", len(centres[0]))
+    return members.select(*rows.columns, "cluster", distance.alias("sq_distance"))
 
 
 def assign_for_each(rows: DataFrame, models: Sequence[Centres], k: int) -> DataFrame:

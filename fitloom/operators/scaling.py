@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,3 +55,12 @@ def fit_scaler(rows: DataFrame, vector: Column, width: int, copies: Column | Non
     std = np.sqrt(squares / max(n_rows - 1, 1))
     varies = low < high
     return Scaler(int(n_rows), np.where(varies, mean, low).tolist(), np.where(varies, std, 0.0).tolist())
+
+
+def standardize_wide(rows: DataFrame, vector: str, name: str) -> DataFrame:
+    """Add a wide ``array<double>`` in standard units, by MLlib's compiled loop instead of an interpreted one."""
+    if rows.isEmpty():
+        return rows.withColumn(name, F.col(vector))
+    vectors = rows.withColumn("_unscaled", array_to_vector(vector))
+    scaled = StandardScaler(inputCol="_unscaled", outputCol=name, withMean=True).fit(vectors).transform(vectors)
+    return scaled.select(*rows.columns, vector_to_array(name).alias(name))

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from fitloom.functions.splits import TRAIN
 from fitloom.operators.ordering import with_row_ids
 from fitloom.operators.profiling import impute_mean
-from fitloom.operators.scaling import fit_scaler
+from fitloom.operators.scaling import fit_scaler, standardize_wide
 from fitloom.operators.validation import clean
 from fitloom.plans import inputs
 from fitloom.plans.inputs import FUEL_FEATURES, FUEL_LABEL, LISTING_FEATURES, MESSAGE_SPLIT
 from fitloom.runtime import small_table
-from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, EMBEDDING_WIDTH, TWEETS, UNKNOWN
+from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, TWEETS, UNKNOWN
 from fitloom.sources.tables import read_table
 
 
@@ -81,6 +81,4 @@ def mpg_scale_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_vectors_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ready-made vectors, standardised position by position; incomplete ones are left out."""
-    vectors = inputs.wide_vectors(spark, data_dir)
-    scaler = fit_scaler(vectors, F.col("features"), EMBEDDING_WIDTH)
-    return vectors.select("vec_id", scaler.scale(F.col("features")).alias("scaled_features"))
+    return standardize_wide(inputs.wide_vectors(spark, data_dir), "features", "scaled_features").drop("features")
