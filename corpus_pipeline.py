@@ -3,6 +3,11 @@
 Each stage takes all documents that the one before it kept. Its result is stored as Parquet in the shared folder
 before the next one starts, so a lost executor costs at most part of one stage.
 
+Every stage reads whole texts, drops extra columns whatever their names, and turns an empty table into an empty one.
+Null and empty texts go in the first stage; a later stage that is given one passes it on, and packing makes it an
+end id. Nulls in other columns are carried along. Repeated rows become one in the second stage, and are treated
+alike by the others.
+
     spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py DATA_DIR OUTPUT
 """
 
