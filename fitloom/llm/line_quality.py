@@ -43,7 +43,7 @@ class LineQualityModel:
 
         ``line_scores`` has the probability of being good for each line with a word. A null text or one without
         words has none and scores 0. Each row is scored by itself, without a shuffle, so repeated rows score alike
-        and other columns may hold anything. Columns with these three names are replaced.
+        and other columns may hold anything. Columns with these three names are replaced; no rows give no rows.
         """
         field = self.field
 

@@ -42,9 +42,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     the hashes of very common passages are salted.
 
     Adds ``n_sentences``, ``n_removed_sentences`` and ``n_removed_chars``, replacing columns of those names; all
-    other columns are passed on. Every row stays, even if nothing is left of its text. A null text stays null, and
-    a text shorter than a span is never changed. Rows with the same ``doc_id`` do not count as earlier than each
-    other, and a row with a null id is compared only with itself. An empty table gives an empty result.
+    other columns are passed on. Every row stays, even if nothing is left of its text. A null text stays null, one
+    shorter than a span is never changed, and a very long one is searched to its end. Rows with the same ``doc_id``
+    do not count as earlier than each other, and a row with a null id is compared only with itself. An empty table
+    gives an empty result.
     """
 
     def distinct_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
