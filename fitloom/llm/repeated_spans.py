@@ -93,8 +93,9 @@ class _Spans:
         """The texts without their inner repeats, and without the spans whose hashes are listed for them."""
         seen_by = np.repeat(np.arange(len(seen)), seen.value_lengths().fill_null(0).to_numpy())
         is_later = self.is_repeat_in_text | self._keys.isin(_in_text(seen.flatten().to_numpy(), seen_by)).to_numpy()
-        is_removed = np.zeros(len(self._sentences.values), bool)
-        is_removed[ranges(self._firsts[is_later], (self._stops - self._firsts)[is_later])] = True
+        n_borders = len(self._sentences.values) + 1
+        opened, closed = (np.bincount(ends[is_later], minlength=n_borders) for ends in (self._firsts, self._stops))
+        is_removed = np.cumsum(opened - closed)[:-1] > 0
 
         # A sentence takes the white space after it along.
         starts, text_ends = self._sentences.values, self._bytes.bounds[self._sentences.owners + 1]
