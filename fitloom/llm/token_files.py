@@ -21,9 +21,10 @@ from fitloom.llm.huffman import CanonicalCode, limited_lengths
 from fitloom.llm.ragged import Ragged, bounds_of, slice_bounds, struct_of
 from fitloom.llm.tables import total_before
 from fitloom.llm.tokens import END_ID, TOKEN_ID, shipped_encoder, tokenise_batches
-from fitloom.runtime import staged
+from fitloom.runtime import releasing_scratch, staged
 
 
+@releasing_scratch()
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str | None = None, end_id: int = END_ID, max_bits: int = 20
 ) -> None:
