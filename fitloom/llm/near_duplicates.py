@@ -169,6 +169,7 @@ class _Join:
         """Branch crowded nodes level by level; yield the tiles of those that need, or may have, no more levels."""
         tokens = self._signatures.select("doc_id", "weight", "tokens")
         for depth in range(1, self._paths.max_depth + 1):
+            members = staged(members.select("node", "doc_id", "weight", "label"))
             nodes = staged(self._mixed_nodes(members))
             placed = look_up(members, nodes, "node")
             is_leaf = (F.col("n_outside") == 1) | F.lit(depth == self._paths.max_depth)
