@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.ragged import Ragged, bounds_of, ranges, slice_bounds, struct_of
-from fitloom.llm.tables import look_up, tucked, untucked
+from fitloom.llm.tables import look_up_shuffled, tucked, untucked
 from fitloom.llm.words import scrambled
 from fitloom.runtime import staged
 
@@ -63,9 +63,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     named = rows.where(F.isnotnull("doc_id")).select("doc_id", "row.text")
     spans = staged(named.mapInArrow(distinct_spans, "doc_id bigint, span bigint"))
     firsts = spans.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("uses"))
-    later = look_up(spans, staged(firsts.where("uses > 1")), "span").where("doc_id > first_id")
-    seen = later.groupBy("doc_id").agg(F.collect_set("span").alias("seen"), F.lit(1).alias("uses"))
-    cleaned = look_up(rows, staged(seen), "doc_id", "left").withColumn("cleaned", without("row.text", "seen"))
+    later = look_up_shuffled(spans, staged(firsts.where("uses > 1")), "span").where("doc_id > first_id")
+    seen = later.groupBy("doc_id").agg(F.collect_set("span").alias("seen"))
+    cleaned = rows.join(seen.hint("merge"), "doc_id", "left").withColumn("cleaned", without("row.text", "seen"))
     return untucked(cleaned, {name: F.col("cleaned")[name] for name in without.returnType.names})
 
 

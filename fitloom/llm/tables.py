@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import array_literal
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import lookup_join, salted_join
 from fitloom.sources.tables import spread
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -48,6 +48,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     return lookup_join(rows, table, key, "uses", how, _MAX_BROADCAST_BYTES).drop("uses")
 
 
+def look_up_shuffled(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """`look_up` for a table that grows in step with the corpus, and is therefore never broadcast."""
+    (n_uses,) = table.agg(F.sum("uses")).first()
+    return salted_join(rows, table, key, "uses", n_uses or 0).drop("uses")
+
+
 def total_before(rows: DataFrame, part: str, amount: Column) -> Column:
     """For each row, the sum of ``amount`` in all parts with a lower number. One row per part is collected."""
     totals = dict(rows.groupBy(part).agg(F.sum(amount)).collect())
