@@ -26,7 +26,7 @@ from fitloom.llm import shingles
 from fitloom.llm.components import connected_components
 from fitloom.llm.ragged import Ragged
 from fitloom.llm.shingles import N_MINHASHES, TOKEN_BYTES
-from fitloom.llm.tables import look_up, tucked
+from fitloom.llm.tables import look_up, look_up_shuffled, tucked
 from fitloom.operators.ordering import top_per_group
 from fitloom.runtime import staged
 
@@ -139,7 +139,7 @@ class _Join:
         trees = F.array(*[F.xxhash64(F.lit(self._paths.seed), F.lit(tree)) for tree in range(self._paths.n_trees)])
         members = self._descend(self._signatures.withColumns({"nodes": trees, "label": F.col("doc_id")}))
         sizes = members.groupBy("node").agg(F.sum("weight").alias("size"), F.count("*").alias("uses"))
-        members = staged(look_up(members, staged(sizes.where("uses > 1")), "node"))
+        members = staged(look_up_shuffled(members, staged(sizes.where("uses > 1")), "node"))
 
         is_small = F.col("size") <= self._paths.node_size
         tiles, crowded = members.where(is_small).withColumn("tile", F.col("node")), members.where(~is_small)
