@@ -1,8 +1,8 @@
 """The five stages on a small corpus with planted cases. Its addresses and numbers are made up."""
 
 import random
-from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -59,10 +59,15 @@ def test_only_documents_with_personal_data_change(outputs):
     assert all("[EMAIL]" in texts[key] and texts[key].endswith("[IP]") and "@" not in texts[key] for key in PRIVATE)
 
 
-def test_the_mixture_reaches_the_weights_without_repeats(outputs):
+def test_the_mixture_takes_each_languages_target_or_else_all_of_it(outputs):
     assert texts_of(outputs["mixing"]) and set(outputs["mixing"]) < set(outputs["personal_data"])
-    sizes = sum((Counter({row.lang: len(corpus.id_bytes(row.text))}) for row in outputs["mixing"]), Counter())
-    assert {lang: size / sizes.total() for lang, size in sizes.items()} == pytest.approx(LANGUAGE_WEIGHTS, abs=0.04)
+    sizes = {row: len(corpus.id_bytes(row.text)) for row in outputs["personal_data"]}
+    for lang, weight in LANGUAGE_WEIGHTS.items():
+        supply = np.array([size for row, size in sizes.items() if row.lang == lang])
+        rate = min(corpus_pipeline.TOKEN_SHARE * weight * sum(sizes.values()) / supply.sum(), 1)
+        deviation_of_draw = np.sqrt(rate * (1 - rate) * (supply**2).sum())
+        drawn = sum(sizes[row] for row in outputs["mixing"] if row.lang == lang)
+        assert abs(drawn - rate * supply.sum()) <= 3 * deviation_of_draw
 
 
 def test_the_whole_run_packs_exactly_the_mixture(spark, planted_dir, outputs):
