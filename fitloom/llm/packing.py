@@ -22,8 +22,8 @@ _WINDOWS = pa.schema(
     {"part": pa.int32(), "place": pa.int64(), "is_open": pa.bool_(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)}
 )
 _WINDOWS_PER_BATCH = 1024
-# The leftovers of so many partitions meet in one task, which bounds that task's memory.
-_PARTITIONS_PER_MERGE = 32
+# About so many leftover windows meet in one task, which bounds that task's memory.
+_WINDOWS_PER_MERGE = 256
 
 
 class Piece(NamedTuple):
@@ -74,14 +74,15 @@ def pack(
         rows = leftovers.sort_by([("part", "ascending"), ("place", "ascending")]).to_pylist()
         longest_first = sorted(_pieces_in(rows), key=attrgetter("length"), reverse=True)
         # Partitions have the even part numbers, which leaves the odd ones to the merges.
-        batches = _as_batches(best_fit(longest_first, max_tokens), part=rows[-1]["part"] + 1)
+        batches = _as_batches(best_fit(longest_first, max_tokens), part=2 * rows[0]["merge"] + 1)
         return pa.Table.from_batches(batches, _WINDOWS)
 
     schema = from_arrow_schema(_WINDOWS)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     windows = staged(texts.mapInArrow(pack_partition, schema), "zstd")
-    leftovers = windows.where("is_open").withColumn("merge", F.floor(F.col("part") / (2 * _PARTITIONS_PER_MERGE)))
-    merged = staged(leftovers.groupBy("merge").applyInArrow(merge_leftovers, schema), "zstd")
+    leftovers = windows.where("is_open")
+    dealt = leftovers.withColumn("merge", F.pmod(F.hash("part", "place"), leftovers.count() // _WINDOWS_PER_MERGE + 1))
+    merged = staged(dealt.groupBy("merge").applyInArrow(merge_leftovers, schema), "zstd")
     sequences = windows.where(~F.col("is_open")).unionByName(merged)
     sequence_id = total_before(sequences, "part", F.lit(1)) + F.col("place")
     return sequences.select(sequence_id.alias("sequence_id"), token_count("ids").alias("n_tokens"), "ids", "pieces")

@@ -53,12 +53,14 @@ def test_odd_documents_are_packed_whole(odd_docs, max_tokens, open_windows):
     assert_valid_packing(pieces, [row[:2] for row in corpus.ODD_ROWS], max_tokens)
 
 
-def test_leftovers_of_neighbouring_partitions_share_sequences(spark, monkeypatch):
-    monkeypatch.setattr(packing, "_PARTITIONS_PER_MERGE", 3)
-    docs = spark.range(6, numPartitions=6).selectExpr("id AS doc_id", "'a few words' AS text")
-    sequences = pack(docs)
-    assert sorted(sequences.select("sequence_id", "pieces.doc_id").collect()) == [(0, [0, 1, 2]), (1, [3, 4, 5])]
-    assert {bytes(piece.ids) for piece in pieces_of(sequences).collect()} == {corpus.id_bytes("a few words")}
+@pytest.mark.parametrize(("windows_per_merge", "n_sequences"), [(256, 1), (7, 2)])
+def test_leftovers_of_different_partitions_share_sequences(spark, monkeypatch, windows_per_merge, n_sequences):
+    monkeypatch.setattr(packing, "_WINDOWS_PER_MERGE", windows_per_merge)
+    docs = spark.range(12, numPartitions=12).selectExpr("id AS doc_id", "'a few words' AS text")
+    pieces = pieces_of(pack(docs)).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(12))
+    assert {piece.sequence_id for piece in pieces} == set(range(n_sequences))
+    assert {bytes(piece.ids) for piece in pieces} == {corpus.id_bytes("a few words")}
 
 
 def test_an_empty_table_gives_no_sequence(no_docs):
