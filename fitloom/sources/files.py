@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -35,6 +35,11 @@ def size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def n_input_files(scan: DataFrame) -> int:
+    """The length of ``scan.inputFiles()``, which would fetch a large table's names from the JVM one by one."""
+    return len(scan._jdf.inputFiles())
+
+
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in ``folder``, greatest first; none if the folder does not exist."""
     file_system, pattern = locate(spark, f"{escape_glob(folder)}/*")

@@ -61,11 +61,9 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > cores:
+    if files.n_input_files(scan) >= cores:
         return scan
     paths = scan.inputFiles()
-    if len(paths) >= cores:
-        return scan
     n_bytes = sum(files.size(spark, path) for path in paths)
     n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK)
     return scan.repartition(n_tasks) if len(paths) < n_tasks and n_bytes <= _ROW_GROUP_BYTES else scan
