@@ -26,7 +26,7 @@ from fitloom.llm import shingles
 from fitloom.llm.components import connected_components
 from fitloom.llm.ragged import Ragged
 from fitloom.llm.shingles import N_MINHASHES, TOKEN_BYTES
-from fitloom.llm.tables import look_up, look_up_shuffled, tucked
+from fitloom.llm.tables import look_up, look_up_rare, look_up_shuffled, tucked
 from fitloom.operators.ordering import top_per_group
 from fitloom.runtime import staged
 
@@ -99,7 +99,7 @@ def find_groups(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFram
 
     linkable = signed.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     equal_sets = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("uses"))
-    folded = look_up(linkable, staged(equal_sets.where("uses > 1")), "fingerprint", "left")
+    folded = look_up_rare(linkable, staged(equal_sets.where("uses > 1")), "fingerprint", "left")
     distinct = folded.where(F.isnull("other_id") | (F.col("other_id") == F.col("doc_id")))
     weight = 1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT
     join = _Join(texts, staged(distinct.select("doc_id", weight.alias("weight"), "tokens", "sketch")), paths)
@@ -116,7 +116,7 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
     by_id = find_groups(docs, paths).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("uses"))
     exceptions = staged(by_id.where(~F.col("kept") | (F.col("uses") > 1)))
     rows = tucked(docs, doc_id=F.col("doc_id"))
-    marked = look_up(rows, exceptions, "doc_id", "left")
+    marked = look_up_rare(rows, exceptions, "doc_id", "left")
     survivors = marked.where(F.isnull("kept")).select("row.*")
     if exceptions.where("kept").isEmpty():
         return survivors
@@ -177,7 +177,7 @@ class _Join:
             if nodes.where(~is_leaf).isEmpty():
                 return
             going_on = placed.where(~is_leaf).groupBy("doc_id", "label").agg(F.collect_set("node").alias("nodes"))
-            frontier = staged(look_up(tokens, staged(going_on.withColumn("uses", F.lit(1))), "doc_id"))
+            frontier = staged(look_up_rare(tokens, staged(going_on.withColumn("uses", F.lit(1))), "doc_id"))
             tokens, members = frontier.select(*tokens.columns), self._descend(frontier)
 
     def _mixed_nodes(self, members: DataFrame) -> DataFrame:
@@ -207,7 +207,7 @@ class _Join:
         wanted = candidates.groupBy("doc_id").agg(
             F.collect_set("candidates").alias("candidates"), F.min("label").alias("label"), F.lit(1).alias("uses")
         )
-        texts = look_up(self._texts, staged(wanted), "doc_id").withColumn("candidates", F.explode("candidates"))
+        texts = look_up_rare(self._texts, staged(wanted), "doc_id").withColumn("candidates", F.explode("candidates"))
         return texts.groupBy("candidates").applyInArrow(
             lambda group: _confirmed_links(group, paths), "doc_id bigint, other_id bigint"
         )
