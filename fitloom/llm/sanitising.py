@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm import text_spans
 from fitloom.llm.personal_data import DETECTORS, Detector, entity_spans, marked
-from fitloom.llm.tables import look_up, tucked, untucked
+from fitloom.llm.tables import look_up, look_up_rare, tucked, untucked
 from fitloom.runtime import computed_once, staged
 
 _IN_TERM = r"[\p{L}\p{M}\p{N}]"
@@ -54,14 +54,14 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     get the same result; they count towards probabilities, but as one text of evidence. An empty table gives an
     empty result.
     """
-    holding = look_up(_terms_by_row(docs), revealing_terms(docs, policy), "term")
+    holding = look_up_rare(_terms_by_row(docs), revealing_terms(docs, policy), "term")
     counted = holding.groupBy("text_key", "term", "is_removed").count()
     by_text = counted.groupBy("text_key").agg(
         F.collect_list(F.when(F.col("is_removed"), F.col("term"))).alias("removed"),
         F.collect_list(F.when(~F.col("is_removed"), F.col("term"))).alias("generalised"),
         F.max("count").alias("uses"),
     )
-    rows = look_up(tucked(docs, text_key=F.xxhash64("text")), staged(by_text), "text_key", "left")
+    rows = look_up_rare(tucked(docs, text_key=F.xxhash64("text")), staged(by_text), "text_key", "left")
     rows = computed_once(rows, {"spans": _all_spans(F.col("row.text"), policy)})
     spans = F.transform("spans", lambda span: span.dropFields("rank"))
     return untucked(rows, {"text": text_spans.replaced(F.col("row.text"), F.col("spans")), "spans": spans})
@@ -97,7 +97,7 @@ def _co_occurrences(docs: DataFrame, policy: Policy) -> DataFrame:
         F.count("*").alias("uses"),
     )
     has_evidence = F.col("n_texts") >= policy.min_texts
-    recurring = look_up(mentions, staged(entities.where(has_evidence).drop("n_texts")), "entity")
+    recurring = look_up_rare(mentions, staged(entities.where(has_evidence).drop("n_texts")), "entity")
     nearby = recurring.withColumn("term", F.explode(_terms(F.regexp_replace("context", _CUT_TERM, ""))))
     pairs = nearby.groupBy("entity", "term", "n_entity", "is_reworded")
     return pairs.agg(n_rows.alias("n_both"), n_texts.alias("n_texts")).where(has_evidence).drop("entity", "n_texts")
