@@ -40,6 +40,11 @@ def n_input_files(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
+def block_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that one task scans, in whatever unit the session's setting was given."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in ``folder``, greatest first; none if the folder does not exist."""
     file_system, pattern = locate(spark, f"{escape_glob(folder)}/*")

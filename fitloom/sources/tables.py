@@ -65,5 +65,7 @@ def spread(scan: DataFrame) -> DataFrame:
         return scan
     paths = scan.inputFiles()
     n_bytes = sum(files.size(spark, path) for path in paths)
+    if n_bytes > min(_ROW_GROUP_BYTES, cores * files.block_bytes(spark)):
+        return scan
     n_tasks = min(cores, n_bytes // _MIN_BYTES_PER_TASK)
-    return scan.repartition(n_tasks) if len(paths) < n_tasks and n_bytes <= _ROW_GROUP_BYTES else scan
+    return scan.repartition(n_tasks) if len(paths) < n_tasks else scan
