@@ -61,8 +61,12 @@ def idf(n_docs: int, doc_freq: int) -> float:
     return math.log((n_docs + 1) / (doc_freq + 1))
 
 
+def key_number(key: int | str) -> int:
+    return int(hashlib.md5(str(key).encode()).hexdigest()[:8], 16)
+
+
 def percentile(key: int | str) -> int:
-    return int(hashlib.md5(str(key).encode()).hexdigest()[:8], 16) % 100
+    return key_number(key) % 100
 
 
 def number(text: str) -> float | None:

@@ -68,8 +68,11 @@ def test_null_text_has_null_tokens(spark):
 
 def test_split_and_fold_follow_the_key(spark):
     keys = [0, -1, 2**63 - 1, -(2**63), *range(1, 200)]
-    expected = [("train" if h < 70 else "test", h % 3) for h in map(brute_force.percentile, keys)]
-    assert evaluate(spark, F.struct(split_name("x", 70), fold_number("x", 3)), keys, "bigint") == expected
+    expected = [("train" if h < 70 else "test", h % 2) for h in map(brute_force.percentile, keys)]
+    assert evaluate(spark, F.struct(split_name("x", 70), fold_number("x", 2)), keys, "bigint") == expected
+    # Folds come from the key's whole number, so they are even also where their count does not divide 100.
+    expected = [(brute_force.key_number(key) % 3, brute_force.key_number(f"5:{key}") % 7) for key in keys]
+    assert evaluate(spark, F.struct(fold_number("x", 3), fold_number("x", 7, seed=5)), keys, "bigint") == expected
 
 
 def test_every_short_line_splits_as_when_read_by_character(spark):
