@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.ragged import Ragged, bounds_of, ranges, slice_bounds, struct_of
-from fitloom.llm.tables import look_up_shuffled, tucked, untucked
+from fitloom.llm.sieve import sifted_join
+from fitloom.llm.tables import tucked, untucked
 from fitloom.llm.words import scrambled
 from fitloom.runtime import staged
 
@@ -39,7 +40,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     A span begins at every sentence and one ends at every sentence, so a repeated passage is covered to its edges.
     Spans are compared without their white space, by a 64-bit hash. Only hashes are joined across the corpus, and
-    the hashes of very common passages are salted.
+    the hashes of very common passages are salted. Texts that repeat no other one are cleaned where they are read.
 
     Adds ``n_sentences``, ``n_removed_sentences`` and ``n_removed_chars``, replacing columns of those names; all
     other columns are passed on. Every row stays, even if nothing is left of its text. A null text stays null, one
@@ -63,9 +64,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     named = rows.where(F.isnotnull("doc_id")).select("doc_id", "row.text")
     spans = staged(named.mapInArrow(distinct_spans, "doc_id bigint, span bigint"))
     firsts = spans.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("uses"))
-    later = look_up_shuffled(spans, staged(firsts.where("uses > 1")), "span").where("doc_id > first_id")
-    seen = later.groupBy("doc_id").agg(F.collect_set("span").alias("seen"))
-    cleaned = rows.join(seen.hint("merge"), "doc_id", "left").withColumn("cleaned", without("row.text", "seen"))
+    later = sifted_join(spans, staged(firsts.where("uses > 1")), "span").where("doc_id > first_id")
+    seen = staged(later.groupBy("doc_id").agg(F.collect_set("span").alias("seen"), F.lit(1).alias("uses")))
+    cleaned = sifted_join(rows, seen, "doc_id", "left").withColumn("cleaned", without("row.text", "seen"))
     return untucked(cleaned, {name: F.col("cleaned")[name] for name in without.returnType.names})
 
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.operators.joins import salted_join
 from fitloom.runtime import staged
 
 # Spark's bitmap aggregate fills pages of 4 KB, so the largest sieve takes 32 MB.
@@ -14,6 +15,17 @@ MAX_PAGES = 2**13
 _BITS_PER_KEY = 32
 
 
+def sifted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a staged table of any size, with one row per ``key`` and that key's ``uses``.
+
+    Only the rows that pass the sieve are shuffled, with hot keys salted. A left join reads ``rows`` twice.
+    """
+    n_keys, n_uses = table.agg(F.count("*"), F.sum("uses")).first()
+    passed, stopped = sift(rows, table, key, n_keys)
+    joined = salted_join(passed, table, key, "uses", n_uses or 0, how).drop("uses")
+    return joined.unionByName(stopped, allowMissingColumns=True) if how == "left" else joined
+
+
 def sift(
     rows: DataFrame, table: DataFrame, key: str, n_keys: int, max_pages: int = MAX_PAGES
 ) -> tuple[DataFrame, DataFrame]:

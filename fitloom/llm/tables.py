@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import array_literal
-from fitloom.llm.sieve import sift
+from fitloom.llm.sieve import sifted_join
 from fitloom.operators.joins import broadcast_join, bytes_held, lookup_join, salted_join
 from fitloom.sources.tables import spread
 
@@ -51,12 +51,10 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
 
 def look_up_rare(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left `look_up` where most ``rows`` have no partner. Those stay out of any shuffle."""
-    n_bytes, n_keys, n_uses = table.agg(bytes_held(table), F.count("*"), F.sum("uses")).first()
+    (n_bytes,) = table.agg(bytes_held(table)).first()
     if not n_bytes or n_bytes <= _MAX_BROADCAST_BYTES:
         return broadcast_join(rows, table, key, how).drop("uses")
-    passed, stopped = sift(rows, table, key, n_keys)
-    joined = salted_join(passed, table, key, "uses", n_uses, how).drop("uses")
-    return joined.unionByName(stopped, allowMissingColumns=True) if how == "left" else joined
+    return sifted_join(rows, table, key, how)
 
 
 def look_up_shuffled(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
