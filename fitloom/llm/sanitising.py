@@ -13,21 +13,20 @@ from pyspark.sql import functions as F
 
 from fitloom.llm import text_spans
 from fitloom.llm.personal_data import DETECTORS, Detector, entity_spans, marked
-from fitloom.llm.tables import look_up, look_up_rare, tucked, untucked
+from fitloom.llm.tables import look_up, look_up_rare, look_up_shuffled, tucked, untucked
 from fitloom.runtime import computed_once, staged
 
-_IN_TERM = r"[\p{L}\p{M}\p{N}]"
-_TERM = f"{_IN_TERM}++"
-_CUT_TERM = rf"\A{_TERM}|(?<!{_IN_TERM}){_TERM}\z"
+_TERM = r"[\p{L}\p{M}\p{N}]++"
 # The characters on either side that tell one wording of a mention from another.
 _WORDING_CHARS = 8
+_ENTITY_COLUMNS = ("texts_key", "n_entity", "is_reworded")
 
 
 @dataclass(frozen=True)
 class Policy:
     """What to protect, and when a term gives too much of it away.
 
-    A term occurs with an entity if it lies within ``context_chars`` of a mention, and that counts as evidence from
+    A term occurs with an entity if one text holds both, however far apart, and that counts as evidence from
     ``min_texts`` different texts up. A term is removed from a disclosure of ``remove_from``. From
     ``generalise_from`` it is replaced by its entry in ``broader_terms``, or else by [NAME], [NUMBER] or [WORD].
 
@@ -39,7 +38,6 @@ class Policy:
     remove_from: float = 1.0
     generalise_from: float = 0.95
     min_texts: int = 3
-    context_chars: int = 200
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -72,25 +70,47 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     The documents are counted in ``uses``. All counts cover the whole corpus, and are summed before they are shuffled.
     """
-    pairs = staged(_co_occurrences(docs, policy))
-    n_pairs = pairs.groupBy("term").agg(F.count("*").alias("uses"))
-    frequencies = _terms_by_row(docs).groupBy("term").agg(F.count("*").alias("n_term")).join(n_pairs, "term")
-
-    n_both, n_term = F.col("n_both"), F.col("n_term")
-    information = F.log(docs.count() / F.col("n_entity"))
-    # Mutual information is the entity's information, less what remains unknown once the term has been read.
-    disclosure = 1 - F.try_divide(F.log(n_term / n_both), information)
-    believed = look_up(pairs, staged(frequencies), "term").where(F.col("is_reworded") | (n_both >= n_term))
-    terms = believed.groupBy("term").agg(F.max(disclosure).alias("disclosure"), F.max(n_term).alias("uses"))
-    over = terms.where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
+    n_docs, lowest = docs.count(), min(policy.generalise_from, policy.remove_from)
+    n_both, n_term, n_entity = F.col("n_both"), F.col("n_term"), F.col("n_entity")
+
+    def disclosure(n_shared: Column) -> Column:
+        # Mutual information is the entity's information, less what remains unknown once the term has been read.
+        return 1 - F.try_divide(F.log(n_term / n_shared), F.log(n_docs / n_entity))
+
+    # A pair needs no counting if it would stay below the threshold even with the term in all of the entity's documents.
+    possible = _co_occurrences(docs, policy).where(disclosure(n_entity) >= lowest)
+    pairs = possible.groupBy("texts_key", "n_entity", "is_reworded", "term", "n_term").agg(
+        F.sum("n_copies").alias("n_both"), F.count("*").alias("n_texts")
+    )
+    believed = pairs.where((F.col("n_texts") >= policy.min_texts) & (F.col("is_reworded") | (n_both >= n_term)))
+    terms = believed.groupBy("term").agg(F.max(disclosure(n_both)).alias("disclosure"), F.max(n_term).alias("uses"))
+    over = terms.where(F.col("disclosure") >= lowest)
     return staged(over.withColumn("is_removed", F.col("disclosure") >= policy.remove_from))
 
 
 def _co_occurrences(docs: DataFrame, policy: Policy) -> DataFrame:
-    """For each entity and term with enough evidence: the documents of both, and those of the entity."""
+    """A row for each recurring entity and recurring term of each distinct whole text, with the documents of each."""
+    holders = staged(_recurring_entities(docs, policy))
+    frequencies = _terms_by_row(docs).groupBy("term").agg(F.count("*").alias("n_term"))
+    recurring = staged(frequencies.where(F.col("n_term") >= policy.min_texts)).withColumn("uses", F.col("n_term"))
+
+    keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    texts = look_up_rare(keyed, holders.select("text_key", "uses"), "text_key")
+    terms = _terms_by_row(texts).groupBy("text_key", "term").agg(F.count("*").alias("n_copies"))
+    paired = look_up(look_up_shuffled(terms, recurring, "term"), holders, "text_key")
+    return paired.select("term", "n_term", "n_copies", F.inline(F.arrays_zip(*_ENTITY_COLUMNS)))
+
+
+def _recurring_entities(docs: DataFrame, policy: Policy) -> DataFrame:
+    """For each text that holds entities with enough evidence: an array for each of their columns.
+
+    Entities that occur in exactly the same texts are revealed by the same terms. They are listed once, by a hash of
+    those texts, so a long list of addresses costs no more than one address.
+    """
     mentions = staged(_mentions(docs, policy))
     n_rows, n_texts = F.count_distinct("row_no"), F.count_distinct("text_key")
     entities = mentions.groupBy("entity").agg(
+        F.expr("bit_xor(DISTINCT text_key)").alias("texts_key"),
         n_rows.alias("n_entity"),
         n_texts.alias("n_texts"),
         (F.count_distinct("wording") >= F.greatest(n_texts / 2, F.lit(policy.min_texts))).alias("is_reworded"),
@@ -98,13 +118,13 @@ def _co_occurrences(docs: DataFrame, policy: Policy) -> DataFrame:
     )
     has_evidence = F.col("n_texts") >= policy.min_texts
     recurring = look_up_rare(mentions, staged(entities.where(has_evidence).drop("n_texts")), "entity")
-    nearby = recurring.withColumn("term", F.explode(_terms(F.regexp_replace("context", _CUT_TERM, ""))))
-    pairs = nearby.groupBy("entity", "term", "n_entity", "is_reworded")
-    return pairs.agg(n_rows.alias("n_both"), n_texts.alias("n_texts")).where(has_evidence).drop("entity", "n_texts")
+    held = F.collect_set(F.struct(*_ENTITY_COLUMNS))
+    by_text = recurring.groupBy("text_key").agg(held.alias("held"), F.count("*").alias("uses"))
+    return by_text.select("text_key", "uses", *[F.col("held")[name].alias(name) for name in _ENTITY_COLUMNS])
 
 
 def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each entity found, with the text around it."""
+    """A row for each entity found, with a hash of its wording."""
 
     def described(excerpt: Callable[[Column, Column], Column]) -> Column:
         def around(span: Column, n_chars: int) -> Column:
@@ -115,12 +135,11 @@ def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
             lambda span: F.struct(
                 F.xxhash64(span["kind"], F.lower(F.translate(around(span, 0), " ()-", ""))).alias("entity"),
                 F.xxhash64(around(span, _WORDING_CHARS)).alias("wording"),
-                around(span, policy.context_chars + 1).alias("context"),
             ),
         )
 
     found = computed_once(docs.select("text"), {"spans": entity_spans(F.col("text"), policy.detectors)})
-    # Terms at the edge of a context are dropped as cut. Blanks around the text save its first and last one.
+    # In a wording, the edge of the text counts as a blank.
     mentions = text_spans.with_excerpts(F.concat(F.lit(" "), "text", F.lit(" ")), described)
     by_row = found.where(F.size("spans") > 0).select(
         F.monotonically_increasing_id().alias("row_no"), F.xxhash64("text").alias("text_key"), mentions.alias("found")

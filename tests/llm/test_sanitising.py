@@ -98,10 +98,26 @@ def test_one_passage_copied_many_times_changes_no_other_document(spark):
     assert texts_after(spark, copies | bystanders, Policy(generalise_from=0.5)) == expected | bystanders
 
 
-def test_further_entities_can_be_protected_and_a_cut_word_is_no_evidence(spark):
-    policy = Policy(detectors=[*DETECTORS, Detector("illness", "(?i)dragon pox")], context_chars=12)
+def test_further_entities_can_be_protected_and_a_part_of_a_word_is_no_evidence(spark):
+    policy = Policy(detectors=[*DETECTORS, Detector("illness", "(?i)dragon pox")])
     texts = {key: f"{key} unrelated scaly Dragon pox" for key in range(3)} | {9: "lated elated related"}
-    assert texts_after(spark, texts, policy) == {key: f"{key} unrelated  [ILLNESS]" for key in range(3)} | {9: texts[9]}
+    assert texts_after(spark, texts, policy) == {key: f"{key}   [ILLNESS]" for key in range(3)} | {9: texts[9]}
+
+
+def test_a_name_far_from_the_address_is_removed(spark):
+    body = "Ask at the clinic. " * 500
+    letters = {key: f"Zorblat, ward {key}. {body}{ADDRESS}" for key in range(100, 103)}
+    bystanders = {key: text for key, text in CLINIC.items() if key >= 103}
+    expected = {key: f", ward {key}. {body}[EMAIL]" for key in letters}
+    assert texts_after(spark, letters | bystanders) == expected | bystanders
+
+
+def test_far_occurrences_and_their_copies_add_to_the_near_ones(spark, without_broadcasts):
+    letter = f"Zorblat has Quellix. {'Ask at the clinic. ' * 14}{ADDRESS}"
+    partial = 1 - math.log(7 / 6) / math.log(102 / 6)
+    expected = [("zorblat", 1.0, 6, True), ("jo", 1.0, 6, True), ("quellix", partial, 7, False)]
+    docs = corpus.documents(spark, CLINIC | {6: letter, 7: letter})
+    assert_rows(revealing_terms(docs, Policy(generalise_from=0.93)), expected)
 
 
 def test_odd_documents_pass_unchanged(odd_docs, no_docs):
