@@ -1,8 +1,10 @@
 """Removing repeated passages: runs of consecutive sentences are hashed, and only their first occurrence stays."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,10 +14,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.ragged import Ragged, bounds_of, ranges, slice_bounds, struct_of
+from fitloom.llm.ragged import Ragged, ranges, slice_bounds, struct_of
 from fitloom.llm.sieve import sifted_join
 from fitloom.llm.tables import tucked, untucked
-from fitloom.llm.words import scrambled
+from fitloom.llm.words import run_hashes, scrambled, split_words
 from fitloom.runtime import staged
 
 # A sentence ends with its line, with . ! or ? (and closing quotes) before white space, or with a full-width stop.
@@ -28,11 +30,13 @@ class SpanRule:
 
     A span has ``n_sentences``. It takes in more until it has ``min_bytes``, because a few tiny sentences repeat by
     chance. It needs fewer once it has ``enough_bytes``, so that a passage of long sentences is caught as well.
+    A repeat of ``passage_words`` words counts even if its whole sentences are too few or too short for a span.
     """
 
     n_sentences: int = 3
     min_bytes: int = 120
     enough_bytes: int = 150
+    passage_words: int = 51
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -42,6 +46,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     Spans are compared without their white space, by a 64-bit hash. Only hashes are joined across the corpus, and
     the hashes of very common passages are salted. Texts that repeat no other one are cleaned where they are read.
 
+    A repeated passage of ``passage_words`` words from which no span takes anything is cut out word by word, wherever
+    its sentences end. Such passages are found by their anchors, and then compared by a hash of all their words.
+    A sentence counts as removed if nothing is left of it.
+
     Adds ``n_sentences``, ``n_removed_sentences`` and ``n_removed_chars``, replacing columns of those names; all
     other columns are passed on. Every row stays, even if nothing is left of its text. A null text stays null, one
     shorter than a span is never changed, and a very long one is searched to its end. Rows with the same ``doc_id``
@@ -49,12 +57,16 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     gives an empty result.
     """
 
-    def distinct_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slice_bounds(batch["text"]):
-                spans = _Spans(batch["text"][rows], rule)
-                found = pa.record_batch({"doc_id": batch["doc_id"][rows].take(spans.owners), "span": spans.hashes})
-                yield found.filter(~spans.is_repeat_in_text)
+    def hashed(texts: DataFrame, choose: Callable[..., list[_Runs]]) -> DataFrame:
+        def distinct_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in slice_bounds(batch["text"]):
+                    doc_ids, some_texts, *listed = batch[rows].columns
+                    for runs in choose(_Spans(some_texts, rule), *listed):
+                        hashes, owners = runs.where(~runs.is_repeat_in_text())
+                        yield pa.record_batch({"doc_id": doc_ids.take(owners), "run": hashes})
+
+        return staged(texts.mapInArrow(distinct_runs, "doc_id bigint, run bigint"))
 
     @F.arrow_udf("text string, n_sentences bigint, n_removed_sentences bigint, n_removed_chars bigint")
     def without(texts: pa.Array, seen: pa.Array) -> pa.Array:
@@ -62,14 +74,86 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     rows = tucked(docs, doc_id=F.col("doc_id").cast("bigint"))
     named = rows.where(F.isnotnull("doc_id")).select("doc_id", "row.text")
-    spans = staged(named.mapInArrow(distinct_spans, "doc_id bigint, span bigint"))
-    firsts = spans.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("uses"))
-    later = sifted_join(spans, staged(firsts.where("uses > 1")), "span").where("doc_id > first_id")
-    seen = staged(later.groupBy("doc_id").agg(F.collect_set("span").alias("seen"), F.lit(1).alias("uses")))
-    cleaned = sifted_join(rows, seen, "doc_id", "left").withColumn("cleaned", without("row.text", "seen"))
+
+    def texts_with(found: DataFrame) -> DataFrame:
+        return sifted_join(named, _by_document(found), "doc_id").select("doc_id", "text", "runs")
+
+    runs = hashed(named, _Spans.spans_and_anchors)
+    shared = _shared(runs)
+    later = staged(_later(runs, shared))
+    # A passage begins at every word, so only those are stored whose anchor repeats where the spans remove nothing.
+    unsettled = staged(shared.join(hashed(texts_with(later), _Spans.unsettled_anchors).select("run").distinct(), "run"))
+    passages = hashed(texts_with(sifted_join(runs, unsettled, "run")), _Spans.passages_at)
+    seen = _by_document(later.union(_later(passages, _shared(passages))))
+    cleaned = sifted_join(rows, seen, "doc_id", "left").withColumn("cleaned", without("row.text", "runs"))
     return untucked(cleaned, {name: F.col("cleaned")[name] for name in without.returnType.names})
 
 
+def _shared(runs: DataFrame) -> DataFrame:
+    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("uses"))
+    return staged(firsts.where("uses > 1"))
+
+
+def _later(runs: DataFrame, shared: DataFrame) -> DataFrame:
+    return sifted_join(runs, shared, "run").where("doc_id > first_id").select("doc_id", "run")
+
+
+def _by_document(runs: DataFrame) -> DataFrame:
+    return staged(runs.groupBy("doc_id").agg(F.collect_set("run").alias("runs"), F.lit(1).alias("uses")))
+
+
+class _Runs(NamedTuple):
+    """Hashes of runs of sentences or words, in order, and the text of each."""
+
+    hashes: np.ndarray
+    owners: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "_Runs":
+        return _Runs(self.hashes[chosen], self.owners[chosen])
+
+    def is_repeat_in_text(self) -> np.ndarray:
+        return pd.Series(_in_text(*self)).duplicated().to_numpy()
+
+    def is_among(self, listed: pa.ListArray) -> np.ndarray:
+        """Whether each hash is listed for its text."""
+        listed_for = np.repeat(np.arange(len(listed)), listed.value_lengths().fill_null(0).to_numpy())
+        return pd.Series(_in_text(*self)).isin(_in_text(listed.flatten().to_numpy(), listed_for)).to_numpy()
+
+
+class _Passages:
+    """Every run of ``width`` words in some texts, and its anchor: the smallest hash of the shorter runs within it.
+
+    Equal passages have the same anchor. So do most neighbours, which leaves a text with few distinct anchors.
+    """
+
+    def __init__(self, texts: pa.Array, width: int):
+        self._bytes, self._width = Ragged.from_binary(texts), width
+        words = split_words(texts).hashes()
+        long_enough, anchor_width = np.flatnonzero(words.lengths >= width), max(width // 3, 1)
+        whole, parts = (run_hashes(words.take(long_enough), n_words) for n_words in (width, anchor_width))
+        anchors = _running_minima(parts.values, width - anchor_width + 1)[ranges(parts.bounds[:-1], whole.lengths)]
+        owners = long_enough[whole.owners]
+        self.runs, self.anchors = (_Runs(hashes.view(np.int64), owners) for hashes in (whole.values, anchors))
+        self._firsts, self._word_bounds = ranges(words.bounds[long_enough], whole.lengths), words.bounds
+
+    def untouched(self, is_chosen: np.ndarray, cut: np.ndarray) -> np.ndarray:
+        """The chosen passages that hold none of the bytes at the sorted positions ``cut``."""
+        (starts, ends), chosen = self._word_limits, np.flatnonzero(is_chosen)
+        firsts = self._firsts[chosen]
+        return chosen[_n_between(cut, starts[firsts], ends[firsts + self._width - 1]) == 0]
+
+    def bytes_of(self, chosen: np.ndarray) -> np.ndarray:
+        return _covered_bytes(*self._word_limits, self._firsts[chosen], self._firsts[chosen] + self._width)
+
+    @cached_property
+    def _word_limits(self) -> tuple[np.ndarray, np.ndarray]:
+        is_solid = _is_solid(self._bytes.values)
+        follows_solid = np.append(False, is_solid)
+        follows_solid[self._bytes.bounds] = False
+        words = Ragged(np.flatnonzero(is_solid & ~follows_solid[:-1]), self._word_bounds)
+        return words.values, _ends(words, self._bytes)
+
+
 class _Spans:
     """The sentences and spans of some texts. Span ``i`` has the sentences from ``firsts[i]`` up to ``stops[i]``."""
 
@@ -77,7 +161,7 @@ class _Spans:
         self._texts, self._bytes = texts, Ragged.from_binary(texts.fill_null(""))
         data, bounds = self._bytes.values, self._bytes.bounds.tolist()
         ends = [match.end() for text in zip(bounds, bounds[1:]) for match in _SENTENCE_END.finditer(data, *text)]
-        solid = np.flatnonzero((data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+        solid = np.flatnonzero(_is_solid(data))
         # Where each sentence starts, counted in bytes that are not white space; the last entry is their total.
         starts = np.unique(np.searchsorted(solid, bounds + ends))
         self._sentences = Ragged(solid[starts[:-1]], np.searchsorted(solid[starts[:-1]], bounds))
@@ -85,24 +169,32 @@ class _Spans:
         self._firsts, self._stops = _span_limits(starts, self._sentences, rule)
         squeezed = data[solid].tobytes()
         contents = map(squeezed.__getitem__, map(slice, starts[self._firsts].tolist(), starts[self._stops].tolist()))
-        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64)
-        self.owners = self._sentences.owners[self._firsts]
-        self._keys = pd.Series(_in_text(self.hashes, self.owners))
-        self.is_repeat_in_text = self._keys.duplicated().to_numpy()
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64)
+        self._runs = _Runs(hashes, self._sentences.owners[self._firsts])
+        self._sentence_limits = self._sentences.values, _ends(self._sentences, self._bytes)
+        self._passages = _Passages(texts.fill_null(""), rule.passage_words)
+
+    def spans_and_anchors(self) -> list[_Runs]:
+        return [self._runs, self._passages.anchors]
+
+    def unsettled_anchors(self, seen: pa.ListArray) -> list[_Runs]:
+        """The anchors that were ``seen`` before, of passages from which the repeated spans take nothing."""
+        anchors = self._passages.anchors
+        return [anchors.where(self._passages.untouched(anchors.is_among(seen), self._repeated_bytes(seen)))]
+
+    def passages_at(self, anchors: pa.ListArray) -> list[_Runs]:
+        return [self._passages.runs.where(self._passages.anchors.is_among(anchors))]
 
     def without(self, seen: pa.ListArray) -> pa.Array:
-        """The texts without their inner repeats, and without the spans whose hashes are listed for them."""
-        seen_by = np.repeat(np.arange(len(seen)), seen.value_lengths().fill_null(0).to_numpy())
-        is_later = self.is_repeat_in_text | self._keys.isin(_in_text(seen.flatten().to_numpy(), seen_by)).to_numpy()
-        n_borders = len(self._sentences.values) + 1
-        opened, closed = (np.bincount(ends[is_later], minlength=n_borders) for ends in (self._firsts, self._stops))
-        is_removed = np.cumsum(opened - closed)[:-1] > 0
-
-        # A sentence takes the white space after it along.
-        starts, text_ends = self._sentences.values, self._bytes.bounds[self._sentences.owners + 1]
-        n_cut = (np.minimum(np.append(starts[1:], self._bytes.bounds[-1]), text_ends) - starts) * is_removed
-        rest = np.delete(self._bytes.values, ranges(starts, n_cut))
-        texts = Ragged(rest, bounds_of(self._bytes.lengths - self._sentences.sums(n_cut))).to_binary().view(pa.string())
+        """The texts without their inner repeats, and without the spans and passages that are listed for them."""
+        passages, cut = self._passages, self._repeated_bytes(seen)
+        standing = passages.untouched(passages.runs.is_repeat_in_text() | passages.runs.is_among(seen), cut)
+        cut = np.sort(np.append(cut, passages.bytes_of(standing)))
+
+        (starts, ends), bounds = self._sentence_limits, self._bytes.bounds
+        is_removed = _n_between(cut, starts, ends) == ends - starts
+        rest = np.delete(self._bytes.values, cut)
+        texts = Ragged(rest, bounds - np.searchsorted(cut, bounds)).to_binary().view(pa.string())
         n_removed_chars = pc.subtract(pc.utf8_length(self._texts), pc.utf8_length(texts))
         return struct_of(
             text=pc.if_else(self._texts.is_valid(), texts, None),
@@ -111,6 +203,39 @@ class _Spans:
             n_removed_chars=n_removed_chars.fill_null(0).cast(pa.int64()),
         )
 
+    def _repeated_bytes(self, seen: pa.ListArray) -> np.ndarray:
+        is_later = self._runs.is_repeat_in_text() | self._runs.is_among(seen)
+        return _covered_bytes(*self._sentence_limits, self._firsts[is_later], self._stops[is_later])
+
+
+def _is_solid(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
+def _ends(starts: Ragged, texts: Ragged) -> np.ndarray:
+    """Where the sentences or words with these starts end. Each takes the white space after it along."""
+    return np.minimum(np.append(starts.values[1:], texts.bounds[-1]), texts.bounds[starts.owners + 1])
+
+
+def _covered_bytes(starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The sorted positions of the bytes of all sentences or words that lie from one of ``firsts`` up to its stop."""
+    opened, closed = (np.bincount(borders, minlength=len(starts) + 1) for borders in (firsts, stops))
+    is_covered = np.cumsum(opened - closed)[:-1] > 0
+    return ranges(starts[is_covered], (ends - starts)[is_covered])
+
+
+def _n_between(positions: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.searchsorted(positions, ends) - np.searchsorted(positions, starts)
+
+
+def _running_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive values."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
+
 
 def _span_limits(starts: np.ndarray, sentences: Ragged, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """The shortest span from each sentence and the shortest up to it, where they fit into their text, in order."""
@@ -132,5 +257,5 @@ def _span_limits(starts: np.ndarray, sentences: Ragged, rule: SpanRule) -> tuple
 
 
 def _in_text(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Keys that are equal only for the same span in the same text."""
+    """Keys that are equal only for the same run in the same text."""
     return hashes ^ scrambled(owners).view(np.int64)
