@@ -23,8 +23,8 @@ from fitloom.llm.tables import DOCUMENT_COLUMNS
 from fitloom.runtime import releasing_scratch, write_scratch
 from fitloom.sources.tables import spread
 
-# The share of the clean tokens that goes into the mixture. It leaves room to reach the weights without repeats.
-TOKEN_SHARE = 0.7
+# The mixture is planned for at least this share of the clean tokens. A language too scarce for that misses its weight.
+MIN_TOKEN_SHARE = 0.7
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +44,14 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents towards the wanted shares of languages. None is repeated, having just been deduplicated."""
+    """Draw as many documents as the wanted shares of languages allow: the scarcest language is kept whole.
+
+    None is repeated, having just been deduplicated.
+    """
     docs = _documents(docs)
     profiles = queries.language_classifier(docs).with_membership(docs)
-    rated = mixing.with_rates(profiles, list(queries.LANGUAGE_WEIGHTS.values()), TOKEN_SHARE, max_rate=1)
+    weights = list(queries.LANGUAGE_WEIGHTS.values())
+    rated = mixing.with_rates(profiles, weights, MIN_TOKEN_SHARE, max_rate=1, use_up=True)
     return mixing.draw_mixture(rated).select(*DOCUMENT_COLUMNS)
 
 

@@ -5,6 +5,7 @@ on the squared misses of the domains' expected token totals, each divided by the
 distances between rates weighted by tokens, that problem's curvature is at most 1, so steps need no tuning.
 """
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,6 +16,8 @@ from fitloom.functions.vectors import array_literal
 from fitloom.llm.tables import tucked, untucked
 from fitloom.runtime import staged
 
+logger = logging.getLogger(__name__)
+
 
 def with_rates(
     rows: DataFrame,
@@ -23,6 +26,7 @@ def with_rates(
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     max_steps: int = 50,
+    use_up: bool = False,
 ) -> DataFrame:
     """Add a ``rate`` from 0 to ``max_rate``, replacing a column of that name, to rows with their domains.
 
@@ -31,6 +35,10 @@ def with_rates(
     rates, and stops when no domain's total moves by ``tolerance`` of the mixture. Each step is one aggregation that
     returns a number per domain; a rate follows from its own row and those numbers, so nothing is shuffled.
 
+    With ``use_up``, the mixture grows beyond ``token_share`` until the domain with the least supply for its weight
+    runs out. It is not planned smaller, or one stray document of a rare domain would cost nearly all the others.
+    The share is logged if it is below 1, and so are weights that cannot be met.
+
     A target that is out of reach is approached as far as the bounds allow. The weight of a domain that no row
     belongs to goes to the others, and a row that belongs to none keeps the starting rate. Nulls count as 0,
     repeated rows each count and get the same rate, and an empty table gives an empty result.
@@ -42,6 +50,8 @@ def with_rates(
     *available, n_tokens = _token_totals(profiles, F.lit(1.0), len(weights))
     is_present = np.array(available) >= 1
     wanted = np.array(weights) * is_present
+    if use_up:
+        token_share = _largest_share(np.array(available) / (n_tokens or 1), wanted, max_rate, token_share)
     targets = token_share * n_tokens * wanted / (wanted.sum() or 1)
 
     start, steps = float(min(token_share, max_rate)), []
@@ -63,6 +73,17 @@ def draw_mixture(rated: DataFrame, seed: int = 1) -> DataFrame:
     return tucked(rated, copy=F.explode(F.array_repeat(F.lit(0), n_copies(seed)))).select("row.*")
 
 
+def _largest_share(supply: np.ndarray, weights: np.ndarray, max_rate: float, at_least: float) -> float:
+    """The share of all tokens at which the first domain runs out, given each domain's share of them."""
+    is_wanted = weights > 0
+    share = max_rate * float(np.min(supply[is_wanted] * weights.sum() / weights[is_wanted], initial=1))
+    if share < at_least:
+        logger.warning("The weights are missed: supplies of %s reach a share of %.4f, not %s.", supply, share, at_least)
+    elif share < 1:
+        logger.warning("Mixing a share of %.4f of the tokens, the most that supplies of %s allow.", share, supply)
+    return max(share, at_least)
+
+
 def _rate(start: float, steps: Sequence[np.ndarray], max_rate: float) -> Column:
     """A row's rate after these steps, each of which is followed by the projection into the bounds."""
 

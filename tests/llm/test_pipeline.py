@@ -62,14 +62,23 @@ def test_only_documents_with_personal_data_change(outputs):
 def test_the_mixture_takes_each_languages_target_or_else_all_of_it(outputs):
     assert texts_of(outputs["mixing"]) and set(outputs["mixing"]) < set(outputs["personal_data"])
     sizes = {row: len(corpus.id_bytes(row.text)) for row in outputs["personal_data"]}
-    for lang, weight in LANGUAGE_WEIGHTS.items():
-        supply = np.array([size for row, size in sizes.items() if row.lang == lang])
-        rate = min(corpus_pipeline.TOKEN_SHARE * weight * sum(sizes.values()) / supply.sum(), 1)
+    supplies = {lang: np.array([size for row, size in sizes.items() if row.lang == lang]) for lang in LANGUAGE_WEIGHTS}
+    reachable = min(supplies[lang].sum() / weight for lang, weight in LANGUAGE_WEIGHTS.items())
+    planned = max(reachable, corpus_pipeline.MIN_TOKEN_SHARE * sum(sizes.values()))
+    for lang, supply in supplies.items():
+        rate = min(planned * LANGUAGE_WEIGHTS[lang] / supply.sum(), 1)
         deviation_of_draw = np.sqrt(rate * (1 - rate) * (supply**2).sum())
         drawn = sum(sizes[row] for row in outputs["mixing"] if row.lang == lang)
         assert abs(drawn - rate * supply.sum()) <= 3 * deviation_of_draw
 
 
+def test_a_corpus_that_has_the_wanted_shares_is_kept_whole(spark, planted_dir, monkeypatch):
+    rows = [(key, text, LANGUAGES[key % 10], "test", len(text)) for key, text in CLEAN.items()]
+    for lang in LANGUAGE_WEIGHTS:
+        monkeypatch.setitem(LANGUAGE_WEIGHTS, lang, sum(len(corpus.id_bytes(row[1])) for row in rows if row[2] == lang))
+    assert_rows(corpus_pipeline.mix_languages(spark, small_table(spark, rows, corpus.SCHEMA), planted_dir), rows)
+
+
 def test_the_whole_run_packs_exactly_the_mixture(spark, planted_dir, outputs):
     assert_valid_packing(outputs["packing"], list(texts_of(outputs["mixing"]).items()), 2048)
     pieces = corpus_pipeline.run(spark, planted_dir).collect()
