@@ -6,7 +6,7 @@ from pyspark import SparkContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from fitloom.operators import forest
+from fitloom.operators import forest, tuning
 from fitloom.operators.forest import ForestSetting, TextForest, train_forest, training_sample, training_tasks
 from fitloom.operators.forest_nodes import node_table
 from fitloom.operators.tuning import grid_search, score_within_forest
@@ -138,6 +138,22 @@ def test_each_fold_is_scored_by_a_model_of_the_other(spark):
     assert grid_search(rows, 2, [setting]).areas == {setting: [0.0, 0.0]}
 
 
+def test_a_bounded_search_still_scores_and_counts_every_row(spark, monkeypatch):
+    sizes = []
+
+    def recording_sizes(model, held_out, settings):
+        sizes.append((model.idf.numDocs, held_out.count()))
+        return score_within_forest(model, held_out, settings)
+
+    monkeypatch.setattr(tuning, "score_within_forest", recording_sizes)
+    rows = spark.range(600).selectExpr(
+        "id AS tweet_id", "int(id % 2) AS fold", "double(id < 300) AS label", "array(string(id < 300)) AS words"
+    )
+    assert grid_search(rows, 2, [SMALL], max_training_rows=100).n_rows == 600
+    assert [n_scored for _, n_scored in sizes] == [300, 300]
+    assert all(90 <= n_learned <= 100 for n_learned, _ in sizes)
+
+
 def test_grid_search_ranks_all_twelve_settings(spark, sample_dir):
     rows = sentiment.sentiment_grid_search(spark, sample_dir).collect()
     assert sorted(row[:3] for row in rows) == [(w, t, d) for w in (10, 100, 1000) for t in (30, 50) for d in (5, 10)]

@@ -13,6 +13,7 @@ from fitloom.jobs.classify import sentiment_classify_job, sentiment_out_of_fold_
 from fitloom.jobs.cluster import auto_cluster_job, load_segments, segments_assign_job
 from fitloom.jobs.regress import load_fuel_model, mpg_regression_job
 from fitloom.jobs.run import JobRun
+from fitloom.operators.forest import TextForest
 from fitloom.operators.validation import InvalidInputError
 from fitloom.plans import exploration_sql, fuel_sql
 from fitloom.sources.datasets import AUTO_MPG, AUTO_SPECS, TWEETS
@@ -190,8 +191,10 @@ def test_split_folds_and_training_bound_can_be_chosen(spark, awkward_dir, tmp_pa
     cli.main(["classify", f"{awkward_dir}/tweets.parquet", str(tmp_path / "classify"), *split, *options])
     cli.main(["regress", f"{awkward_dir}/auto_mpg.parquet", str(tmp_path / "regress"), *split])
     (setting,) = read_report(tmp_path / "classify")["grid_search"]
-    assert "auc_fold2" in setting and 35 <= setting["n_train"] <= 40
     message_ids = [row[0] for row in brute_force.messages(awkward_dir)]
+    n_train = sum(brute_force.percentile(f"3:{key}") < 50 for key in message_ids)
+    assert "auc_fold2" in setting and setting["n_train"] == n_train > 40
+    assert 35 <= TextForest.load(str(tmp_path / "classify" / "model")).idf.numDocs <= 40
     for job, keys in (("classify", message_ids), ("regress", brute_force.fuel_tests(awkward_dir)["car_id"])):
         held_out = sorted(key for key in keys if brute_force.percentile(f"3:{key}") >= 50)
         assert sorted(row[0] for row in spark.read.parquet(str(tmp_path / job / "predictions")).collect()) == held_out
