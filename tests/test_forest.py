@@ -68,6 +68,14 @@ def test_a_smaller_forest_is_the_first_trees(spark, model, unseen):
     assert score_by_hand(node_table(spark, model).collect(), texts, SMALL.num_features, 3) == pytest.approx(scores)
 
 
+def test_smaller_forests_are_scored_straight_from_the_counts(spark, model, unseen, monkeypatch):
+    # The made-up repeats give counts that do not fit into a byte.
+    texts = unseen.union(unseen.withColumn("words", F.flatten(F.array_repeat("words", 256))))
+    expected = model.predict(texts).select("tweet", "probability").collect()
+    monkeypatch.setattr(type(model.forest), "transform", lambda *_: pytest.fail("Rows were scored one by one."))
+    assert_rows(score_within_forest(model, texts, [SMALL]).select("tweet", "score"), expected)
+
+
 def test_the_order_in_which_rows_arrive_does_not_change_the_model(documents, unseen):
     def predictions(order):
         return train_forest(documents.sortWithinPartitions(order), SMALL).predict(unseen).collect()
