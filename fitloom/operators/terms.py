@@ -18,6 +18,7 @@ from fitloom.operators.ordering import top_per_group
 from fitloom.runtime import staged
 
 _HELD_TERMS = "array_append(array_distinct(words), NULL)"
+_TOKENS_PER_TASK = 1_500_000
 
 
 def occurrences(documents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -62,13 +63,22 @@ def tfidf(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def top_terms(documents: DataFrame, key: str, n: int) -> DataFrame:
-    """Each group's ``n`` terms of highest summed TF-IDF; ties go to the term first in code point order."""
-    counts = staged(_term_statistics(documents, [key]))
+    """Each group's ``n`` terms of highest summed TF-IDF; ties go to the term first in code point order.
+
+    Pairs of group and term are nearly as many as the tokens, and take far more memory than the stored text. So the
+    tasks that count and rank them are sized by tokens, not by the input's files.
+    """
+    (n_tokens,) = documents.agg(F.sum(F.array_size("words"))).first()
+    n_tasks = max((n_tokens or 0) // _TOKENS_PER_TASK + 1, documents.sparkSession.sparkContext.defaultParallelism)
+    # A large group stays divided into the parts in which it was read, until each part is down to its distinct terms.
+    parts = documents.withColumn("_part", F.spark_partition_id()).repartition(n_tasks, key, "_part")
+    counts = staged(_term_statistics(parts, [key, "_part"]).drop("_part"))
     (n_docs,) = _of_null_term(counts, "doc_freq")
-    in_groups = counts.where(F.isnotnull("term"))
+    in_parts = counts.where(F.isnotnull("term"))
     idf = inverse_document_frequency(F.lit(n_docs), F.sum("doc_freq"))
-    weights = staged(in_groups.groupBy("term").agg(idf.alias("idf"), F.count("*").alias("n_groups")))
-    weighted = lookup_join(in_groups, weights, "term", uses="n_groups").select(
+    weights = staged(in_parts.groupBy("term").agg(idf.alias("idf"), F.count("*").alias("n_parts")))
+    pairs = in_parts.repartition(n_tasks, key, "term").groupBy(key, "term").agg(F.sum("term_count").alias("term_count"))
+    weighted = lookup_join(pairs, weights, "term", uses="n_parts").select(
         key, "term", "term_count", (F.col("term_count") * F.col("idf")).alias("tfidf")
     )
     best = top_per_group(weighted, [key], [F.desc("tfidf"), F.asc("term")], n)
